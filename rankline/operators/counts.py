@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankline.functions import classify, rules
@@ -209,17 +209,32 @@ def manufacturer_counts(data: ListData, n: int = 10) -> DataFrame:
             .select(*FILE_META, "manufacturer_group", "server_count"))
 
 
-def category_counts(data: ListData, categories: Sequence[str] = rules.DEFAULT_SEGMENTS) -> DataFrame:
-    """Deduplicated systems per file for each listed segment, zeros included."""
-    rows = (kept_records(data, ["segment"]).where(has("segment") & ~is_missing("segment"))
-            .select("file_id", trim_u("segment").alias("category")))
-    return _vendor_counts(data, rows, "category", list(categories))
+def category_counts(data: ListData, categories: Sequence[str] = rules.DEFAULT_SEGMENTS,
+                    label: Column | None = None, cells: Sequence[str] = ("segment",),
+                    role: str | None = "segment") -> DataFrame:
+    """Deduplicated systems per file for each listed category, every category listed, zeros included.
+
+    ``label`` classifies a system's first record (built from the entry cells
+    ``cells``); by default it is the segment trimmed of Unicode white space.
+    Records whose label is null or not listed count nowhere; files without
+    ``role`` count nothing.
+    """
+    if label is None:
+        label = F.when(~is_missing("segment"), trim_u("segment"))
+    rows = kept_records(data, list(cells))
+    if role is not None:
+        rows = rows.where(has(role))
+    return _vendor_counts(data, rows.select("file_id", label.alias("category")), "category", list(categories))
 
 
 def dedupe_servers_at(spark, base_dir: str) -> DataFrame:
     return dedupe_servers(load_list_data(spark, base_dir))
 
 
+def cohort_manifest_at(spark, base_dir: str) -> DataFrame:
+    return cohort_manifest(load_list_data(spark, base_dir))
+
+
 def gpu_manifest_at(spark, base_dir: str) -> DataFrame:
     return gpu_manifest(load_list_data(spark, base_dir))
 
