@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from rankline.functions import rules
 
-_TRIM = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (what Java's (?U)\s matches): tab to carriage
+# return, space, next line, no-break space, ogham space mark, the en quad to hair
+# space block, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                       0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 
 def pattern(text: str) -> str:
@@ -26,8 +31,8 @@ def col(c: Column | str) -> Column:
 
 
 def trim_u(c: Column | str) -> Column:
-    """Trim every kind of Unicode white space (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(col(c), _TRIM, "")
+    """Trim every kind of Unicode white space (Spark's plain ``trim`` keeps tabs)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column | str) -> Column:

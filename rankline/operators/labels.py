@@ -16,6 +16,7 @@ from rankline.functions import classify, rules
 from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import is_missing, matches, pattern
 from rankline.operators.base import has
+from rankline.sources.roles import ROLES
 from rankline.sources.tables import ListData, load_list_data
 
 ANY_MENTION_ROLES = ("processor", "processor_technology", "processor_generation", "computer", "name",
@@ -38,23 +39,53 @@ def accelerator_vendor_col() -> Column:
     return classify.accelerator_vendor("accelerator")
 
 
-def mention_matches(roles: tuple[str, ...], regex: str) -> Column:
-    """Roles (in the given order) whose present, non-missing cell matches ``regex``."""
-    hits = [F.when(has(r) & matches(r, regex), F.lit(r)) for r in roles]
-    return F.array_compact(F.array(*hits))
+def _bit(role: str) -> int:
+    return 1 << ROLES.index(role)
 
 
-def mention_condition(roles: tuple[str, ...], regex: str) -> Column:
-    cond = None
+def role_mask(roles: Column | str = "roles") -> Column:
+    """A file's roles as a bit mask: bit i is set when the file has ``ROLES[i]``."""
+    arr = F.col(roles) if isinstance(roles, str) else roles
+    out = F.lit(0).cast("long")
+    for r in ROLES:
+        out = out + F.when(F.array_contains(arr, r), F.lit(_bit(r)).cast("long")).otherwise(F.lit(0).cast("long"))
+    return out
+
+
+def hit_mask(roles: tuple[str, ...], regex: str) -> Column:
+    """Per row, a bit for each role in ``roles`` whose cell is not missing and matches ``regex``.
+
+    Never null, so the optimizer infers no extra filter that would evaluate
+    the patterns a second time.
+    """
+    out = F.lit(0).cast("long")
     for r in roles:
-        c = has(r) & matches(r, regex)
-        cond = c if cond is None else (cond | c)
-    return cond
+        out = out + F.when(matches(r, regex), F.lit(_bit(r)).cast("long")).otherwise(F.lit(0).cast("long"))
+    return out
+
+
+def mention_entries(data: ListData, roles: tuple[str, ...], regex: str) -> DataFrame:
+    """Entries whose present cells among ``roles`` match ``regex``, with ``_hits`` (bit mask).
+
+    The patterns run once per row, before the join; the join then only ANDs
+    the row's hit mask with its file's role mask, an expression the optimizer
+    cannot split and re-evaluate on either side.
+    """
+    rows = data.rows.withColumn("_hits", hit_mask(roles, regex))
+    files = data.files.withColumn("_role_mask", role_mask())
+    joined = rows.join(files, "file_id").withColumn("_hits", F.col("_hits").bitwiseAND(F.col("_role_mask")))
+    return joined.where(F.col("_hits") != 0).drop("_role_mask")
+
+
+def hit_roles(roles: tuple[str, ...]) -> Column:
+    """The roles (in the given order) whose bit is set in ``_hits``."""
+    return F.array_compact(F.array(*[F.when(F.col("_hits").bitwiseAND(F.lit(_bit(r))) != 0, F.lit(r))
+                                     for r in roles]))
 
 
-def gpu_mention_condition() -> Column:
-    """The row carries an AMD accelerator by its accelerator, system or processor cells."""
-    return mention_condition(GPU_MENTION_ROLES, rules.AMD_GPU)
+def gpu_mention_entries(data: ListData) -> DataFrame:
+    """Entries that carry an AMD accelerator by their accelerator, system or processor cells."""
+    return mention_entries(data, GPU_MENTION_ROLES, rules.AMD_GPU)
 
 
 def cpu_technology_condition() -> Column:
@@ -119,15 +150,13 @@ def filter_accelerator(data: ListData) -> DataFrame:
 
 def filter_any_mention(data: ListData) -> DataFrame:
     """Records mentioning AMD in any processor, system, accelerator or manufacturer cell."""
-    m = mention_matches(ANY_MENTION_ROLES, rules.AMD_ANY)
-    return _per_record(data.entries().where(mention_condition(ANY_MENTION_ROLES, rules.AMD_ANY)),
-                       m.alias("matched"))
+    return _per_record(mention_entries(data, ANY_MENTION_ROLES, rules.AMD_ANY),
+                       hit_roles(ANY_MENTION_ROLES).alias("matched"))
 
 
 def filter_gpu_mention(data: ListData) -> DataFrame:
     """Records carrying an AMD accelerator by accelerator, system or processor cells."""
-    m = mention_matches(GPU_MENTION_ROLES, rules.AMD_GPU)
-    return _per_record(data.entries().where(gpu_mention_condition()), m.alias("matched"))
+    return _per_record(gpu_mention_entries(data), hit_roles(GPU_MENTION_ROLES).alias("matched"))
 
 
 def build_year_at(spark, base_dir: str) -> DataFrame:
