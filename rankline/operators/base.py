@@ -59,10 +59,38 @@ def cohort(data: ListData, cols: Sequence[str] = ()) -> DataFrame:
 
     Returns file_id, server_key, record_no and ``cols`` (entry or file columns).
     """
+    if data.cohort_firsts is not None:
+        return data.cohort_firsts.select("file_id", "server_key", "record_no", *cols)
     rows = keyed(data).where(cohort_condition())
     return first_records(rows, list(cols))
 
 
+def all_firsts(data: ListData, cols: Sequence[str]) -> DataFrame:
+    """First record per (file, server key) over all rows, with cells ``cols``."""
+    if data.firsts is not None:
+        return data.firsts.select("file_id", "server_key", "record_no", *cols)
+    return first_records(keyed(data), list(cols))
+
+
+def prepared(data: ListData, folder: str) -> ListData:
+    """Write the file table and both first-record tables (all roles) under ``folder``.
+
+    Returns ``data`` reading them: one shuffle each instead of one per derived
+    dataset, and later datasets scan only the columns they need.
+    """
+    import dataclasses
+    from rankline.sources.roles import ROLES
+    spark = data.rows.sparkSession
+    data.files.write.mode("overwrite").parquet(f"{folder}/files")
+    files = spark.read.parquet(f"{folder}/files")
+    data = dataclasses.replace(data, files=files)
+    first_records(keyed(data), list(ROLES)).write.mode("overwrite").parquet(f"{folder}/firsts")
+    first_records(keyed(data).where(cohort_condition()), list(ROLES)).write.mode("overwrite").parquet(
+        f"{folder}/cohort")
+    return dataclasses.replace(data, firsts=spark.read.parquet(f"{folder}/firsts"),
+                               cohort_firsts=spark.read.parquet(f"{folder}/cohort"))
+
+
 def cohort_years(data: ListData, lo: int, hi: int) -> DataFrame:
     """Cohort records whose build year lies in ``[lo, hi]``: file_id, server_key, build_year.
 

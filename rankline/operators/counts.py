@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rankline.functions import classify, rules
 from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import is_missing, trim_u
-from rankline.operators.base import (FILE_META, attach_files, cohort, cohort_years, dense, files_with_window,
+from rankline.operators.base import (FILE_META, all_firsts, attach_files, cohort, cohort_years, dense, files_with_window,
                                      first_records, has, keyed, recent_build_years, window_bounds)
 from rankline.operators.base import with_server_key
 from rankline.operators.labels import accelerator_vendor_col, cpu_text, gpu_mention_entries
@@ -36,14 +36,15 @@ def _sparse(data: ListData, counts: DataFrame, *keys: str) -> DataFrame:
 
 def dedupe_servers(data: ListData) -> DataFrame:
     """The first record of each system within every edition file."""
-    kept = keyed(data).groupBy("file_id", "server_key").agg(F.min("record_no").alias("record_no"))
+    kept = (data.firsts.select("file_id", "server_key", "record_no") if data.firsts is not None else
+            keyed(data).groupBy("file_id", "server_key").agg(F.min("record_no").alias("record_no")))
     return attach_files(kept, data, ("file_id", "list_name", "edition")).select(
         "file_id", "list_name", "edition", "server_key", "record_no")
 
 
 def kept_records(data: ListData, cols: Sequence[str]) -> DataFrame:
     """Cells ``cols`` of each system's first record per file, with file roles."""
-    first = first_records(keyed(data), list(cols))
+    first = all_firsts(data, list(cols))
     return first.join(data.files.select("file_id", "list_name", "roles", "is_latest"), "file_id")
 
 

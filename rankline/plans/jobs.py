@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from rankline.functions import rules
 from rankline.operators import breakdown, counts, topk, transitions, trends
-from rankline.operators.base import cohort, recent_build_years, window_bounds, files_with_window
+from rankline.operators.base import cohort, files_with_window, prepared, recent_build_years, window_bounds
 from rankline.functions.text import build_year as build_year_expr
 from rankline.session import scratch_path
+from rankline.sources.inbox import parsed_deliveries
 from rankline.sources.refresh import merge_log, merged_list_data
 from rankline.sources.roles import ROLES
 from rankline.sources.tables import ListData, load_list_data, read_table
@@ -78,9 +79,30 @@ class TableWriter:
         self.entries.append((name, path))
         return path
 
+    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
+        """Write independent tables as concurrent Spark jobs.
+
+        Each dataset is a small plan over the same prepared inputs; submitting
+        a few at a time overlaps their per-job scheduling and keeps the
+        executors busy.  Entries are recorded in the given order.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        names = list(tables)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            paths = list(pool.map(lambda n: self._write_path(n, tables[n]), names))
+        self.entries.extend(zip(names, paths))
+
+    def _write_path(self, name: str, df: DataFrame) -> str:
+        path = f"{self.out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def manifest(self) -> DataFrame:
         """(table, path, rows) of every written table, counted from the written files."""
-        rows = [(name, path, self.spark.read.parquet(path).count()) for name, path in self.entries]
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            sizes = list(pool.map(lambda e: self.spark.read.parquet(e[1]).count(), self.entries))
+        rows = [(name, path, n) for (name, path), n in zip(self.entries, sizes)]
         return self.spark.createDataFrame(rows, "table string, path string, rows long")
 
 
@@ -97,12 +119,12 @@ def write_build_year_tables(data: ListData, writer: TableWriter, reference_year:
     """Window years, the latest window cohort (twice, once under its years), counts and transitions."""
     writer.write("window_years", recent_build_years(data, reference_year, span))
     snapshot = summary_columns(latest_window_cohort(data, reference_year, span))
-    writer.write("latest_cohort", snapshot)
     years = (recent_build_years(data, reference_year, span).groupBy("list_name")
              .agg(F.array_join(F.sort_array(F.collect_list("build_year"), asc=False), "_").alias("years")))
+    writer.write_all({"latest_cohort": snapshot,
+                      "build_year_counts": counts.build_year_counts(data, reference_year, span),
+                      "edition_transitions": transitions.edition_transitions(data, reference_year, span)})
     writer.write("latest_cohort_by_years", snapshot.join(years, "list_name"), ("years",))
-    writer.write("build_year_counts", counts.build_year_counts(data, reference_year, span))
-    writer.write("edition_transitions", transitions.edition_transitions(data, reference_year, span))
 
 
 def report_datasets(data: ListData, reference_year: int = R, span: int = S) -> dict[str, DataFrame]:
@@ -138,8 +160,8 @@ def report_datasets(data: ListData, reference_year: int = R, span: int = S) -> d
 
 
 def write_report_tables(data: ListData, writer: TableWriter, reference_year: int = R, span: int = S) -> None:
-    for name, df in report_datasets(data, reference_year, span).items():
-        writer.write(f"report/{name}", df)
+    datasets = report_datasets(data, reference_year, span)
+    writer.write_all({f"report/{name}": df for name, df in datasets.items()})
 
 
 def materialize(data: ListData, writer: TableWriter) -> ListData:
@@ -158,6 +180,7 @@ def report_tables(spark: SparkSession, data: ListData, out_dir: str, reference_y
                   span: int = S) -> DataFrame:
     """Write every report dataset under ``out_dir``; returns the manifest."""
     writer = TableWriter(spark, out_dir)
+    data = prepared(data, f"{writer.out_dir}/prepared")
     write_report_tables(data, writer, reference_year, span)
     return writer.manifest()
 
@@ -166,8 +189,10 @@ def run_all(spark: SparkSession, edition_files: DataFrame, list_rows: DataFrame,
             out_dir: str, reference_year: int = R, span: int = S) -> DataFrame:
     """Merge the inbox, then write cohort, build-year and report tables in order, with one reference year."""
     writer = TableWriter(spark, out_dir)
-    writer.write("merge_log", merge_log(edition_files, inbox))
-    merged = materialize(merged_list_data(edition_files, list_rows, inbox), writer)
+    parsed = spark.read.parquet(writer.write("parsed_inbox", parsed_deliveries(inbox)))
+    writer.write("merge_log", merge_log(edition_files, inbox, parsed))
+    merged = materialize(merged_list_data(edition_files, list_rows, inbox, parsed), writer)
+    merged = prepared(merged, f"{writer.out_dir}/prepared")
     write_cohort_tables(merged, writer)
     write_build_year_tables(merged, writer, reference_year, span)
     write_report_tables(merged, writer, reference_year, span)

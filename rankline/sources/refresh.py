@@ -34,12 +34,18 @@ def merge_candidates(edition_files: DataFrame, parsed: DataFrame) -> DataFrame:
     return both.withColumn("current", F.row_number().over(w) == 1)
 
 
-def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame) -> DataFrame:
-    """Every record of every current file, replays once, tagged with its source."""
-    parsed = parsed_deliveries(inbox)
+def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
+                     parsed: DataFrame | None = None) -> DataFrame:
+    """Every record of every current file, replays once, tagged with its source.
+
+    ``parsed`` may hold the already parsed deliveries (see ``parsed_deliveries``).
+    """
+    parsed = parsed_deliveries(inbox) if parsed is None else parsed
     current = merge_candidates(edition_files, parsed).where("current")
     cat_ids = current.where(F.col("source") == "catalog").select(F.col("file_ref").alias("file_id"))
-    catalog_rows = (list_rows.join(cat_ids, "file_id", "left_semi").dropDuplicates(["file_id", "record_no"])
+    # Replays are exact copies of their record, so a distinct over all cells removes
+    # them with a hash aggregate (no per-column first() buffers to sort).
+    catalog_rows = (list_rows.select("file_id", "record_no", *ROLES).join(cat_ids, "file_id", "left_semi").distinct()
                     .join(edition_files.select("file_id", "list_name", "file_name"), "file_id")
                     .select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"), "list_name",
                             "file_name", edition_key("file_name").alias("edition"), "record_no", *ROLES))
@@ -50,24 +56,26 @@ def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: Data
     return catalog_rows.unionByName(inbox_rows).select(*MERGED_COLUMNS)
 
 
-def merge_log(edition_files: DataFrame, inbox: DataFrame) -> DataFrame:
+def merge_log(edition_files: DataFrame, inbox: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The current files of the merge: name, delivery time and source."""
-    current = merge_candidates(edition_files, parsed_deliveries(inbox)).where("current")
+    parsed = parsed_deliveries(inbox) if parsed is None else parsed
+    current = merge_candidates(edition_files, parsed).where("current")
     return current.select("source", "file_ref", "list_name", "file_name", "delivered_at")
 
 
-def merged_list_data(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame) -> ListData:
+def merged_list_data(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
+                     parsed: DataFrame | None = None) -> ListData:
     """The merged editions as operator input.
 
     Catalogued files keep their ``file_id``; a file from a delivery gets
     ``-1 - delivery_id``, so the two id spaces never collide.
     """
-    parsed = parsed_deliveries(inbox)
+    parsed = parsed_deliveries(inbox) if parsed is None else parsed
     current = merge_candidates(edition_files, parsed).where("current")
     file_id = F.when(F.col("source") == "catalog", F.col("file_ref")).otherwise(-1 - F.col("file_ref"))
     files = order_files(current.select(file_id.alias("file_id"), "list_name", "file_name",
                                        edition_key("file_name").alias("edition"), "roles"))
-    rows = refresh_editions(edition_files, list_rows, inbox)
+    rows = refresh_editions(edition_files, list_rows, inbox, parsed)
     rows = rows.select(file_id.alias("file_id"), "record_no", *ROLES)
     return ListData(files=files, rows=rows)
 
