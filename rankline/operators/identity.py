@@ -66,20 +66,29 @@ def cross_list_overlap(data: ListData) -> DataFrame:
 def duplicate_conflicts(data: ListData) -> DataFrame:
     """Systems held by two or more records of one file, with the roles whose cells disagree.
 
-    Only map-side-combinable aggregates are used (min, max, null flags and a
-    distinct count of record numbers), so replays and hot keys are reduced
-    before the shuffle.
+    Two steps.  A narrow hash aggregate over (file, key, record_no) finds the
+    keys held by two or more records; only those keys' records (a small share)
+    are then compared cell by cell with min, max and null flags, so the wide
+    string aggregation never runs over all rows.  All aggregates combine on the
+    map side, so replays and hot keys are reduced before each shuffle.
     """
-    aggs = [F.countDistinct("record_no").alias("n_records"), F.min("record_no").alias("first_record_no")]
+    keys = keyed(data)
+    dups = (keys.select("file_id", "server_key", "record_no").distinct()
+            .groupBy("file_id", "server_key")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.min("record_no").alias("first_record_no"))
+            .where("n_records >= 2"))
+    rows = keys.join(dups.select("file_id", "server_key"), ["file_id", "server_key"], "left_semi")
+    aggs = []
     for r in ROLES:
         aggs += [F.min(r).alias(f"{r}__min"), F.max(r).alias(f"{r}__max"),
                  F.max(F.col(r).isNull().cast("int")).alias(f"{r}__null"),
                  F.max(F.col(r).isNotNull().cast("int")).alias(f"{r}__value")]
-    grouped = keyed(data).groupBy("file_id", "list_name", "server_key").agg(*aggs).where("n_records >= 2")
+    cells = rows.groupBy("file_id", "list_name", "server_key").agg(*aggs)
     differs = [F.when((F.col(f"{r}__min") != F.col(f"{r}__max")) |
                       ((F.col(f"{r}__null") == 1) & (F.col(f"{r}__value") == 1)), F.lit(r)) for r in ROLES]
-    return grouped.select("file_id", "list_name", "server_key", F.col("n_records").cast("long"),
-                          "first_record_no", F.array_compact(F.array(*differs)).alias("differing"))
+    return cells.join(dups, ["file_id", "server_key"]).select(
+        "file_id", "list_name", "server_key", F.col("n_records").cast("long"), "first_record_no",
+        F.array_compact(F.array(*differs)).alias("differing"))
 
 
 def system_tenure(data: ListData) -> DataFrame:

@@ -52,8 +52,11 @@ class ListData:
         return self.rows.join(self.files, "file_id")
 
     def records(self) -> DataFrame:
-        """Entries with exact replays removed: one row per (file_id, record_no)."""
-        return self.rows.dropDuplicates(["file_id", "record_no"]).join(self.files, "file_id")
+        """Entries with exact replays removed: one row per (file_id, record_no).
+
+        Replays are exact copies, so a distinct over all cells removes them.
+        """
+        return self.rows.distinct().join(self.files, "file_id")
 
 
 def order_files(files: DataFrame) -> DataFrame:
