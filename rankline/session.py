@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,14 +71,6 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), *parts])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -88,5 +79,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["DEFAULT_CONF", "local_session", "checkpoint_dir", "scratch_path",
-           "stable_path", "path_exists", "is_local_path", "strip_scheme", "os"]
+__all__ = ["DEFAULT_CONF", "local_session", "checkpoint_dir", "scratch_path", "stable_path", "path_exists"]
