@@ -25,6 +25,7 @@ from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import decimal_value, trim_u
 from rankline.operators.base import has, keyed
 from rankline.operators.counts import kept_records
+from rankline.session import checkpoint_dir
 from rankline.sources.tables import ListData, load_list_data
 
 
@@ -59,8 +60,13 @@ def predict_years(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
 
 
 def build_year_imputation(data: ListData) -> DataFrame:
-    """A predicted build year for every record of a file with a year column whose year is invalid."""
-    rows = _year_rows(data)
+    """A predicted build year for every record of a file with a year column whose year is invalid.
+
+    The keyed rows feed both the model and the targets, so they are written
+    once to the checkpoint folder instead of being derived twice.
+    """
+    checkpoint_dir(data.rows.sparkSession)
+    rows = _year_rows(data).checkpoint()
     model = year_model(rows.where(F.col("build_year").isNotNull()))
     targets = rows.where(has("year") & F.col("build_year").isNull())
     return predict_years(model, targets)
@@ -120,8 +126,13 @@ def score_exits(examples: DataFrame, gap: int = 2, prior: float = 5.0) -> DataFr
 
 
 def list_exit_prediction(data: ListData, gap: int = 2) -> DataFrame:
-    """Exit probability of every system in every file that has a next file."""
-    return score_exits(exit_examples(data), gap).select("file_id", "server_key", "p_exit")
+    """Exit probability of every system in every file that has a next file.
+
+    The examples feed three aggregates and the final join, so they are written
+    once to the checkpoint folder.
+    """
+    checkpoint_dir(data.rows.sparkSession)
+    return score_exits(exit_examples(data).checkpoint(), gap).select("file_id", "server_key", "p_exit")
 
 
 def build_year_imputation_at(spark, base_dir: str) -> DataFrame:
