@@ -43,7 +43,9 @@ def _common(df: DataFrame) -> dict[str, Column]:
 
 def catalog_problems(edition_files: DataFrame, list_rows: DataFrame) -> DataFrame:
     """Problems of catalogued files (a catalog file has no stem collisions)."""
-    n = list_rows.groupBy("file_id").agg(F.countDistinct("record_no").alias("n_records"))
+    # Only emptiness matters: the distinct file ids of list_rows combine map-side
+    # down to one row per file, whatever the number of records.
+    n = list_rows.select("file_id").distinct().withColumn("n_records", F.lit(1))
     files = (edition_files.join(n, "file_id", "left")
              .select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"), "list_name", "file_name",
                      edition_key("file_name").alias("edition"), bound_roles("header").alias("roles"),
