@@ -111,8 +111,9 @@ def write_cohort_tables(data: ListData, writer: TableWriter) -> int:
     writer.write("cohort", summary_columns(cohort_table(data)), ("list_name", "edition"))
     manifest = counts.cohort_manifest(data)
     path = writer.write("cohort_manifest", manifest)
-    total = writer.spark.read.parquet(path).agg(F.sum("amd_server_count")).first()[0]
-    return int(total or 0)
+    total = int(writer.spark.read.parquet(path).agg(F.sum("amd_server_count")).first()[0] or 0)
+    writer.write("cohort_total", writer.spark.createDataFrame([(total,)], "amd_server_count long"))
+    return total
 
 
 def write_build_year_tables(data: ListData, writer: TableWriter, reference_year: int = R, span: int = S) -> None:
@@ -124,7 +125,11 @@ def write_build_year_tables(data: ListData, writer: TableWriter, reference_year:
     writer.write_all({"latest_cohort": snapshot,
                       "build_year_counts": counts.build_year_counts(data, reference_year, span),
                       "edition_transitions": transitions.edition_transitions(data, reference_year, span)})
-    writer.write("latest_cohort_by_years", snapshot.join(years, "list_name"), ("years",))
+    by_years = snapshot.join(years, "list_name")
+    # A partitioned write of no rows leaves no file to carry the schema, so an
+    # empty snapshot is written unpartitioned (with its years column).
+    empty = writer.spark.read.parquet(f"{writer.out_dir}/latest_cohort").limit(1).count() == 0
+    writer.write("latest_cohort_by_years", by_years, () if empty else ("years",))
 
 
 def report_datasets(data: ListData, reference_year: int = R, span: int = S) -> dict[str, DataFrame]:

@@ -30,6 +30,7 @@ def test_cohort_total_and_summary_order(spark, small_dir):
     writer = jobs.TableWriter(spark, tempfile.mkdtemp(prefix="rankline-cohort-"))
     total = jobs.write_cohort_tables(data, writer)
     assert total == jobs.cohort_table(data).count()
+    assert spark.read.parquet(f"{writer.out_dir}/cohort_total").first()[0] == total
 
 
 def test_empty_latest_cohort_keeps_schema(spark):
@@ -42,4 +43,6 @@ def test_empty_latest_cohort_keeps_schema(spark):
     jobs.write_build_year_tables(data, writer)
     snap = spark.read.parquet(f"{writer.out_dir}/latest_cohort")
     assert snap.count() == 0 and "server_key" in snap.columns and "build_year" in snap.columns
+    by_years = spark.read.parquet(f"{writer.out_dir}/latest_cohort_by_years")
+    assert by_years.count() == 0 and "years" in by_years.columns
     assert spark.read.parquet(f"{writer.out_dir}/edition_transitions").where(F.col("dropped") == 1).count() == 1
