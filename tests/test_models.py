@@ -104,3 +104,49 @@ def test_exit_scores_use_no_later_labels(spark, data_root):
     auc = (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
     assert auc >= 0.6
     assert ((pdf.p_exit >= 0) & (pdf.p_exit <= 1)).all()
+
+
+def _missing(text):
+    tokens = {"", "None", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A", "#NA",
+              "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "#N/A N/A"}
+    return text is None or text.strip() in tokens
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_lineage_matches_union_find_on_tables(spark, data_root, sub):
+    import os
+    folder = os.path.join(data_root, sub)
+    if not os.path.isdir(folder):
+        pytest.skip("missing folder")
+    data = load_list_data(spark, folder)
+    recs = data.entries().select("list_name", "file_id", "record_no", "system_id", "name", "site_id").collect()
+    nodes = {(r.list_name, r.file_id, r.record_no) for r in recs}
+    links = {}
+    for r in recs:
+        node = (r.list_name, r.file_id, r.record_no)
+        if not _missing(r.system_id):
+            sid = r.system_id.strip()
+            sid = sid[:-2] if sid.endswith(".0") else sid
+            links.setdefault((r.list_name, "id", sid), []).append(node)
+        if not _missing(r.name) and not _missing(r.site_id):
+            links.setdefault((r.list_name, "site", r.name, r.site_id), []).append(node)
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for group in links.values():
+        for other in group[1:]:
+            a, b = find(group[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    smallest = {}
+    for n in nodes:
+        root = find(n)
+        smallest[root] = min(smallest.get(root, n), n)
+    want = {(n[1], n[2]): smallest[find(n)][1:] for n in nodes}
+    got = {(r.file_id, r.record_no): (r.lineage_file_id, r.lineage_record_no)
+           for r in identity.system_lineage(data, spark).collect()}
+    assert got == want
