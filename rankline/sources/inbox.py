@@ -58,13 +58,14 @@ def parsed_deliveries(inbox: DataFrame) -> DataFrame:
         .otherwise(F.array().cast(RECORDS)).alias("records"))
 
 
-def bind_records(parsed: DataFrame, keys: tuple[str, ...] = ("delivery_id", "list_name", "file_name")) -> DataFrame:
+def bind_records(parsed: DataFrame, keys: tuple[str, ...] = ("delivery_id", "list_name", "file_name"),
+                 overrides: dict[str, str] | None = None) -> DataFrame:
     """One row per record: ``keys``, edition, record_no and one column per role.
 
     A role takes the cell under the leftmost header bound to it; unbound roles
     are null; a record shorter than the header gives null for missing fields.
     """
-    by_pos = parsed.withColumn("_roles", header_roles("header"))
+    by_pos = parsed.withColumn("_roles", header_roles("header", overrides))
     exploded = by_pos.select(*keys, "_roles", F.posexplode("records").alias("_pos", "_cells"))
     cells = []
     for role in ROLES:

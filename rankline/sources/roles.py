@@ -30,25 +30,31 @@ HEADER_VARIANTS = {
 }
 
 
-def header_role(h: Column) -> Column:
-    """The role a single header cell binds, or null."""
+def header_role(h: Column, overrides: dict[str, str] | None = None) -> Column:
+    """The role a single header cell binds, or null.
+
+    ``overrides`` maps a role to an exact header text: that header binds the
+    role, and no other header does.
+    """
     norm = normalise_header_text(h)
     direct = F.regexp_replace(norm, " ", "_")
     out = F.when(direct.isin(*ROLES), direct)
     for spelling, role in HEADER_VARIANTS.items():
         out = out.when(norm == spelling, F.lit(role))
+    for role, text in (overrides or {}).items():
+        out = F.when(h == F.lit(text), F.lit(role)).when(out == F.lit(role), F.lit(None)).otherwise(out)
     return out
 
 
-def header_roles(header: Column | str) -> Column:
+def header_roles(header: Column | str, overrides: dict[str, str] | None = None) -> Column:
     """Per header position, the bound role (null when unbound)."""
     h = F.col(header) if isinstance(header, str) else header
-    return F.transform(h, header_role)
+    return F.transform(h, lambda x: header_role(x, overrides))
 
 
-def bound_roles(header: Column | str) -> Column:
+def bound_roles(header: Column | str, overrides: dict[str, str] | None = None) -> Column:
     """The distinct roles a header binds."""
-    return F.array_distinct(F.array_compact(header_roles(header)))
+    return F.array_distinct(F.array_compact(header_roles(header, overrides)))
 
 
 def role_position(roles_by_position: Column, role: str) -> Column:

@@ -75,12 +75,16 @@ def order_files(files: DataFrame) -> DataFrame:
             .withColumn("is_latest", F.col("edition_seq") == F.count(F.lit(1)).over(wall)))
 
 
-def catalog_files(edition_files: DataFrame) -> DataFrame:
-    """The editions dimension of a catalog table (file_id, list_name, file_name, header)."""
+def catalog_files(edition_files: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The editions dimension of a catalog table (file_id, list_name, file_name, header).
+
+    ``overrides`` maps a role to an exact header text that binds it (see
+    ``rankline.sources.roles.header_role``).
+    """
     base = edition_files.select(
         "file_id", "list_name", "file_name",
         edition_key("file_name").alias("edition"),
-        bound_roles("header").alias("roles"))
+        bound_roles("header", overrides).alias("roles"))
     return order_files(base).select(*FILE_COLUMNS)
 
 
@@ -88,9 +92,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_list_data(spark: SparkSession, base_dir: str) -> ListData:
+def load_list_data(spark: SparkSession, base_dir: str, overrides: dict[str, str] | None = None) -> ListData:
     """Catalog and entry rows from ``edition_files`` and ``list_rows`` tables in a folder."""
-    files = catalog_files(read_table(spark, base_dir, "edition_files"))
+    files = catalog_files(read_table(spark, base_dir, "edition_files"), overrides)
     rows = read_table(spark, base_dir, "list_rows").select("file_id", "record_no", *ROLES)
     return ListData(files=files, rows=rows)
 

@@ -104,3 +104,13 @@ def test_page_links_on_generated_pages(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.01/link_pages.parquet")
     for r in pages.page_links(df).collect():
         assert r.link == (urljoin(r.url, r.raw_link) if r.found else None)
+
+
+def test_header_override_binds_a_named_column(spark):
+    from rankline.sources.inbox import bind_records, parsed_deliveries
+    content = "Position,Rank,Name\n7,99,x\n"
+    inbox = spark.createDataFrame([(1, "l", "l_202506.csv", T0, content)], INBOX_SCHEMA)
+    default = bind_records(parsed_deliveries(inbox)).first()
+    assert default["rank"] == "99"
+    chosen = bind_records(parsed_deliveries(inbox), overrides={"rank": "Position"}).first()
+    assert (chosen["rank"], chosen["name"]) == ("7", "x")
