@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankline.functions.text import edition_key, file_stem
-from rankline.sources.inbox import bind_records, parsed_deliveries
+from rankline.sources.inbox import ParsedInbox, bind_records, parsed_deliveries
 from rankline.sources.roles import ROLES, bound_roles
 from rankline.sources.tables import ListData, order_files, read_table
 from rankline.sources.validate import accepted_deliveries
@@ -21,11 +21,11 @@ from rankline.sources.validate import accepted_deliveries
 MERGED_COLUMNS = ("source", "file_ref", "list_name", "file_name", "edition", "record_no", *ROLES)
 
 
-def merge_candidates(edition_files: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame:
     """One row per candidate file with a ``current`` flag: source, file_ref, list, name, time, roles."""
     catalog = edition_files.select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"),
                                    "list_name", "file_name", "delivered_at", bound_roles("header").alias("roles"))
-    inbox = accepted_deliveries(parsed).select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"),
+    inbox = accepted_deliveries(parsed).deliveries.select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"),
                                                "list_name", "file_name", "delivered_at",
                                                bound_roles("header").alias("roles"))
     both = catalog.unionByName(inbox)
@@ -35,7 +35,7 @@ def merge_candidates(edition_files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
-                     parsed: DataFrame | None = None) -> DataFrame:
+                     parsed: ParsedInbox | None = None) -> DataFrame:
     """Every record of every current file, replays once, tagged with its source.
 
     ``parsed`` may hold the already parsed deliveries (see ``parsed_deliveries``).
@@ -50,13 +50,15 @@ def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: Data
                     .select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"), "list_name",
                             "file_name", edition_key("file_name").alias("edition"), "record_no", *ROLES))
     inbox_ids = current.where(F.col("source") == "inbox").select(F.col("file_ref").alias("delivery_id"))
-    inbox_rows = (bind_records(parsed.join(inbox_ids, "delivery_id", "left_semi"))
+    current_inbox = ParsedInbox(deliveries=parsed.deliveries.join(inbox_ids, "delivery_id", "left_semi"),
+                                records=parsed.records)
+    inbox_rows = (bind_records(current_inbox)
                   .select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"), "list_name",
                           "file_name", "edition", "record_no", *ROLES))
     return catalog_rows.unionByName(inbox_rows).select(*MERGED_COLUMNS)
 
 
-def merge_log(edition_files: DataFrame, inbox: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def merge_log(edition_files: DataFrame, inbox: DataFrame, parsed: ParsedInbox | None = None) -> DataFrame:
     """The current files of the merge: name, delivery time and source."""
     parsed = parsed_deliveries(inbox) if parsed is None else parsed
     current = merge_candidates(edition_files, parsed).where("current")
@@ -64,7 +66,7 @@ def merge_log(edition_files: DataFrame, inbox: DataFrame, parsed: DataFrame | No
 
 
 def merged_list_data(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
-                     parsed: DataFrame | None = None) -> ListData:
+                     parsed: ParsedInbox | None = None) -> ListData:
     """The merged editions as operator input.
 
     Catalogued files keep their ``file_id``; a file from a delivery gets

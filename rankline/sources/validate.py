@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankline.functions.text import edition_key, file_stem
-from rankline.sources.inbox import parsed_deliveries
+from rankline.sources.inbox import ParsedInbox, parsed_deliveries
 from rankline.sources.roles import bound_roles
 from rankline.sources.tables import read_table
 
@@ -53,13 +53,13 @@ def catalog_problems(edition_files: DataFrame, list_rows: DataFrame) -> DataFram
     return _problems(files, _common(files))
 
 
-def inbox_problems(parsed: DataFrame) -> DataFrame:
+def inbox_problems(parsed: ParsedInbox) -> DataFrame:
     """Problems of parsed inbox deliveries."""
     stem = Window.partitionBy("_stem")
-    files = parsed.select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"), "list_name",
-                          "file_name", edition_key("file_name").alias("edition"),
-                          bound_roles("header").alias("roles"), F.size("records").alias("n_records"),
-                          file_stem("file_name").alias("_stem"))
+    files = parsed.deliveries.select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"),
+                                     "list_name", "file_name", edition_key("file_name").alias("edition"),
+                                     bound_roles("header").alias("roles"), "n_records",
+                                     file_stem("file_name").alias("_stem"))
     checks = _common(files)
     checks["stem_collision"] = F.size(F.collect_set("file_name").over(stem)) > 1
     return _problems(files, checks)
@@ -72,11 +72,12 @@ def validate_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: Dat
             .select("source", "file_ref", "file_name", "problem", "severity"))
 
 
-def accepted_deliveries(parsed: DataFrame) -> DataFrame:
-    """Parsed deliveries without a rejecting problem."""
+def accepted_deliveries(parsed: ParsedInbox) -> ParsedInbox:
+    """Parsed deliveries without a rejecting problem (their records drop out when bound)."""
     rejected = (inbox_problems(parsed).where(F.col("severity") == "reject")
                 .select(F.col("file_ref").alias("delivery_id")).distinct())
-    return parsed.join(rejected, "delivery_id", "left_anti")
+    return ParsedInbox(deliveries=parsed.deliveries.join(rejected, "delivery_id", "left_anti"),
+                       records=parsed.records)
 
 
 def quarantine(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankline.sources.inbox import bind_records
+from rankline.sources.inbox import ParsedInbox, bind_records
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -113,6 +113,7 @@ def workbook_entries(workbooks: DataFrame, edition_files: DataFrame) -> DataFram
     """
     files = edition_files.select("file_id", "list_name", "file_name")
     tagged = workbooks.join(files, "file_name")
-    bound = bind_records(tagged, keys=("file_id", "list_name", "file_name", "record_nos"))
-    return (bound.withColumn("record_no", F.element_at("record_nos", F.col("record_no")).cast("int"))
-            .drop("record_nos"))
+    records = (tagged.select("file_id", F.explode(F.arrays_zip("record_nos", "records")).alias("_z"))
+               .select("file_id", F.col("_z.record_nos").alias("record_no"), F.col("_z.records").alias("cells")))
+    parsed = ParsedInbox(deliveries=tagged.select("file_id", "list_name", "file_name", "header"), records=records)
+    return bind_records(parsed, keys=("file_id", "list_name", "file_name"), id_col="file_id")
