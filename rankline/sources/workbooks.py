@@ -1,11 +1,11 @@
 """Decoding of ``.xlsx`` workbook editions into entry rows.
 
 Spark has no workbook source, so files are read with the ``binaryFile``
-source and each workbook is decoded on an executor by an Arrow-batched pandas
-UDF using ``zipfile`` and ``xml.etree``: the first sheet, its shared and
-inline strings, and cell positions from their ``r`` references (so skipped
-cells stay in place).  Header binding and the explosion into rows are Spark
-SQL, shared with delimited deliveries.
+source and each workbook is decoded on an executor in ``mapInPandas`` using
+``zipfile`` and ``xml.etree`` (streaming the sheet XML): the first sheet, its
+shared and inline strings, and cell positions from their ``r`` references (so
+skipped cells stay in place).  Sheet rows are emitted one per row in bounded
+chunks; header binding is Spark SQL, shared with delimited deliveries.
 """
 
 from __future__ import annotations
@@ -14,18 +14,18 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankline.sources.inbox import ParsedInbox, bind_records
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-SHEET_ROWS = T.ArrayType(T.StructType([T.StructField("row", T.IntegerType()),
-                                        T.StructField("cells", T.ArrayType(T.StringType()))]))
+SHEET_ROW = "file_name string, row int, cells array<string>"
+CHUNK_ROWS = 4096
 
 
 def column_index(ref: str) -> int:
@@ -53,18 +53,19 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def decode_workbook(content: bytes) -> list[dict]:
-    """Rows of the first sheet as ``{"row": n, "cells": [...]}``; absent cells are None."""
+def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, cells) of the first sheet's rows; absent cells are None."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{NS}si")]
-    out = []
+    seen = 0
     with zf.open(_first_sheet(zf)) as sheet:
         for _, elem in ET.iterparse(sheet):
             if elem.tag != f"{NS}row":
                 continue
-            cells: dict[int, str] = {}
+            seen += 1
+            cells: dict[int, str | None] = {}
             for pos, c in enumerate(elem.iter(f"{NS}c")):
                 ref = c.get("r")
                 idx = column_index(ref) if ref else pos
@@ -80,40 +81,45 @@ def decode_workbook(content: bytes) -> list[dict]:
                     value = None if v is None else (v.text or "")
                 cells[idx] = value
             width = max(cells) + 1 if cells else 0
-            out.append({"row": int(elem.get("r") or len(out) + 1), "cells": [cells.get(i) for i in range(width)]})
+            yield int(elem.get("r") or seen), [cells.get(i) for i in range(width)]
             elem.clear()
-    return out
 
 
-@F.pandas_udf(SHEET_ROWS)
-def decode_workbooks(content: pd.Series) -> pd.Series:
-    """Vectorised over a batch of workbook files."""
-    return pd.Series([decode_workbook(bytes(b)) for b in content])
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Workbook files to (file_name, row, cells) rows, emitted in bounded chunks."""
+    names: list[str] = []
+    nums: list[int] = []
+    cells: list[list[str | None]] = []
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name = str(path).rsplit("/", 1)[-1]
+            for n, row in iter_sheet_rows(bytes(content)):
+                names.append(name)
+                nums.append(n)
+                cells.append(row)
+                if len(names) >= CHUNK_ROWS:
+                    yield pd.DataFrame({"file_name": names, "row": nums, "cells": cells})
+                    names, nums, cells = [], [], []
+    if names:
+        yield pd.DataFrame({"file_name": names, "row": nums, "cells": cells})
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, header, records) of every ``.xlsx`` under ``path``; records keep their sheet row order."""
+    """(file_name, row, cells) of the first sheet of every ``.xlsx`` under ``path``, one row per sheet row."""
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
            .option("recursiveFileLookup", "true").load(path))
-    rows = raw.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-                      decode_workbooks("content").alias("_rows"))
-    header = F.filter("_rows", lambda r: r["row"] == 1)
-    body = F.array_sort(F.filter("_rows", lambda r: r["row"] > 1))
-    return rows.select("file_name",
-                       F.coalesce(F.try_element_at(header, F.lit(1))["cells"], F.array().cast("array<string>"))
-                       .alias("header"),
-                       F.transform(body, lambda r: r["cells"]).alias("records"),
-                       F.transform(body, lambda r: r["row"] - 1).alias("record_nos"))
+    return raw.select("path", "content").mapInPandas(_decode_batches, SHEET_ROW)
 
 
 def workbook_entries(workbooks: DataFrame, edition_files: DataFrame) -> DataFrame:
     """Entry rows of decoded workbooks, tagged with their catalogued file by file name.
 
-    Record numbers are sheet row numbers minus the header row.
+    Row 1 is the header; record numbers are sheet row numbers minus the header row.
     """
     files = edition_files.select("file_id", "list_name", "file_name")
-    tagged = workbooks.join(files, "file_name")
-    records = (tagged.select("file_id", F.explode(F.arrays_zip("record_nos", "records")).alias("_z"))
-               .select("file_id", F.col("_z.record_nos").alias("record_no"), F.col("_z.records").alias("cells")))
-    parsed = ParsedInbox(deliveries=tagged.select("file_id", "list_name", "file_name", "header"), records=records)
+    headers = workbooks.where(F.col("row") == 1).select("file_name", F.col("cells").alias("header"))
+    deliveries = files.join(headers, "file_name").select("file_id", "list_name", "file_name", "header")
+    records = (workbooks.where(F.col("row") > 1).join(files.select("file_id", "file_name"), "file_name")
+               .select("file_id", (F.col("row") - 1).cast("int").alias("record_no"), "cells"))
+    parsed = ParsedInbox(deliveries=deliveries, records=records)
     return bind_records(parsed, keys=("file_id", "list_name", "file_name"), id_col="file_id")
