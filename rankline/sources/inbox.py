@@ -11,12 +11,15 @@ deliveries spread over tasks like any other rows.
 
 from __future__ import annotations
 
+import sys
+
 import csv
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,11 @@ RECORD_ROWS = "delivery_id long, row_no int, cells array<string>"
 CHUNK_ROWS = 4096
 
 
+# Functions of this module run in Python workers (mapInPandas); ship them by
+# value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @dataclass(frozen=True)
 class ParsedInbox:
     """Parsed deliveries.

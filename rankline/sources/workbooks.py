@@ -10,6 +10,8 @@ chunks; header binding is Spark SQL, shared with delimited deliveries.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import re
 import zipfile
@@ -17,6 +19,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,11 @@ SHEET_ROW = "file_name string, row int, cells array<string>"
 CHUNK_ROWS = 4096
 
 
+# Functions of this module run in Python workers (mapInPandas); ship them by
+# value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def column_index(ref: str) -> int:
     """0-based column of a cell reference such as ``AB12``."""
     letters = re.match(r"[A-Z]+", ref.upper()).group(0)
