@@ -20,6 +20,7 @@ from rankline.functions.text import build_year as build_year_expr
 from rankline.session import scratch_path
 from rankline.sources.inbox import ParsedInbox, parsed_deliveries
 from rankline.sources.refresh import merge_log, merged_list_data
+from rankline.sources.validate import quarantine
 from rankline.sources.roles import ROLES
 from rankline.sources.tables import ListData, load_list_data, read_table
 
@@ -192,11 +193,15 @@ def report_tables(spark: SparkSession, data: ListData, out_dir: str, reference_y
 
 def run_all(spark: SparkSession, edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
             out_dir: str, reference_year: int = R, span: int = S) -> DataFrame:
-    """Merge the inbox, then write cohort, build-year and report tables in order, with one reference year."""
+    """Validate and merge the inbox, then write cohort, build-year and report tables, with one reference year.
+
+    Rejected deliveries are listed in the ``quarantine`` table and never loaded.
+    """
     writer = TableWriter(spark, out_dir)
     parsed_now = parsed_deliveries(inbox)
     parsed = ParsedInbox(deliveries=spark.read.parquet(writer.write("parsed_inbox/deliveries", parsed_now.deliveries)),
                          records=spark.read.parquet(writer.write("parsed_inbox/records", parsed_now.records)))
+    writer.write("quarantine", quarantine(edition_files, list_rows, inbox, parsed))
     writer.write("merge_log", merge_log(edition_files, inbox, parsed))
     merged = materialize(merged_list_data(edition_files, list_rows, inbox, parsed), writer)
     merged = prepared(merged, f"{writer.out_dir}/prepared")

@@ -65,10 +65,12 @@ def inbox_problems(parsed: ParsedInbox) -> DataFrame:
     return _problems(files, checks)
 
 
-def validate_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame) -> DataFrame:
+def validate_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
+                      parsed: ParsedInbox | None = None) -> DataFrame:
     """Every problem of every catalogued file and inbox delivery; files without problems give no rows."""
+    parsed = parsed_deliveries(inbox) if parsed is None else parsed
     return (catalog_problems(edition_files, list_rows)
-            .unionByName(inbox_problems(parsed_deliveries(inbox)))
+            .unionByName(inbox_problems(parsed))
             .select("source", "file_ref", "file_name", "problem", "severity"))
 
 
@@ -80,9 +82,10 @@ def accepted_deliveries(parsed: ParsedInbox) -> ParsedInbox:
                        records=parsed.records)
 
 
-def quarantine(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame) -> DataFrame:
+def quarantine(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
+               parsed: ParsedInbox | None = None) -> DataFrame:
     """The rejected deliveries and catalogued files, one row each with their rejecting problems."""
-    problems = validate_editions(edition_files, list_rows, inbox).where(F.col("severity") == "reject")
+    problems = validate_editions(edition_files, list_rows, inbox, parsed).where(F.col("severity") == "reject")
     return problems.groupBy("source", "file_ref", "file_name").agg(
         F.array_sort(F.collect_set("problem")).alias("problems"))
 

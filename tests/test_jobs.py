@@ -16,6 +16,7 @@ def test_run_all_writes_every_table(spark, small_dir):
     manifest = {r.table: r.rows for r in jobs.run_all(
         spark, read_table(spark, small_dir, "edition_files"), read_table(spark, small_dir, "list_rows"),
         read_table(spark, small_dir, "inbox_files"), out).collect()}
+    assert manifest["quarantine"] >= 1
     for name in ("merge_log", "loaded/rows", "cohort", "cohort_manifest", "window_years", "latest_cohort",
                  "build_year_counts", "edition_transitions", "report/p9_model_breakdown"):
         assert name in manifest
