@@ -1,0 +1,41 @@
+"""Connected components of a graph that is held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rankline.session import checkpoint_dir
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    """(u, low): each node's smallest neighbour, or itself if that is smaller."""
+    return edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a, b); component is the smallest node reachable.
+
+    Alternates two steps: every node first hands its smallest neighbour to its
+    larger neighbours, then to its smaller ones.  Edges only ever move towards
+    smaller nodes and end as stars around each component's smallest node, after
+    a number of rounds that grows with the logarithm of the graph.  Minima are
+    combined before each shuffle, and every round is checkpointed.
+    """
+    checkpoint_dir(edges.sparkSession)
+    stars = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    state = None
+    while True:
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (both.join(_smallest(both), "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        low = _smallest(large)
+        stars = (large.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+                 .union(low).distinct().checkpoint())
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
