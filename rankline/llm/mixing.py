@@ -81,7 +81,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 1024, shard_blocks: int = 4096, seed: int = 7) -> Mix:
+                block_words: int = 256, shard_blocks: int = 4096, seed: int = 7) -> Mix:
     """Draw about ``share`` times all words of ``docs``, its sources in proportion to their weights.
 
     Sources take the weights in turn, in code point order with null last.  No
@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     per_source.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     weight = [weights[i % len(weights)] for i in range(len(per_source))]
     wanted = targets([r["size"] for r in per_source], weight, share * sum(r["size"] for r in per_source), max_repeats)
-    plan = [(i, r["source"], r["size"], t, int(t // r["size"]) if r["size"] else 0, r["blocks"],
+    plan = [(i, r["source"], r["size"], float(t), int(t // r["size"]) if r["size"] else 0, r["blocks"],
              max(1, r["blocks"] // 1024)) for i, (r, t) in enumerate(zip(per_source, wanted))]
     sources = spark.createDataFrame(plan, "number int, name string, source_size long, target double, passes int, "
                                           "blocks long, buckets long")
