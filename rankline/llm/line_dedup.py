@@ -30,8 +30,8 @@ def line_chunks(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Text number, start, end (with the closing line break) and hash of each chunk with two or more full lines.
 
     A line is cut off below if the rolling hash of it and the line above is
-    smaller than those one line up and down, so chunks have two lines or more
-    except at the edges of a text.
+    smaller than those one line up and down, but never after the first or before
+    the last line of a text.  So all chunks have two lines or more, but for texts of one line.
     """
     texts = np.flatnonzero(np.diff(offsets))
     breaks = np.flatnonzero(flat == _NEWLINE) + 1
@@ -48,7 +48,7 @@ def line_chunks(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     rolling = tb.mix(line + np.where(first, np.uint64(0), np.roll(line, 1)) * np.uint64(0x9FB21C651E98DF25))
     top = np.uint64(2 ** 64 - 1)
     cut = (rolling < np.where(first, top, np.roll(rolling, 1))) & (rolling <= np.where(last, top, np.roll(rolling, -1)))
-    cut &= ~first
+    cut &= ~first & ~np.append(last[1:], True)  # no single line at the edges of a text
     cut |= last
     chunk_last = np.flatnonzero(cut)
     chunk_first = np.append(0, chunk_last[:-1] + 1)

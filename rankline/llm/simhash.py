@@ -90,6 +90,10 @@ def _ball(width: int, radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
 
+def _signed(bits: int) -> F.Column:
+    return F.lit(bits - (bits >> 63 << 64)).cast("long")
+
+
 def fingerprint_links(prints: DataFrame, max_distance: int = 3, segments: int = 2) -> DataFrame:
     """Pairs (a, b) of rows of ``prints`` (node, fingerprint; each fingerprint once) within ``max_distance`` bits.
 
@@ -105,12 +109,12 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, segments: int =
         return F.expr("shiftrightunsigned(fingerprint, shift)").bitwiseAND(ones)
 
     spots = F.array(*[F.struct(F.lit(s).alias("segment"), F.lit(at).alias("shift"),
-                               F.lit((1 << size) - 1).cast("long").alias("ones")) for s, at, size in cut])
+                               _signed((1 << size) - 1).alias("ones")) for s, at, size in cut])
     table = (prints.select("node", "fingerprint", F.explode(spots).alias("spot"))
              .select("node", "fingerprint", "spot.*")
              .withColumn("value", value(F.col("shift"), F.col("ones"))))
     masks = F.create_map(*[x for s, _, size in cut for x in (
-        F.lit(s), F.array(*[F.lit(m).cast("long") for m in _ball(size, max_distance // segments)]))])
+        F.lit(s), F.array(*[_signed(m) for m in _ball(size, max_distance // segments)]))])
     probes = (table.select("node", "fingerprint", "segment", "value", F.explode(masks[F.col("segment")]).alias("mask"))
               .withColumn("sought", F.col("value").bitwiseXOR(F.col("mask")))
               .where("sought >= value")

@@ -246,7 +246,8 @@ def _resolve(stretches: DataFrame, size: int, keys: list[str]) -> DataFrame:
                     yield from some.filter(pa.array(left)).to_batches()
 
     names = stretches.columns
-    return stretches.repartition(*keys).mapInArrow(run, stretches.schema)
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stretches.schema)  # all may be null
+    return stretches.repartition(*keys).mapInArrow(run, kinds)
 
 
 def repeated_strings(docs: DataFrame, size: int = 100, map_bits: int = 27, hot: int = 100_000,

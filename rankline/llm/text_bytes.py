@@ -94,7 +94,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64; the longest list so far is kept for the next batches."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         out = np.full(max(n, 1 << 21), base, np.uint64)
         out[0] = 1
         _powers[base] = np.multiply.accumulate(out)
