@@ -3,7 +3,8 @@
 Files are read whole with the ``binaryFile`` source (names matched by suffix,
 ignoring case; hidden files and subfolders are skipped) and decoded as UTF-8
 text, then parsed and bound exactly like inbox deliveries.  A folder without
-any edition file is an error.
+any edition file is an error, and so are edition files that start with ``_``,
+which Spark's readers pass over.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ SUFFIX_GLOB = "*.{[cC][sS][vV],[tT][sS][vV]}"
 
 def read_edition_texts(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, content) of every .csv and .tsv file directly in ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    unread = sorted(n for n in (f.getPath().getName() for f in listed)
+                    if n.startswith("_") and n.lower().endswith((".csv", ".tsv")))
+    if unread:
+        raise ValueError(f"Spark skips files whose names start with '_'; rename these to load them: {', '.join(unread)}")
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", SUFFIX_GLOB)
            .option("recursiveFileLookup", "false").load(folder))
     texts = raw.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
@@ -36,7 +43,7 @@ def scan_editions(spark: SparkSession, folder: str, list_name: str | None = None
     left null.
     """
     texts = read_edition_texts(spark, folder)
-    deliveries = texts.select(F.monotonically_increasing_id().alias("delivery_id"),
+    deliveries = texts.select(F.xxhash64("file_name").alias("delivery_id"),
                               F.lit(list_name).cast("string").alias("list_name"), "file_name",
                               F.current_timestamp().alias("delivered_at"), "content")
     rows = bind_records(parsed_deliveries(deliveries))

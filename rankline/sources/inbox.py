@@ -60,6 +60,7 @@ def iter_records(text: str | None, separator: str) -> Iterator[list[str]]:
         return
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(2 ** 31 - 1)  # a field may be as long as its text
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=separator, quotechar='"', doublequote=True)
     for row in reader:
         if row:

@@ -10,6 +10,7 @@ from rankline.sources.tables import read_table
 from rankline.sources.validate import accepted_deliveries
 
 ENTRY_COLUMNS = ("delivery_id", "list_name", "file_name", "edition", "record_no", *ROLES)
+PARTITIONS = ("list_name", "edition", "file_name")
 
 
 def ingest_inbox(inbox: DataFrame) -> DataFrame:
@@ -18,14 +19,15 @@ def ingest_inbox(inbox: DataFrame) -> DataFrame:
 
 
 def write_entries(entries: DataFrame, path: str) -> None:
-    """Write entry rows partitioned by list and edition.
+    """Write entry rows partitioned by list, edition and file.
 
-    With dynamic partition overwrite only the (list, edition) partitions present
-    in ``entries`` are replaced, each as a whole; a rerun after a stop rewrites
-    the same partitions with the same rows, so nothing is doubled.
+    With dynamic partition overwrite only the files present in ``entries`` are
+    replaced, each as a whole.  Two files of one edition both stay, and a rerun
+    after a stop rewrites the same partitions with the same rows.  Rows are
+    first brought together by partition, so each gets few files.
     """
-    (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("list_name", "edition").parquet(path))
+    (entries.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
 def ingest_inbox_at(spark, base_dir: str) -> DataFrame:
