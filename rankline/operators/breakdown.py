@@ -38,7 +38,7 @@ def model_breakdown(data: ListData, include_other: bool = False) -> DataFrame:
     Other Ampere and older), which are hidden by default so children need not
     sum to their parent.
     """
-    latest = kept_records(data, ["accelerator"]).where(F.col("is_latest") & has("accelerator"))
+    latest = kept_records(data.latest(), ["accelerator"]).where(has("accelerator"))
     vendor = accelerator_vendor_col()
     labelled = (latest.select("list_name", "file_id", "accelerator", vendor.alias("vendor"))
                 .withColumn("family", F.when(F.col("vendor") == rules.ACCELERATOR_VENDOR_OTHER,
@@ -55,15 +55,15 @@ def model_breakdown(data: ListData, include_other: bool = False) -> DataFrame:
     rows = rolled.where((F.col("g_file") == 0) & F.col("list_name").isNotNull()).withColumn("level", level.cast("int"))
     rows = rows.where(~((F.col("level") >= 2) & F.col("family").isNull()))
     rows = rows.where(~((F.col("level") == 3) & F.col("detail").isNull()))
+    is_other = F.col("vendor") == rules.ACCELERATOR_VENDOR_OTHER
     if not include_other:
-        rows = rows.where(~((F.col("level") >= 2) & F.col("family").isin(*HIDDEN_FAMILIES)))
+        rows = rows.where(~((F.col("level") >= 2) & ~is_other & F.col("family").isin(*HIDDEN_FAMILIES)))
         rows = rows.where(~((F.col("level") == 3) & (F.col("detail") == rules.NVIDIA_OLDER_OTHER)))
     rows = rows.where(F.col("server_count") > 0)
     vendors = F.array(*[F.lit(v) for v in rules.BREAKDOWN_VENDORS])
     details = F.array(*[F.lit(d) for d in (*rules.BREAKDOWN_DETAILS, rules.NVIDIA_OLDER_OTHER)])
-    is_other = F.col("vendor") == rules.ACCELERATOR_VENDOR_OTHER
     v_ord = F.when(F.col("level") == 0, 0).otherwise(F.array_position(vendors, F.col("vendor")))
-    f_ord = F.when(F.col("level") < 2, 0).otherwise(F.coalesce(_family_position(), F.lit(99)))
+    f_ord = F.when(F.col("level") < 2, 0).otherwise(F.coalesce(F.nullif(_family_position(), F.lit(0)), F.lit(99)))
     f_cnt = F.when((F.col("level") == 2) & is_other, -F.col("server_count")).otherwise(0)
     f_txt = F.when(is_other & (F.col("level") == 2), F.col("family")).otherwise(F.lit(""))
     d_ord = F.when(F.col("level") < 3, 0).otherwise(F.coalesce(F.array_position(details, F.col("detail")),

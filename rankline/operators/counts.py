@@ -110,7 +110,7 @@ def window_cohort(data: ListData, cols: Sequence[str], reference_year: int = R,
 def top_countries(data: ListData, reference_year: int = R, span: int = S, n: int = 10) -> DataFrame:
     """Per list, the n countries with most window cohort systems in its latest file."""
     from rankline.operators.topk import ranked
-    latest = window_cohort(data, ["country"], reference_year, span).where("is_latest")
+    latest = window_cohort(data.latest(), ["country"], reference_year, span)
     counts = latest.groupBy("list_name", country_label().alias("country")).agg(
         F.count(F.lit(1)).alias("server_count"))
     return ranked(counts, "country", n).select("list_name", "position", "country", "server_count")
@@ -192,7 +192,7 @@ def gpu_vendor_counts(data: ListData) -> DataFrame:
 def top_manufacturers(data: ListData, n: int = 10) -> DataFrame:
     """Per list, the n largest manufacturer groups among its latest file's systems."""
     from rankline.operators.topk import ranked
-    rows = kept_records(data, ["manufacturer"]).where("is_latest")
+    rows = kept_records(data.latest(), ["manufacturer"])
     counts = rows.groupBy("list_name", classify.manufacturer_group("manufacturer").alias("manufacturer_group")) \
         .agg(F.count(F.lit(1)).alias("server_count"))
     return ranked(counts, "manufacturer_group", n).select("list_name", "position", "manufacturer_group",

@@ -25,7 +25,7 @@ GPU_MENTION_ROLES = ("processor", "processor_generation", "computer", "name", "s
 
 
 def _per_record(df: DataFrame, *cols) -> DataFrame:
-    return df.select("file_id", "record_no", *cols).dropDuplicates(["file_id", "record_no"])
+    return df.select("file_id", "record_no", *cols).distinct()  # replayed records have equal cells
 
 
 def cpu_text() -> Column:

@@ -55,7 +55,7 @@ def top_by_rank(data: ListData, n: int = 10) -> DataFrame:
 
 def ranked_interconnects(data: ListData) -> DataFrame:
     """Per list, all interconnect groups of its latest file's cohort, by falling count."""
-    rows = cohort_interconnects(data).where("is_latest")
+    rows = cohort_interconnects(data.latest())
     counts = rows.groupBy("list_name", "interconnect_family").agg(F.count(F.lit(1)).alias("server_count"))
     return ranked(counts, "interconnect_family", None).select("list_name", "position", "interconnect_family",
                                                              "server_count")
@@ -63,7 +63,7 @@ def ranked_interconnects(data: ListData) -> DataFrame:
 
 def top_year_interconnects(data: ListData, reference_year: int = R, span: int = S, n: int = 20) -> DataFrame:
     """Per list, the n largest (build year, interconnect) pairs of its latest window cohort."""
-    rows = window_interconnects(data, reference_year, span).where("is_latest")
+    rows = window_interconnects(data.latest(), reference_year, span)
     counts = rows.groupBy("list_name", "build_year", "interconnect_family", "combo_label").agg(
         F.count(F.lit(1)).alias("server_count"))
     return ranked(counts, "combo_label", n).select("list_name", "position", F.col("build_year").cast("int"),
@@ -76,15 +76,14 @@ def _display(c: str):
 
 def top_systems(data: ListData, n: int = 10) -> DataFrame:
     """Two display tables per list's latest file: best-ranked AMD systems by CPU and by accelerator."""
-    latest = data.entries().where("is_latest")
+    latest = data.latest().entries()
     cpu = latest.where(cpu_technology_condition()).withColumn("table", F.lit("cpu"))
     acc = (latest.where(has("accelerator") & (accelerator_vendor_col() == "AMD"))
            .withColumn("table", F.lit("accelerator")))
     rows = cpu.unionByName(acc).withColumn("rank_value", rank_value())
     top = best_ranked(rows, n, ("list_name", "table"))
-    rank_text = F.when(F.col("rank_value").isNotNull() & (F.col("rank_value") % 1 == 0)
-                       & (F.abs("rank_value") < 1e18),
-                       F.col("rank_value").cast("long").cast("string")).otherwise(F.lit(""))
+    rank_text = F.when(F.col("rank_value").isNotNull() & (F.col("rank_value") % 1 == 0),
+                       F.expr("coalesce(string(try_cast(rank_value AS decimal(38,0))), string(rank_value))")).otherwise(F.lit(""))
     year = build_year_expr("year")
     return top.select("list_name", "table", "position", rank_text.alias("rank"),
                       _display("name").alias("name"), _display("manufacturer").alias("manufacturer"),

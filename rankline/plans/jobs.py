@@ -49,7 +49,7 @@ def cohort_table(data: ListData) -> DataFrame:
 def latest_window_cohort(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
     """The latest file's cohort records whose build year lies in its list's window."""
     lo, hi = window_bounds(reference_year, span)
-    rows = cohort(data, list(ROLES)).withColumn("build_year", build_year_expr("year"))
+    rows = cohort(data.latest(), list(ROLES)).withColumn("build_year", build_year_expr("year"))
     latest = data.files.where("is_latest").select("file_id", "list_name", "file_name", "edition")
     window = files_with_window(data, reference_year, span)
     return (rows.where(F.col("build_year").between(lo, hi)).join(latest, "file_id").join(window, "file_id")

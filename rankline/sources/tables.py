@@ -8,7 +8,7 @@ delivered, with one string column per role.  Replayed loads may repeat a record
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,10 @@ class ListData:
         """Column: the file of the row has ``role`` (needs ``roles`` in scope)."""
         return F.array_contains(F.col("roles"), role)
 
+    def latest(self) -> ListData:
+        """Only the latest file of each list, so that no other file's rows are deduplicated."""
+        return replace(self, files=self.files.where("is_latest"))
+
     def entries(self) -> DataFrame:
         """Rows joined with their file's list, edition, order and roles.
 

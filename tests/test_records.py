@@ -50,11 +50,11 @@ def test_technology_fallback_is_per_file(spark):
 
 def test_top_by_rank_order_and_ties(spark):
     files = [edition(1, "l", "a_202006.csv", ["Rank"])]
-    rows = [record(1, 1, rank="42"), record(1, 2, rank="3"), record(1, 3, rank="11"), record(1, 4, rank="1"),
-            record(1, 5, rank="x"), record(1, 6, rank="3"), record(1, 6, rank="3")]
+    rows = [record(1, 1, rank="58"), record(1, 2, rank="7"), record(1, 3, rank="19"), record(1, 4, rank="2"),
+            record(1, 5, rank="x"), record(1, 6, rank="7"), record(1, 6, rank="7")]
     data = list_data(spark, files, rows)
     got = rows_of(topk.top_by_rank(data, 3), "position", "record_no", "rank_value")
-    assert got == [(1, 4, 1.0), (2, 2, 3.0), (3, 6, 3.0)]
+    assert got == [(1, 4, 2.0), (2, 2, 7.0), (3, 6, 7.0)]
     assert len(rows_of(topk.top_by_rank(data, 10))) == 6
 
 
@@ -93,3 +93,10 @@ def test_empty_middle_cohort_keeps_zero(spark):
     from rankline.operators import transitions
     got = rows_of(transitions.edition_transitions(data), "current_file_id", "added", "dropped")
     assert got == [(2, 0, 1), (3, 1, 0)]
+
+
+def test_other_accelerators_are_listed_by_their_text(spark):
+    files = [edition(1, "l", "a_202006.csv", ["System ID", "Accelerator/Co-Processor"])]
+    rows = [record(1, 1, system_id="1", accelerator="Other AMD"), record(1, 2, system_id="2", accelerator="AMD Instinct MI100")]
+    got = rows_of(breakdown.model_breakdown(list_data(spark, files, rows)).where("level = 2"), "vendor", "family")
+    assert got == [("other", "Other AMD")]
