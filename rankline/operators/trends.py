@@ -45,6 +45,28 @@ def manufacturer_trend(data: ListData, n: int = 10) -> DataFrame:
         *FILE_META, "manufacturer_group", "server_count", "growth", "growth_pct")
 
 
+def cohort_country_share(data: ListData, reference_year: int = rules.DEFAULT_REFERENCE_YEAR,
+                         span: int = rules.DEFAULT_SPAN, n: int = 10) -> DataFrame:
+    """Each top country's share of every file's window cohort, and its change in percentage points.
+
+    The top countries are those of the list's latest file.  Rows are counted once
+    by file and country; totals and shares come from these counts.
+    """
+    rows = C.window_cohort(data, ["country"], reference_year, span)
+    counts = rows.groupBy("file_id", C.country_label().alias("country")).agg(F.count(F.lit(1)).alias("server_count"))
+    totals = counts.groupBy("file_id").agg(F.sum("server_count").alias("total"))
+    top = C.top_countries(data, reference_year, span, n).select("list_name", "country")
+    before = Window.partitionBy("list_name", "country").orderBy("edition_seq")
+    share = F.when(F.col("total") > 0, F.col("server_count") / F.col("total") * 100).otherwise(F.lit(0.0))
+    return (data.files.select(*FILE_META, "edition_seq").join(top, "list_name").join(totals, "file_id", "left")
+            .join(counts, ["file_id", "country"], "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("server_count", "total")})
+            .withColumn("share_pct", share)
+            .withColumn("change_points", F.col("share_pct") - F.lag("share_pct").over(before))
+            .select("file_id", "list_name", "file_name", "edition", "country", "server_count", "total", "share_pct",
+                    "change_points"))
+
+
 def with_share(df: DataFrame, category: str, categories: tuple[str, ...]) -> DataFrame:
     """Keep ``categories``; add total over them, share and share_pct."""
     kept = df.where(F.col(category).isin(*categories))
@@ -166,3 +188,7 @@ def year_interconnect_trend_at(spark, base_dir: str) -> DataFrame:
 
 def dense_build_year_trend_at(spark, base_dir: str) -> DataFrame:
     return dense_build_year_trend(load_list_data(spark, base_dir))
+
+
+def cohort_country_share_at(spark, base_dir: str) -> DataFrame:
+    return cohort_country_share(load_list_data(spark, base_dir))

@@ -17,25 +17,25 @@ def labels(spark, fn, values):
 
 def test_accelerator_vendor(spark):
     cases = {
-        None: "none", "": "none", "   ": "none", "8138240.0": "none", "8138240": "none", "8,138,240": "none",
+        None: "none", "": "none", "   ": "none", "7250113.0": "none", "7250113": "none", "8,138,240": "none",
         "1_000": "none", "-1e5": "none", "inf": "none", "NaN": "none", "N/A": "none",
-        "NVIDIA H100 SXM5 80GB": "NVIDIA", "Nvidia H100": "NVIDIA",
-        "AMD Instinct MI300A": "AMD", "AMD Instinct MI250X": "AMD",
+        "NVIDIA H200 NVL 141GB": "NVIDIA", "nvidia B200": "NVIDIA",
+        "AMD Instinct MI355X": "AMD", "AMD Instinct MI210": "AMD",
         "Intel Data Center GPU Max": "Intel", "Intel Xeon Max 9470": "Intel",
-        "PEZY-SC3": "other", "Intel Omni-Path 100G": "other", "Intel Max 1550": "other",
+        "Vector Engine 20B": "other", "Intel Omni-Path 100G": "other", "Intel Max 1550": "other",
         "AMD Radeon VII": "other", "Tesla V100": "other",
     }
     assert labels(spark, classify.accelerator_vendor, list(cases)) == list(cases.values())
 
 
 def test_gpu_vendor(spark):
-    values = ["", "PEZY-SC3", "NVIDIA A100", "AMD Instinct MI250X", "Intel Data Center GPU Max"]
+    values = ["", "Vector Engine 20B", "NVIDIA A100", "AMD Instinct MI250X", "Intel Data Center GPU Max"]
     got = labels(spark, lambda c: classify.gpu_vendor(classify.accelerator_vendor(c)), values)
     assert got == [None, "Other", "NVIDIA", "AMD", "Intel"]
 
 
 def test_cpu_vendor(spark):
-    cases = {"AMD Zen-4 (Genoa)": "AMD", "EPYC 7763": "AMD", "Intel Sapphire Rapids": "Intel",
+    cases = {"AMD Zen-5 (Turin)": "AMD", "EPYC 7763": "AMD", "Intel Emerald Rapids": "Intel",
              "ARMv8.2-A SVE": "ARM", "Fujitsu A64FX": "ARM", "NVIDIA Grace Hopper": "NVIDIA", "": "Other",
              None: "Other", "ThunderX2": "Other", "Graviton3": "Other"}
     assert labels(spark, classify.cpu_vendor, list(cases)) == list(cases.values())
@@ -98,7 +98,7 @@ def test_edition_key_and_ids(spark):
     assert labels(spark, normalise_id, ["123.0", " 123 ", "123.00", "1.0.0"]) == ["123", "123", "123.00", "1.0"]
 
 
-@pytest.mark.parametrize("cur,prev,label", [(110, 100, "+10%"), (90, 100, "-10%"), (100, 100, "0%"),
+@pytest.mark.parametrize("cur,prev,label", [(132, 120, "+10%"), (45, 50, "-10%"), (7, 7, "0%"),
                                             (5, 0, "new"), (0, 0, None), (999, 1000, "-0%"),
                                             (1001, 1000, "+0%"), (5, None, None)])
 def test_growth_labels(spark, cur, prev, label):
@@ -108,7 +108,7 @@ def test_growth_labels(spark, cur, prev, label):
 
 
 def test_share_labels(spark):
-    df = spark.createDataFrame([(25, 100), (0, 100), (1, 8), (23, 40), (3, 0)], "c long, t long")
+    df = spark.createDataFrame([(3, 12), (0, 9), (1, 8), (23, 40), (3, 0)], "c long, t long")
     lab, pct = share_label(F.col("c"), F.col("t"))
     got = [tuple(r) for r in df.select(lab, pct).collect()]
     assert got == [("25%", 25.0), ("0%", 0.0), ("12%", 12.0), ("57%", 57.0), ("0%", 0.0)]

@@ -1,4 +1,4 @@
-"""A two-edition scenario: a 2024 file with an accelerator column and a 2026 file without.
+"""A two-edition scenario: a June file with an accelerator column and a November file without.
 
 Neither file has system or site ids, so the key is the name; neither has an
 interconnect family or processor technology.  Reference year 2026.
@@ -20,16 +20,13 @@ H26 = [h for h in H24 if h != "Accelerator/Co-Processor"]
 
 @pytest.fixture(scope="module")
 def data(spark):
-    files = [edition(1, "perf", "list_2024.csv", H24), edition(2, "perf", "list_2026.csv", H26)]
-    r24 = [("1", "El Capitan", "United States", "HPE", "2024", "AMD Zen-4 (Genoa)", "AMD Instinct MI300A"),
-           ("2", "Frontier", "United States", "HPE", "2022", "AMD Zen-3 (Milan)", "AMD Instinct MI250X"),
-           ("3", "Fugaku", "Japan", "Fujitsu", "2020", "ARMv8.2-A SVE", None),
-           ("4", "Aurora", "United States", "Intel", "2023", "Intel Sapphire Rapids", None)]
-    r26 = [("1", "New AMD System", "Germany", "HPE", "2026", "AMD Zen-5 (Turin)"),
-           ("2", "Recent AMD System", "France", "HPE", "2025", "AMD Zen-4 (Genoa)"),
-           ("3", "Older AMD System", "United States", "HPE", "2024", "AMD Zen-3 (Milan)"),
-           ("4", "Legacy AMD System", "China", "HPE", "2021", "AMD Zen-2 (Rome)"),
-           ("5", "Intel System", "Japan", "Intel", "2025", "Intel Sapphire Rapids")]
+    files = [edition(1, "green", "green_202206.csv", H24), edition(2, "green", "green_202211.csv", H26)]
+    r24 = [("1", "Alder", "Norway", "HPE", "2021", "AMD Zen-3 (Milan)", "AMD Instinct MI250X"),
+           ("2", "Birch", "Italy", "Lenovo", "2022", "AMD Zen-3 (Milan)", "NVIDIA A100"),
+           ("3", "Cedar", "Chile", "Lenovo", "2022", "Intel Ice Lake", "NVIDIA A100")]
+    r26 = [("1", "Birch", "Italy", "Lenovo", "2022", "AMD Zen-3 (Milan)"),
+           ("2", "Dogwood", "Kenya", "Lenovo", "2022", "AMD Zen-4 (Genoa)"),
+           ("3", "Elm", "Chile", "HPE", "2021", "Intel Ice Lake")]
     rows = [record(1, i + 1, rank=r, name=n, site="S", country=c, manufacturer=m, year=y, processor=g,
                    processor_generation=g, accelerator=a if a is not None else "", rmax="1")
             for i, (r, n, c, m, y, g, a) in enumerate(r24)]
@@ -41,45 +38,56 @@ def data(spark):
 
 def test_editions_and_cohort(data):
     assert rows_of(data.files, "file_id", "edition", "edition_seq", "is_latest") == \
-        [(1, 202400, 1, False), (2, 202600, 2, True)]
-    assert rows_of(counts.cohort_manifest(data), "file_id", "amd_server_count") == [(1, 2), (2, 4)]
-    assert rows_of(counts.gpu_manifest(data), "file_id", "amd_gpu_count") == [(1, 2), (2, 0)]
+        [(1, 202206, 1, False), (2, 202211, 2, True)]
+    assert rows_of(counts.cohort_manifest(data), "file_id", "amd_server_count") == [(1, 2), (2, 2)]
+    assert rows_of(counts.gpu_manifest(data), "file_id", "amd_gpu_count") == [(1, 1), (2, 0)]
 
 
 def test_filters(data):
     assert len(rows_of(labels.filter_any_mention(data).where("file_id = 1"))) == 2
-    assert len(rows_of(labels.filter_gpu_mention(data).where("file_id = 1"))) == 2
-    assert len(rows_of(latest_window_cohort(data))) == 4
+    assert len(rows_of(labels.filter_gpu_mention(data).where("file_id = 1"))) == 1
+    assert len(rows_of(latest_window_cohort(data))) == 2
 
 
 def test_window_and_build_years(data):
-    assert rows_of(recent_build_years(data), "build_year", "seq") == \
-        [(2021, 5), (2022, 4), (2024, 3), (2025, 2), (2026, 1)]
+    assert rows_of(recent_build_years(data), "build_year", "seq") == [(2021, 2), (2022, 1)]
     assert rows_of(counts.build_year_counts(data), "edition", "build_year", "server_count") == \
-        [(202400, 2022, 1), (202400, 2024, 1), (202600, 2021, 1), (202600, 2024, 1), (202600, 2025, 1),
-         (202600, 2026, 1)]
+        [(202206, 2021, 1), (202206, 2022, 1), (202211, 2022, 2)]
 
 
 def test_transitions(data):
     got = rows_of(transitions.edition_transitions(data), "build_year", "previous_count", "current_count",
                   "added", "dropped", "net_change")
-    assert got == [(2021, 0, 1, 1, 0, 1), (2022, 1, 0, 0, 1, -1), (2024, 1, 1, 1, 1, 0),
-                   (2025, 0, 1, 1, 0, 1), (2026, 0, 1, 1, 0, 1)]
+    assert got == [(2021, 1, 0, 0, 1, -1), (2022, 1, 2, 1, 0, 1)]
 
 
 def test_vendor_counts(data):
     acc = {(r.file_id, r.accelerator_vendor): r.server_count
            for r in counts.accelerator_vendor_counts_all(data).collect()}
-    assert acc[(1, "AMD")] == 2 and acc[(1, "none")] == 2 and acc[(1, "NVIDIA")] == 0
+    assert acc[(1, "AMD")] == 1 and acc[(1, "none")] == 0 and acc[(1, "NVIDIA")] == 2
     assert all(acc[(2, v)] == 0 for v in ("NVIDIA", "AMD", "Intel", "none", "other"))
     cpu = {(r.file_id, r.cpu_vendor): r.server_count for r in counts.cpu_vendor_counts(data).collect()}
-    assert (cpu[(1, "AMD")], cpu[(1, "Intel")], cpu[(1, "ARM")]) == (2, 1, 1)
-    assert (cpu[(2, "AMD")], cpu[(2, "Intel")]) == (4, 1)
+    assert (cpu[(1, "AMD")], cpu[(1, "Intel")], cpu[(2, "AMD")], cpu[(2, "Intel")]) == (2, 1, 2, 1)
 
 
 def test_growth_and_top(data):
-    assert rows_of(trends.cohort_growth(data), "file_id", "growth") == [(1, None), (2, "+100%")]
+    assert rows_of(trends.cohort_growth(data), "file_id", "growth") == [(1, None), (2, "0%")]
     assert rows_of(trends.gpu_growth(data), "file_id", "growth") == [(1, None), (2, "-100%")]
-    assert rows_of(counts.top_manufacturers(data), "position", "manufacturer_group") == [(1, "HPE"), (2, "Intel")]
+    assert rows_of(counts.top_manufacturers(data), "position", "manufacturer_group") == [(1, "Lenovo"), (2, "HPE")]
     assert rows_of(counts.interconnect_counts(data)) == []
     assert rows_of(topk.top_by_rank(data, 2).where("file_id = 1"), "record_no") == [(1,), (2,)]
+
+
+def test_country_share(data):
+    got = rows_of(trends.cohort_country_share(data), "file_id", "country", "server_count", "total", "share_pct",
+                  "change_points")
+    assert got == [(1, "Italy", 1, 2, 50.0, None), (1, "Kenya", 0, 2, 0.0, None),
+                   (2, "Italy", 1, 2, 50.0, 0.0), (2, "Kenya", 1, 2, 50.0, 50.0)]
+
+
+def test_latest_tables_read_only_the_latest_files(data):
+    """The latest file is chosen before rows are grouped, that is, below the first aggregate of the plan."""
+    for df in (counts.top_countries(data), counts.top_manufacturers(data), topk.ranked_interconnects(data)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.rindex("Aggregate"):]
+        assert any("Filter" in line and "edition_seq" in line for line in below.split("\n"))
