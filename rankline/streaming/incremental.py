@@ -121,16 +121,20 @@ def stream_edition_transitions(spark: SparkSession, edition_files: DataFrame, ro
 
 def stream_first_appearances(spark: SparkSession, edition_files: DataFrame, rows_path: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Earliest file (in edition order) holding each system of each list, over a stream."""
+    """Earliest file (in edition order) holding each system of each list, over a stream.
+
+    The state keeps edition and file name, which order files and never change,
+    so a file that is catalogued late doesn't upset it.
+    """
     files = catalog_files(edition_files)
     rows = read_rows_stream(spark, rows_path, max_files_per_trigger)
     first = (_keyed_stream(rows, files)
              .groupBy("list_name", "server_key")
-             .agg(F.min(F.struct("edition_seq", "file_id", "edition", "record_no")).alias("first")))
-    sink = run_upsert_stream(first, _state_dir(spark, "first_appearances", rows_path))
+             .agg(F.min(F.struct("edition", "file_name", "file_id", "record_no")).alias("first")))
+    sink = run_upsert_stream(first, _state_dir(spark, "first_editions", rows_path))
     current = current_values(spark, sink, ["list_name", "server_key"],
                              "list_name string, server_key string, "
-                             "first struct<edition_seq:int,file_id:bigint,edition:int,record_no:int>")
+                             "first struct<edition:int,file_name:string,file_id:bigint,record_no:int>")
     return current.select("list_name", "server_key", F.col("first.file_id").alias("first_file_id"),
                           F.col("first.edition").alias("first_edition"),
                           F.col("first.record_no").alias("first_record_no"))
