@@ -159,11 +159,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language weighs exp(-its cost per 100 characters).  Ties go to the
     language first in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.names, model.alphabet, model.moves, model.bits))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageModel(*shared.value)
         table = _symbols(model.alphabet)
         names = np.array([*model.names, UNKNOWN], object)
         for part in tb.slices(batches, "text"):

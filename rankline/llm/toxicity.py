@@ -158,11 +158,11 @@ def scores(column: pa.Array, model: ToxicityModel, used: np.ndarray) -> np.ndarr
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, toxicity from 0 to 1) of every row; null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.intercept))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = ToxicityModel(*shared.value)
         used = model.weights != 0
         for part in tb.slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
