@@ -97,7 +97,7 @@ def fit(texts: list[pa.Array], toxic: np.ndarray, features: int = 2000, steps: i
     index = np.cumsum(used) - 1
     names, col = np.flatnonzero(used), index[col]
     value = ratio[names][col]
-    class_weight = (len(labels) / (2 * totals))[labels]
+    class_weight = np.sqrt(len(labels) / (2 * totals))[labels]  # toxic texts are few
     w, b = np.zeros(len(names)), 0.0
     moment, spread, mb, sb = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for step in range(1, steps + 1):
