@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,10 +67,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 def stable_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint folder that is the same on every run.
 
-    Used for stream checkpoints and sinks, which must be found again after a
-    restart.
+    Used for stream checkpoints and kept tables, which must be found again after
+    a restart.  Spark gives each session its own subfolder for checkpoints, so
+    the path starts from the configured folder where there is one.
     """
-    return "/".join([checkpoint_dir(spark), *parts])
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return "/".join([base.rstrip("/"), *parts])
+
+
+def folder_path(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps its tables for the input tables of ``folder`` between runs."""
+    return stable_path(spark, job, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,4 +88,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["DEFAULT_CONF", "local_session", "checkpoint_dir", "scratch_path", "stable_path", "path_exists"]
+__all__ = ["DEFAULT_CONF", "local_session", "checkpoint_dir", "scratch_path", "stable_path", "folder_path",
+           "path_exists"]

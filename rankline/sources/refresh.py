@@ -4,21 +4,26 @@ Candidates are grouped by (list, file stem).  The current file of a group is
 the latest delivery; on equal times the catalogued file wins.  Only current
 files contribute records, so a re-delivered edition replaces the old one as a
 whole and a stale delivery changes nothing.  The merge is a pure function of
-its inputs, so running it twice gives the same rows.
+its inputs, so running it twice gives the same rows.  ``refresh_loaded`` keeps
+them in a table and writes only files that changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankline.functions.text import edition_key, file_stem
+from rankline.session import folder_path
+from rankline.sources.filetable import update_files
 from rankline.sources.inbox import ParsedInbox, bind_records, parsed_deliveries
 from rankline.sources.roles import ROLES, bound_roles
 from rankline.sources.tables import ListData, order_files, read_table
 from rankline.sources.validate import accepted_deliveries
 
 MERGED_COLUMNS = ("source", "file_ref", "list_name", "file_name", "edition", "record_no", *ROLES)
+MERGED_SCHEMA = ("source string, file_ref bigint, list_name string, file_name string, edition int, record_no int, "
+                 + ", ".join(f"{r} string" for r in ROLES))
 
 
 def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame:
@@ -34,6 +39,28 @@ def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame
     return both.withColumn("current", F.row_number().over(w) == 1)
 
 
+def file_id() -> Column:
+    """One id for files of both sources: ``file_id``, or ``-1 - delivery_id`` for a file from a delivery."""
+    return F.when(F.col("source") == "catalog", F.col("file_ref")).otherwise(-1 - F.col("file_ref"))
+
+
+def current_rows(current: DataFrame, list_rows: DataFrame, parsed: ParsedInbox) -> DataFrame:
+    """Every record of the given current files (see ``merge_candidates``), replays once, tagged with its source."""
+    # Replays are exact copies of their record, so a distinct over all cells removes
+    # them with a hash aggregate (no per-column first() buffers to sort).
+    files = current.select("source", "file_ref", "list_name", "file_name", edition_key("file_name").alias("edition"))
+    ids = F.col("file_ref").alias("file_id")
+    catalog = files.where(F.col("source") == "catalog")
+    catalog_rows = (list_rows.select("file_id", "record_no", *ROLES).join(catalog.select(ids), "file_id", "left_semi")
+                    .distinct().withColumnRenamed("file_id", "file_ref").join(catalog, "file_ref"))
+    inbox_ids = current.where(F.col("source") == "inbox").select(F.col("file_ref").alias("delivery_id"))
+    current_inbox = ParsedInbox(deliveries=parsed.deliveries.join(inbox_ids, "delivery_id", "left_semi"),
+                                records=parsed.records)
+    inbox_rows = (bind_records(current_inbox).withColumn("source", F.lit("inbox"))
+                  .withColumnRenamed("delivery_id", "file_ref"))
+    return catalog_rows.select(*MERGED_COLUMNS).unionByName(inbox_rows.select(*MERGED_COLUMNS))
+
+
 def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
                      parsed: ParsedInbox | None = None) -> DataFrame:
     """Every record of every current file, replays once, tagged with its source.
@@ -41,21 +68,29 @@ def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: Data
     ``parsed`` may hold the already parsed deliveries (see ``parsed_deliveries``).
     """
     parsed = parsed_deliveries(inbox) if parsed is None else parsed
-    current = merge_candidates(edition_files, parsed).where("current")
-    cat_ids = current.where(F.col("source") == "catalog").select(F.col("file_ref").alias("file_id"))
-    # Replays are exact copies of their record, so a distinct over all cells removes
-    # them with a hash aggregate (no per-column first() buffers to sort).
-    catalog_rows = (list_rows.select("file_id", "record_no", *ROLES).join(cat_ids, "file_id", "left_semi").distinct()
-                    .join(edition_files.select("file_id", "list_name", "file_name"), "file_id")
-                    .select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"), "list_name",
-                            "file_name", edition_key("file_name").alias("edition"), "record_no", *ROLES))
-    inbox_ids = current.where(F.col("source") == "inbox").select(F.col("file_ref").alias("delivery_id"))
-    current_inbox = ParsedInbox(deliveries=parsed.deliveries.join(inbox_ids, "delivery_id", "left_semi"),
-                                records=parsed.records)
-    inbox_rows = (bind_records(current_inbox)
-                  .select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"), "list_name",
-                          "file_name", "edition", "record_no", *ROLES))
-    return catalog_rows.unionByName(inbox_rows).select(*MERGED_COLUMNS)
+    return current_rows(merge_candidates(edition_files, parsed).where("current"), list_rows, parsed)
+
+
+def refresh_loaded(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame, out_dir: str,
+                   force: bool = False) -> DataFrame:
+    """Merge the inbox into the loaded table under ``out_dir`` and return its rows.
+
+    Only files that became current since the last refresh are written; all
+    others stay as they are, unless ``force`` is set.  ``<out_dir>/merged`` lists
+    the merged files with their delivery time and source.
+    """
+    parsed = parsed_deliveries(inbox)
+    current = merge_candidates(edition_files, parsed).where("current").withColumn("file_id", file_id()).checkpoint()
+
+    def build(todo: DataFrame) -> DataFrame:
+        rows = current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed)
+        return rows.withColumn("file_id", file_id())
+
+    table = update_files(f"{out_dir}/loaded", current.select("file_id", F.col("delivered_at").alias("version")), build,
+                         f"file_id bigint, {MERGED_SCHEMA}", force)
+    (current.select("source", "file_ref", "list_name", "file_name", "delivered_at").coalesce(1)
+     .write.mode("overwrite").parquet(f"{out_dir}/merged"))
+    return table.select(*MERGED_COLUMNS)
 
 
 def merge_log(edition_files: DataFrame, inbox: DataFrame, parsed: ParsedInbox | None = None) -> DataFrame:
@@ -74,14 +109,14 @@ def merged_list_data(edition_files: DataFrame, list_rows: DataFrame, inbox: Data
     """
     parsed = parsed_deliveries(inbox) if parsed is None else parsed
     current = merge_candidates(edition_files, parsed).where("current")
-    file_id = F.when(F.col("source") == "catalog", F.col("file_ref")).otherwise(-1 - F.col("file_ref"))
-    files = order_files(current.select(file_id.alias("file_id"), "list_name", "file_name",
+    files = order_files(current.select(file_id().alias("file_id"), "list_name", "file_name",
                                        edition_key("file_name").alias("edition"), "roles"))
     rows = refresh_editions(edition_files, list_rows, inbox, parsed)
-    rows = rows.select(file_id.alias("file_id"), "record_no", *ROLES)
+    rows = rows.select(file_id().alias("file_id"), "record_no", *ROLES)
     return ListData(files=files, rows=rows)
 
 
 def refresh_editions_at(spark, base_dir: str) -> DataFrame:
-    return refresh_editions(read_table(spark, base_dir, "edition_files"), read_table(spark, base_dir, "list_rows"),
-                            read_table(spark, base_dir, "inbox_files"))
+    """The loaded table after merging the folder's inbox; it is kept, so a later run writes only what changed."""
+    return refresh_loaded(read_table(spark, base_dir, "edition_files"), read_table(spark, base_dir, "list_rows"),
+                          read_table(spark, base_dir, "inbox_files"), folder_path(spark, "loaded", base_dir))

@@ -17,6 +17,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,7 +47,15 @@ def column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{NS}t"))
+    """Text of a string cell: its plain or formatted parts, without phonetic hints."""
+    parts = [part for child in node if child.tag in (f"{NS}t", f"{NS}r")
+             for part in ([child] if child.tag == f"{NS}t" else child.findall(f"{NS}t"))]
+    return "".join(part.text or "" for part in parts)
+
+
+def number_text(text: str) -> str:
+    """A number's shortest decimal text, without an exponent; whole numbers have no ``.0``."""
+    return format(Decimal(repr(float(text))), "f").removesuffix(".0")
 
 
 def _first_sheet(zf: zipfile.ZipFile) -> str:
@@ -82,9 +91,11 @@ def iter_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 if kind == "s":
                     value = shared[int(v.text)] if v is not None else None
                 elif kind == "inlineStr":
-                    value = _text(c)
+                    value = "".join(_text(s) for s in c.findall(f"{NS}is"))
                 elif kind == "b":
                     value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
+                elif kind in (None, "n"):
+                    value = None if v is None or not v.text else number_text(v.text)
                 else:
                     value = None if v is None else (v.text or "")
                 cells[idx] = value
