@@ -216,11 +216,19 @@ def _run(spark: SparkSession, job: str, fn: Callable[[str], DataFrame]) -> DataF
 
 
 def cohort_table_at(spark, base_dir: str) -> DataFrame:
-    return cohort_table(load_list_data(spark, base_dir))
+    """Write the cohort per edition, its manifest and its total; return the written cohort rows."""
+    data = load_list_data(spark, base_dir)
+    writer = TableWriter(spark, scratch_path(spark, "cohort_table"))
+    write_cohort_tables(data, writer)
+    return spark.read.schema(cohort_table(data).schema).parquet(f"{writer.out_dir}/cohort").select(*COHORT_COLUMNS)
 
 
 def build_year_tables_at(spark, base_dir: str) -> DataFrame:
-    return build_year_tables(load_list_data(spark, base_dir))
+    """Write the window years, snapshot, counts and transitions; return the written snapshot rows."""
+    data = load_list_data(spark, base_dir)
+    writer = TableWriter(spark, scratch_path(spark, "build_year_tables"))
+    write_build_year_tables(data, writer)
+    return spark.read.parquet(f"{writer.out_dir}/latest_cohort").select(*build_year_tables(data).columns)
 
 
 def report_tables_at(spark, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rankline.session import scratch_path
 from rankline.sources.inbox import bind_records, parsed_deliveries
 from rankline.sources.roles import ROLES
 from rankline.sources.tables import read_table
@@ -31,4 +32,8 @@ def write_entries(entries: DataFrame, path: str) -> None:
 
 
 def ingest_inbox_at(spark, base_dir: str) -> DataFrame:
-    return ingest_inbox(read_table(spark, base_dir, "inbox_files"))
+    """Write the accepted deliveries of the folder's inbox by list, edition and file; return the written rows."""
+    entries = ingest_inbox(read_table(spark, base_dir, "inbox_files"))
+    path = scratch_path(spark, "ingest_inbox")
+    write_entries(entries, path)
+    return spark.read.schema(entries.schema).parquet(path).select(*ENTRY_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankline.functions.text import edition_key, file_stem
+from rankline.session import scratch_path
 from rankline.sources.inbox import ParsedInbox, parsed_deliveries
 from rankline.sources.roles import bound_roles
 from rankline.sources.tables import read_table
@@ -91,5 +92,8 @@ def quarantine(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
 
 
 def validate_editions_at(spark, base_dir: str) -> DataFrame:
-    return validate_editions(read_table(spark, base_dir, "edition_files"), read_table(spark, base_dir, "list_rows"),
-                             read_table(spark, base_dir, "inbox_files"))
+    """Write the quarantine list of rejected files of the folder; return all problems."""
+    files, rows, inbox = [read_table(spark, base_dir, t) for t in ("edition_files", "list_rows", "inbox_files")]
+    parsed = parsed_deliveries(inbox)
+    quarantine(files, rows, inbox, parsed).write.parquet(scratch_path(spark, "quarantine"))
+    return validate_editions(files, rows, inbox, parsed)

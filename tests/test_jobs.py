@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import edition, list_data, record
 from rankline.plans import jobs
+from rankline.sources.ingest import ingest_inbox, ingest_inbox_at
 from rankline.sources.tables import load_list_data, read_table
 
 
@@ -47,3 +48,13 @@ def test_empty_latest_cohort_keeps_schema(spark):
     by_years = spark.read.parquet(f"{writer.out_dir}/latest_cohort_by_years")
     assert by_years.count() == 0 and "years" in by_years.columns
     assert spark.read.parquet(f"{writer.out_dir}/edition_transitions").where(F.col("dropped") == 1).count() == 1
+
+
+def test_jobs_return_the_rows_they_wrote(spark, small_dir):
+    data = load_list_data(spark, small_dir)
+    pairs = [(jobs.cohort_table_at, jobs.cohort_table(data)), (jobs.build_year_tables_at, jobs.build_year_tables(data)),
+             (ingest_inbox_at, ingest_inbox(read_table(spark, small_dir, "inbox_files")))]
+    for job, want in pairs:
+        got = job(spark, small_dir)
+        assert got.dtypes == want.dtypes
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
