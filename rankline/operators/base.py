@@ -73,12 +73,13 @@ def all_firsts(data: ListData, cols: Sequence[str]) -> DataFrame:
 
 
 def prepared(data: ListData, folder: str) -> ListData:
-    """Write the file table and both first-record tables (all roles) under ``folder``.
+    """Write the file table, both first-record tables (all roles) and the accelerator records under ``folder``.
 
-    Returns ``data`` reading them: one shuffle each instead of one per derived
+    Returns ``data`` reading them: one pass each instead of one per derived
     dataset, and later datasets scan only the columns they need.
     """
     import dataclasses
+    from rankline.operators.labels import gpu_records
     from rankline.sources.roles import ROLES
     spark = data.rows.sparkSession
     data.files.write.mode("overwrite").parquet(f"{folder}/files")
@@ -87,8 +88,10 @@ def prepared(data: ListData, folder: str) -> ListData:
     first_records(keyed(data), list(ROLES)).write.mode("overwrite").parquet(f"{folder}/firsts")
     first_records(keyed(data).where(cohort_condition()), list(ROLES)).write.mode("overwrite").parquet(
         f"{folder}/cohort")
+    gpu_records(data).write.mode("overwrite").parquet(f"{folder}/gpu_records")
     return dataclasses.replace(data, firsts=spark.read.parquet(f"{folder}/firsts"),
-                               cohort_firsts=spark.read.parquet(f"{folder}/cohort"))
+                               cohort_firsts=spark.read.parquet(f"{folder}/cohort"),
+                               gpu_records=spark.read.parquet(f"{folder}/gpu_records"))
 
 
 def cohort_years(data: ListData, lo: int, hi: int) -> DataFrame:

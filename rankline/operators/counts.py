@@ -18,8 +18,7 @@ from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import is_missing, trim_u
 from rankline.operators.base import (FILE_META, all_firsts, attach_files, cohort, cohort_years, dense, files_with_window,
                                      first_records, has, keyed, recent_build_years, window_bounds)
-from rankline.operators.base import with_server_key
-from rankline.operators.labels import accelerator_vendor_col, cpu_text, gpu_mention_entries
+from rankline.operators.labels import accelerator_vendor_col, cpu_text, gpu_records
 from rankline.sources.tables import ListData, load_list_data
 
 R = rules.DEFAULT_REFERENCE_YEAR
@@ -57,7 +56,7 @@ def cohort_manifest(data: ListData) -> DataFrame:
 
 def gpu_manifest(data: ListData) -> DataFrame:
     """Distinct systems with an AMD accelerator in every file, zeros included."""
-    keys = with_server_key(gpu_mention_entries(data)).select("file_id", "server_key").distinct()
+    keys = gpu_records(data).select("file_id", "server_key").distinct()
     sizes = keys.groupBy("file_id").agg(F.count(F.lit(1)).alias("amd_gpu_count"))
     return (data.files.select(*FILE_META).join(sizes, "file_id", "left")
             .withColumn("amd_gpu_count", F.coalesce("amd_gpu_count", F.lit(0)).cast("long")))
@@ -76,7 +75,7 @@ def gpu_build_year_counts(data: ListData, reference_year: int = R, span: int = S
     remaining record, whose build year it is counted under.
     """
     lo, hi = window_bounds(reference_year, span)
-    rows = (with_server_key(gpu_mention_entries(data))
+    rows = (gpu_records(data)
             .withColumn("build_year", build_year_expr("year"))
             .where(F.col("build_year").between(lo, hi))
             .join(files_with_window(data, reference_year, span), "file_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rankline.functions import classify, rules
 from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import is_missing, matches, pattern
-from rankline.operators.base import has
+from rankline.operators.base import has, with_server_key
 from rankline.sources.roles import ROLES
 from rankline.sources.tables import ListData, load_list_data
 
@@ -88,6 +88,13 @@ def gpu_mention_entries(data: ListData) -> DataFrame:
     return mention_entries(data, GPU_MENTION_ROLES, rules.AMD_GPU)
 
 
+def gpu_records(data: ListData) -> DataFrame:
+    """(file_id, server_key, record_no, year) of the entries that carry an AMD accelerator."""
+    if data.gpu_records is not None:
+        return data.gpu_records
+    return with_server_key(gpu_mention_entries(data)).select("file_id", "server_key", "record_no", "year")
+
+
 def cpu_technology_condition() -> Column:
     """AMD by processor technology; by the generation rule in files without technology."""
     tech = F.coalesce(F.col("processor_technology").rlike(pattern(rules.AMD_ANY)) &

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rankline.functions import rules
 from rankline.functions.text import build_year
-from rankline.operators.base import cohort_years, recent_build_years, window_bounds, with_server_key
-from rankline.operators.labels import gpu_mention_entries
+from rankline.operators.base import cohort_years, recent_build_years, window_bounds
+from rankline.operators.labels import gpu_records
 from rankline.sources.tables import ListData, load_list_data
 
 COUNT_COLUMNS = ("previous_count", "current_count", "added", "dropped", "net_change")
@@ -76,7 +76,7 @@ def gpu_members(data: ListData, reference_year: int = rules.DEFAULT_REFERENCE_YE
                 span: int = rules.DEFAULT_SPAN) -> DataFrame:
     """Distinct (file_id, build_year, server_key) of AMD-accelerator records in the candidate years."""
     lo, hi = window_bounds(reference_year, span)
-    return (with_server_key(gpu_mention_entries(data))
+    return (gpu_records(data)
             .select("file_id", build_year("year").alias("build_year"), "server_key")
             .where(F.col("build_year").between(lo, hi))
             .distinct())

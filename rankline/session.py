@@ -88,5 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 __all__ = ["DEFAULT_CONF", "local_session", "checkpoint_dir", "scratch_path", "stable_path", "folder_path",
-           "path_exists"]
+           "path_exists", "subfolders"]

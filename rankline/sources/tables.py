@@ -32,11 +32,13 @@ class ListData:
     files: DataFrame
     rows: DataFrame
     # Optional precomputed first records (file_id, server_key, record_no and every
-    # role): of all rows, and of the rows passing the cohort rule.  Jobs that
+    # role): of all rows, and of the rows passing the cohort rule; and the records
+    # with an AMD accelerator (file_id, server_key, record_no, year).  Jobs that
     # derive many datasets write them once; operators then scan them instead of
-    # deduplicating the rows again.
+    # deduplicating or matching the rows again.
     firsts: DataFrame | None = None
     cohort_firsts: DataFrame | None = None
+    gpu_records: DataFrame | None = None
 
     def has(self, role: str):
         """Column: the file of the row has ``role`` (needs ``roles`` in scope)."""

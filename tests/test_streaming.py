@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import edition, record, tables
 from rankline.operators import counts, trends, transitions
 from rankline.sources.tables import load_list_data, read_table
 from rankline.streaming import incremental as inc
@@ -67,3 +68,41 @@ def test_restart_neither_loses_nor_doubles(spark, small_dir):
     got = inc.stream_cohort_manifest(spark, ef, f"{folder}/in/*")
     want = trends.cohort_growth(load_list_data(spark, small_dir)).select(*got.columns)
     assert _sorted(got) == _sorted(want)
+
+
+@pytest.mark.parametrize("stream", [inc.stream_cohort_manifest, inc.stream_edition_transitions,
+                                    inc.stream_first_appearances])
+def test_rows_may_arrive_before_their_file_is_catalogued(spark, stream, tmp_path):
+    header = ["System ID", "Processor Generation", "Year"]
+    files = [edition(1, "l", "a_202006.csv", header), edition(2, "l", "a_202011.csv", header),
+             edition(3, "l", "a_202106.csv", header)]
+    rows = [record(f, n, system_id=key, processor_generation="AMD Zen-3", year="2022")
+            for f, n, key in [(1, 1, "7"), (2, 1, "7.0"), (2, 2, "8"), (3, 1, "8"), (3, 2, "9"), (3, 3, "9.0")]]
+    catalog, entries = tables(spark, files, rows)
+    entries.write.parquet(f"{tmp_path}/in/a")
+    stream(spark, catalog.where("file_id > 1"), f"{tmp_path}/in/*").collect()
+    got = _sorted(stream(spark, catalog, f"{tmp_path}/in/*"))
+    assert got == {
+        "stream_cohort_manifest": [(1, "l", "a_202006.csv", 202006, 1), (2, "l", "a_202011.csv", 202011, 2),
+                                   (3, "l", "a_202106.csv", 202106, 2)],
+        "stream_edition_transitions": [("l", 1, 2, 2022, 1, 2, 1, 0, 1), ("l", 2, 3, 2022, 2, 2, 1, 1, 0)],
+        "stream_first_appearances": [("l", "7", 1, 202006, 1), ("l", "8", 2, 202011, 2), ("l", "9", 3, 202106, 2)],
+    }[stream.__name__]
+
+
+def test_snapshots_replace_old_batches(spark, tmp_path):
+    schema = "k string, v int"
+
+    def write(batch_id, rows):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/sink/batch_id={batch_id}")
+
+    def current(snapshot_batches):
+        return _sorted(inc.current_values(spark, str(tmp_path), ["k"], "v", schema, snapshot_batches))
+
+    write(0, [("a", 1), ("b", 1)])
+    write(1, [("a", 2)])
+    assert current(3) == [("a", 2), ("b", 1)] and not (tmp_path / "snapshots").exists()
+    write(2, [("c", 3)])
+    assert current(3) == [("a", 2), ("b", 1), ("c", 3)] and (tmp_path / "snapshots/2").exists()
+    write(3, [("b", 4)])
+    assert current(3) == [("a", 2), ("b", 4), ("c", 3)]
