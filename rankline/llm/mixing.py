@@ -29,6 +29,8 @@ from rankline.session import checkpoint_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A source's blocks are put in order bucket by bucket; one task adds up the sizes of its buckets.
+MAX_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -81,13 +83,16 @@ def shard_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 256, shard_blocks: int = 4096, seed: int = 7) -> Mix:
+                block_words: int = 256, shard_blocks: int = 4096, max_shards: int = 1 << 14, seed: int = 7) -> Mix:
     """Draw about ``share`` times all words of ``docs``, its sources in proportion to their weights.
 
     Sources take the weights in turn, in code point order with null last.  No
     source, and so no document, is taken more than ``max_repeats`` times.  Rows
     with equal doc_id, source and size count once; texts that are null or have no
     word have size 0 and are not drawn.  The same input gives the same mix.
+
+    A shard has about ``shard_blocks`` blocks, and more where there would
+    otherwise be over ``max_shards`` shards, so the table of quotas stays small.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -100,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     weight = [weights[i % len(weights)] for i in range(len(per_source))]
     wanted = targets([r["size"] for r in per_source], weight, share * sum(r["size"] for r in per_source), max_repeats)
     plan = [(i, r["source"], r["size"], float(t), int(t // r["size"]) if r["size"] else 0, r["blocks"],
-             max(1, r["blocks"] // 1024)) for i, (r, t) in enumerate(zip(per_source, wanted))]
+             min(max(1, r["blocks"] // 1024), MAX_BUCKETS)) for i, (r, t) in enumerate(zip(per_source, wanted))]
     sources = spark.createDataFrame(plan, "number int, name string, source_size long, target double, passes int, "
                                           "blocks long, buckets long")
     planned = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
@@ -131,7 +136,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     quotas = np.zeros(len(plan), np.int64)
     for number, n in taken.groupBy("number").count().collect():
         quotas[number] = n
-    ends = np.cumsum(shard_quotas(quotas, max(1, -(-int(quotas.sum()) // shard_blocks)), seed), axis=0)
+    shards = min(max(1, -(-int(quotas.sum()) // shard_blocks)), max_shards)
+    ends = np.cumsum(shard_quotas(quotas, shards, seed), axis=0)
     shared = spark.sparkContext.broadcast(ends)
 
     @F.pandas_udf("long")
