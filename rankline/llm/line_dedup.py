@@ -101,6 +101,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A null text stays null; a text that consists of repeated chunks becomes
     empty.  doc_id names a text: rows that repeat a document whole are treated
     alike, and a row with a null id keeps its text as it is.
+
+    The spans grow with the corpus, so they are never broadcast: documents meet
+    them in a sort-merge join at every size.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -112,5 +115,5 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         binary(string(doc.text)), int(coalesce(get(spans, i - 1).end, 0)) + 1,
         int(coalesce(get(spans, i).start, octet_length(string(doc.text))) - coalesce(get(spans, i - 1).end, 0))))), '')""")
     text = F.when(F.col("spans").isNull(), F.col("doc.text").cast("string")).otherwise(left)
-    return (whole.join(spans, F.col("doc.doc_id") == F.col("repeated_id"), "left")
+    return (whole.join(spans.hint("merge"), F.col("doc.doc_id") == F.col("repeated_id"), "left")
             .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))
