@@ -1,10 +1,12 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the lines' hashes
-has a local minimum.  A cut thus depends on the lines around it alone, so a
-passage is cut alike wherever it stands, and lines added above don't shift it.
-Of every chunk of at least two lines that occurs again, byte for byte, only the
-first occurrence stays.
+The unit is a pair of neighbouring lines, blank ones between them included.  A
+pair that also stands earlier, byte for byte, is removed.  Every repeated run of
+two or more lines consists of such pairs, so it goes from its first line to its
+last wherever it stands; a single repeated line stays.
+
+One pass over the corpus counts the hashes of all pairs.  Only pairs whose hash
+occurs again are sent with their bytes.
 """
 
 from __future__ import annotations
@@ -26,79 +28,98 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NEWLINE = 10
 
 
-def line_chunks(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start, end (with the closing line break) and hash of each chunk with two or more full lines.
+def line_pairs(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, start, end, first byte, last byte + 1 and hash of every pair of neighbouring lines that aren't blank.
 
-    A line is cut off below if the rolling hash of it and the line above is
-    smaller than those one line up and down, but never after the first or before
-    the last line of a text.  So all chunks have two lines or more, but for texts of one line.
+    The bytes compared reach from the first line to the second one's line break.
+    Start and end also take in the blank lines that follow, and those that a text
+    begins with, so nothing stays of a text that repeats as a whole.
     """
     texts = np.flatnonzero(np.diff(offsets))
     breaks = np.flatnonzero(flat == _NEWLINE) + 1
     starts = np.union1d(offsets[texts], breaks[breaks < len(flat)])
-    ends = np.append(starts[1:], len(flat))
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    ends = np.append(starts[1:], len(flat))[:len(starts)]
+    words = np.concatenate([[0], np.cumsum(tb.not_space()[flat])])
+    full = words[ends] > words[starts]
+    starts, ends = starts[full], ends[full]
     text = np.searchsorted(offsets, starts, "right") - 1
-    last = np.append(text[1:] != text[:-1], True)
-    first = np.append(True, last[:-1])
-    hashes = tb.RangeHash(flat)
     bare = ends - (flat[ends - 1] == _NEWLINE)  # the last line of a text may lack its line break
-    line = hashes(starts, bare)
-    rolling = tb.mix(line + np.where(first, np.uint64(0), np.roll(line, 1)) * np.uint64(0x9FB21C651E98DF25))
-    top = np.uint64(2 ** 64 - 1)
-    cut = (rolling < np.where(first, top, np.roll(rolling, 1))) & (rolling <= np.where(last, top, np.roll(rolling, -1)))
-    cut &= ~first & ~np.append(last[1:], True)  # no single line at the edges of a text
-    cut |= last
-    chunk_last = np.flatnonzero(cut)
-    chunk_first = np.append(0, chunk_last[:-1] + 1)
-    words = np.concatenate([[0], np.cumsum(tb.not_space()[flat])])
-    full = np.concatenate([[0], np.cumsum(words[ends] > words[starts])])
-    keep = full[chunk_last + 1] - full[chunk_first] >= 2
-    chunk_first, chunk_last = chunk_first[keep], chunk_last[keep]
-    begin, end = starts[chunk_first], ends[chunk_last]
-    return text[chunk_first], begin, end, hashes(begin, bare[chunk_last])
+    first = np.flatnonzero(text[1:] == text[:-1])
+    opens = np.append(True, text[1:] != text[:-1])[:len(text)]
+    begin = np.where(opens, offsets[text], starts)
+    end = np.append(begin[1:], offsets[-1])[:len(text)]
+    end = np.minimum(end, offsets[text + 1])
+    low, high = starts[first], bare[first + 1]
+    return text[first], begin[first], end[first + 1], low, high, tb.RangeHash(flat)(low, high)
+
+
+def _repeated_map(docs: DataFrame, bits: int) -> np.ndarray:
+    """2 ** ``bits`` bits by the upper bits of a hash: set if a pair of lines with such a hash occurs again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tb.slices(batches, "text"):
+            hashes = line_pairs(*tb.text_bytes(part.column("text")))[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+
+    flag = F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - bits}) & 63))")
+    words = (docs.select("text").mapInArrow(run, "hash long").groupBy("hash").count().where("count > 1")
+             .groupBy(F.shiftrightunsigned("hash", 64 - bits + 6).alias("word")).agg(F.bit_or(flag).alias("bits"))
+             .toArrow())
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out.view(np.uint8)
+
 
+def find_pairs(docs: DataFrame, map_bits: int) -> DataFrame:
+    """(doc_id, start, end, hash, pair) of the pairs of lines that may repeat; start and end are byte positions."""
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_map(docs, map_bits))
 
-def find_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, hash, chunk) of every multi-line chunk; start and end are byte positions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tb.slices(batches, "text"):
             flat, offsets = tb.text_bytes(part.column("text"))
-            text, start, end, hashes = line_chunks(flat, offsets)
+            columns = line_pairs(flat, offsets)
+            spot = (columns[-1] >> np.uint64(64 - map_bits)).astype(np.int64)
+            keep = np.flatnonzero(repeated.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
+            text, start, end, low, high, hashes = (c[keep] for c in columns)
             data = flat.tobytes()
-            chunks = [data[a:b].removesuffix(b"\n") for a, b in zip(start.tolist(), end.tolist())]
+            pairs = [data[a:b] for a, b in zip(low.tolist(), high.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(text)), pa.array(start - offsets[text]),
-                 pa.array(end - offsets[text]), pa.array(hashes.view(np.int64)), pa.array(chunks, pa.binary())],
-                ["doc_id", "start", "end", "hash", "chunk"])
+                 pa.array(end - offsets[text]), pa.array(hashes.view(np.int64)), pa.array(pairs, pa.binary())],
+                ["doc_id", "start", "end", "hash", "pair"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, f"doc_id {kind}, start long, end long, hash long, chunk binary"))
+    return docs.mapInArrow(run, f"doc_id {kind}, start long, end long, hash long, pair binary")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): the byte ranges to remove from each document that repeats earlier chunks.
+def repeated_spans(docs: DataFrame, map_bits: int = 27) -> DataFrame:
+    """(doc_id, spans): the byte ranges to remove from each document that repeats earlier pairs of lines.
 
     First comes the smaller doc_id, then the earlier position.  Occurrences are
-    combined before the shuffle, so a chunk that a third of all documents share
+    combined before the shuffle, so a pair that a third of all documents share
     is no large group.  The smallest and the largest bytes under a hash tell
-    whether all its chunks are equal; if not, none of them is removed.
+    whether all its pairs are equal; if not, none of them is removed.  The bit
+    map has a fixed size; in a very large corpus it lets more unique pairs
+    through, which costs traffic but changes no result.
     """
-    chunks = find_chunks(docs)
-    first = (chunks.groupBy("hash")
+    pairs = find_pairs(docs, map_bits)
+    first = (pairs.groupBy("hash")
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"),
-                  F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+                  F.min("pair").alias("low"), F.max("pair").alias("high"))
              .where("n > 1 and low = high").select("hash", "first").checkpoint())
-    return (chunks.drop("chunk").join(first, "hash").where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    spans = (pairs.drop("pair").join(first, "hash").where(F.struct("doc_id", "start") != F.col("first"))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    # Pairs that overlap or touch become one range.
+    return spans.select("doc_id", F.expr("""zip_with(
+        filter(spans, (x, i) -> coalesce(get(spans, i - 1).end < x.start, true)),
+        filter(spans, (x, i) -> coalesce(get(spans, i + 1).start > x.end, true)),
+        (a, b) -> named_struct('start', a.start, 'end', b.end))""").alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with repeated chunks of lines removed from its text; all columns stay.
+    """Every row of ``docs`` with repeated passages of lines removed from its text; all columns stay.
 
-    A null text stays null; a text that consists of repeated chunks becomes
+    A null text stays null; a text that consists of repeated passages becomes
     empty.  doc_id names a text: rows that repeat a document whole are treated
     alike, and a row with a null id keeps its text as it is.
 

@@ -70,10 +70,25 @@ def test_repeated_lines_go_wherever_they_stand(spark, words):
     assert got[1] == "\n".join(passage) and got[5] == ""
     left = got[2].split("\n")
     assert [x for x in left if x not in passage] == lines[80:90]
-    assert len(left) <= 10 + 16  # only chunks that reach over the passage's edges stay
+    assert len(left) == 10
     assert got[3].split("\n") == texts[3] and got[4].split("\n") == texts[4]  # a single line is no passage
 
 
+def test_short_repeated_passages_go_whole(spark, words):
+    fresh = iter(" ".join(words(s, 8)) for s in range(1000, 2000))
+    passages = [[next(fresh) for _ in range(2 + k % 5)] for k in range(40)]
+    passages[3].insert(1, "")  # a blank line within
+    texts, want = {}, {}
+    for k, passage in enumerate(passages):
+        for copy in range(3):
+            above, below = ([next(fresh) for _ in range(2)] for _ in range(2))
+            texts[100 * copy + k] = "\n".join(above + passage + below)
+            want[100 * copy + k] = "\n".join(above + (passage if not copy else []) + below)
+    texts[900], want[900] = "\n\n" + "\n".join(passages[0]) + "\n \n", ""
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == want
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     got = line_dedup.remove_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns
