@@ -1,7 +1,7 @@
 """Documents that hold copies of benchmark items, also edited ones.
 
-Word n-grams of the items seed the search.  From every stretch of an item the
-seeds that are rarest in the corpus are used, so common phrases start no search
+Word n-grams of the items seed the search: all that are rare in the corpus, and
+the rarest from every stretch of an item, so common phrases start few searches
 but each part of an item can be found.  Around every seed a document has, its
 passage is aligned with the item word by word (Smith-Waterman), which allows for
 words that were changed, added or left out.
@@ -94,14 +94,21 @@ def seed_counts(docs: DataFrame, seeds: DataFrame, n: int) -> DataFrame:
             .groupBy("gram").agg(F.sum("times").alias("times")))
 
 
-def rare_seeds(docs: DataFrame, items: DataFrame, n: int, stretch: int, per_stretch: int) -> DataFrame:
-    """(item_id, gram): the ``per_stretch`` rarest n-grams of every ``stretch`` positions of each item."""
+def rare_seeds(docs: DataFrame, items: DataFrame, n: int, stretch: int, per_stretch: int, rare: int) -> DataFrame:
+    """(item_id, gram): the n-grams of each item that start a search.
+
+    These are all that occur at most ``rare`` times.  Every ``stretch`` positions
+    also give their ``per_stretch`` rarest ones and those at most twice as
+    frequent as the rarest, so that parts made of common phrases, or copied very
+    often, can be found too.  N-grams that no document has take no place.
+    """
     grams = item_grams(items, n).checkpoint()
-    counted = (grams.join(seed_counts(docs, grams, n), "gram", "left")
-               .withColumn("stretch", F.floor(F.col("at") / stretch)))
-    order = Window.partitionBy("item_id", "stretch").orderBy(F.coalesce("times", F.lit(0)), "gram", "at")
-    return (counted.withColumn("rank", F.row_number().over(order))
-            .where((F.col("rank") <= per_stretch) & F.col("times").isNotNull()).select("item_id", "gram").distinct())
+    counted = grams.join(seed_counts(docs, grams, n), "gram").withColumn("stretch", F.floor(F.col("at") / stretch))
+    group = Window.partitionBy("item_id", "stretch")
+    return (counted.withColumn("rank", F.row_number().over(group.orderBy("times", "gram", "at")))
+            .withColumn("least", F.min("times").over(group))
+            .where((F.col("times") <= rare) | (F.col("rank") <= per_stretch) | (F.col("times") <= 2 * F.col("least")))
+            .select("item_id", "gram").distinct())
 
 
 def passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> DataFrame:
@@ -167,7 +174,7 @@ def alignment_scores(passage: pa.Array, item: pa.Array) -> np.ndarray:
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5, seed_words: int = 3, stretch: int = 6,
-                 per_stretch: int = 2) -> DataFrame:
+                 per_stretch: int = 2, rare: int = 1000) -> DataFrame:
     """(doc_id, item_id, score) for every document that holds a copy of an item; score is 1 for a full copy.
 
     ``items`` has item_id and text.  Null texts count as empty.  Items with fewer
@@ -177,7 +184,7 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5, seed
     checkpoint_dir(docs.sparkSession)
     items = items.select("item_id", F.col("text").cast("string").alias("item")).where("item_id is not null").distinct()
     longest = items.agg(F.max(F.size(F.split("item", r"[^\p{L}\p{N}]+")))).first()[0] or 1
-    seeds = rare_seeds(docs, items.withColumnRenamed("item", "text"), seed_words, stretch, per_stretch).checkpoint()
+    seeds = rare_seeds(docs, items.withColumnRenamed("item", "text"), seed_words, stretch, per_stretch, rare).checkpoint()
     cut = passages(docs, seeds, seed_words, max(longest + longest // 4, 16)).checkpoint()
     pairs = (cut.select("doc_id", "cell", F.explode("grams").alias("gram")).distinct().join(seeds, "gram")
              .select("doc_id", "cell", "item_id").distinct())

@@ -72,6 +72,22 @@ def test_edited_benchmark_copies_are_found(spark, words, odd_docs, no_docs):
     assert decontamination.contaminated(table, bench.where("false")).count() == 0
 
 
+def test_heavily_edited_benchmark_copies_are_found(spark, words):
+    rng = random.Random(8)
+    items, docs, want = {}, {}, set()
+    for i in range(150):
+        items[i] = words(5000 + i, 38)
+        changed = set(rng.sample(range(38), 9))
+        docs[i] = words(6000 + i, 50) + [f"changed{k}" if k in changed else w for k, w in enumerate(items[i])]
+        if any(changed.isdisjoint(range(k, k + 3)) for k in range(36)):
+            want.add((i, i))
+    docs[999] = [w for i in range(0, 150, 2) for w in items[i]]  # whole copies of every other item
+    want |= {(999, i) for i in range(0, 150, 2)}
+    table, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in x.items()], f"{name} long, text string")
+                    for x, name in ((docs, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, bench).collect()} == want
+
+
 def test_toxicity_of_unseen_texts(spark, words, odd_docs, no_docs):
     insults = ["grumpfish", "snotwaffle", "dungbrain"]  # made up for the test
     rng = random.Random(4)
