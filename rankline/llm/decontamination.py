@@ -37,7 +37,7 @@ class _Grams:
     def __init__(self, column: pa.Array, n: int):
         lower = pc.utf8_lower(column.fill_null("") if column.null_count else column)
         self.flat, offsets = tb.text_bytes(lower)
-        self.starts, self.ends, self.first = tb.word_bounds(self.flat, offsets, tb.alphanumeric())
+        self.starts, self.ends, self.first = tb.unicode_words(self.flat, offsets)
         self.words = tb.RangeHash(self.flat)(self.starts, self.ends)
         text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         last = max(len(self.words) - n + 1, 0)
@@ -65,6 +65,41 @@ def item_grams(items: DataFrame, n: int) -> DataFrame:
             .mapInArrow(run, f"item_id {kind}, at long, gram long"))
 
 
+def short_items(items: DataFrame, n: int) -> DataFrame:
+    """(item_id, size, gram) of the items with fewer than ``n`` words: all their words as one n-gram."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tb.slices(batches, "text"):
+            for size in range(1, n):
+                g = _Grams(part.column("text"), size)
+                whole = np.diff(g.first)[g.text] == size
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_id").take(pa.array(g.text[whole])), pa.array(np.full(whole.sum(), size)),
+                     pa.array(g.grams[whole].view(np.int64))], ["item_id", "size", "gram"])
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return items.select("item_id", "text").mapInArrow(run, f"item_id {kind}, size long, gram long")
+
+
+def short_copies(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """(doc_id, item_id, score) for every document that holds all words of a short item in their order."""
+    sizes = [r[0] for r in short.select("size").distinct().collect()]
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_map(short))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tb.slices(batches, "text"):
+            for size in sizes:
+                g = _Grams(part.column("text"), size)
+                hits = _hits(g, bits.value)
+                text, gram = np.unique(np.stack([g.text[hits], g.grams[hits].view(np.int64)]), axis=1)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(gram)],
+                                                 ["doc_id", "gram"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+            .mapInArrow(run, f"doc_id {kind}, gram long").join(short, "gram")
+            .select("doc_id", "item_id", F.lit(1.0).alias("score")).distinct())
+
+
 def _bit_map(grams: DataFrame) -> np.ndarray:
     """One bit for each value of the upper ``MAP_BITS`` bits of a hash: True if a gram has it."""
     words = (grams.select(F.shiftrightunsigned("gram", 64 - MAP_BITS).alias("bit"))
@@ -178,13 +213,14 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5, seed
     """(doc_id, item_id, score) for every document that holds a copy of an item; score is 1 for a full copy.
 
     ``items`` has item_id and text.  Null texts count as empty.  Items with fewer
-    than ``seed_words`` words are too short to be told from chance and never
-    match.  Repeated rows of either table change nothing.
+    than ``seed_words`` words match only where all their words stand in order.
+    Repeated rows of either table change nothing.
     """
     checkpoint_dir(docs.sparkSession)
     items = items.select("item_id", F.col("text").cast("string").alias("item")).where("item_id is not null").distinct()
-    longest = items.agg(F.max(F.size(F.split("item", r"[^\p{L}\p{N}]+")))).first()[0] or 1
-    seeds = rare_seeds(docs, items.withColumnRenamed("item", "text"), seed_words, stretch, per_stretch, rare).checkpoint()
+    texts = items.withColumnRenamed("item", "text")
+    longest = (item_grams(texts, 1).agg(F.max("at")).first()[0] or 0) + 1
+    seeds = rare_seeds(docs, texts, seed_words, stretch, per_stretch, rare).checkpoint()
     cut = passages(docs, seeds, seed_words, max(longest + longest // 4, 16)).checkpoint()
     pairs = (cut.select("doc_id", "cell", F.explode("grams").alias("gram")).distinct().join(seeds, "gram")
              .select("doc_id", "cell", "item_id").distinct())
@@ -199,5 +235,8 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5, seed
                 ["doc_id", "item_id", "score"])
 
     kinds = {c: full.schema[c].dataType.simpleString() for c in ("doc_id", "item_id")}
-    return (full.mapInArrow(run, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, score double")
-            .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= min_score))
+    found = full.mapInArrow(run, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, score double")
+    short = short_items(texts, seed_words).checkpoint()
+    if not short.isEmpty():
+        found = found.union(short_copies(docs, short))
+    return (found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= min_score))

@@ -8,6 +8,7 @@ per batch, whatever the number and length of its texts.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,6 +74,48 @@ def word_bounds(flat: np.ndarray, offsets: np.ndarray,
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+# Scripts written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, kana, bopomofo,
+# Chinese characters, Yi and Javanese.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3005, 0x3007),
+             (0x3040, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF),
+             (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x323AF))
+_kinds: list[np.ndarray] = []
+
+
+def _character_kinds() -> np.ndarray:
+    """By code point: 0 between words, 1 part of a word, 2 a word of its own, as in scripts without spaces."""
+    if not _kinds:
+        table = np.zeros(0x110000, np.uint8)
+        # No letters are assigned above.
+        table[:0x323B0] = [unicodedata.category(chr(code))[0] in "LMN" for code in range(0x323B0)]
+        for low, high in _UNSPACED:
+            table[low:high + 1] *= 2
+        _kinds.append(table)
+    return _kinds[0]
+
+
+def unicode_words(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_bounds``, for words of letters, marks and digits of all scripts.
+
+    In scripts without spaces every character is a word.
+    """
+    if not len(flat) or flat.max() < 128:
+        return word_bounds(flat, offsets, alphanumeric())
+    at = np.flatnonzero((flat & 0xC0) != 0x80)  # the first byte of every character
+    size = np.diff(np.append(at, len(flat)))
+    code = flat[at].astype(np.int64) & np.array([0, 0x7F, 0x1F, 0x0F, 0x07])[size]
+    for k in (1, 2, 3):
+        more = np.flatnonzero(size > k)
+        code[more] = code[more] << 6 | flat[at[more] + k] & 0x3F
+    kind = _character_kinds()[code]
+    opens = np.isin(at, offsets)
+    before = np.append(np.uint8(0), kind[:-1])
+    after = np.append(kind[1:], np.uint8(0))
+    starts = at[(kind == 2) | (kind == 1) & (opens | (before != 1))]
+    ends = (at + size)[(kind == 2) | (kind == 1) & (np.append(opens[1:], True) | (after != 1))]
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def lower_ascii(flat: np.ndarray) -> np.ndarray:
     """A-Z as a-z, all other bytes as they are."""
     table = np.arange(256, dtype=np.uint8)

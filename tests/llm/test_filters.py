@@ -88,6 +88,17 @@ def test_heavily_edited_benchmark_copies_are_found(spark, words):
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, bench).collect()} == want
 
 
+def test_benchmark_items_without_spaces_and_short_ones_are_found(spark):
+    items = {1: "地球はなぜ太陽の周りを回るのですか。", 2: "水的沸点是多少度？", 3: "เมืองหลวงของประเทศไทยคืออะไร",
+             4: "Photosynthesis", 5: "Boyle's", 6: "水"}
+    docs = {1: "次の問い「地球はなぜ太陽の周りを回るのですか」に答えよ", 2: "请问，水的沸点是多少度？谢谢", 3: "ถาม: เมืองหลวงของประเทศไทยคืออะไร ครับ",
+            4: "What is “photosynthesis”?", 5: "boyle (s) law", 6: "s boyle; photosynthesise", 7: "今天天气很好"}
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated(table, bench).collect()}
+    assert found == dict.fromkeys([(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (2, 6)], 1)
+
+
 def test_toxicity_of_unseen_texts(spark, words, odd_docs, no_docs):
     insults = ["grumpfish", "snotwaffle", "dungbrain"]  # made up for the test
     rng = random.Random(4)
