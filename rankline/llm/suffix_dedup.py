@@ -217,8 +217,38 @@ def _later(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.concatenate(rows), np.concatenate(begins), np.concatenate(ends)
 
 
-def _resolve(stretches: DataFrame, size: int, keys: list[str]) -> DataFrame:
-    """(doc_id, first, last, ...) of repeated strings, and the salted stretches that aren't wholly repeated."""
+def _earliest(table: pa.Table, size: int, row: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[pa.Table]:
+    """Every string of the stretches of ``table`` by itself, but for the repeated ones, given by row, first and last start.
+
+    Each string thus comes once.  A stretch without bytes stays whole.
+    """
+    begins = table["first"].to_numpy()
+    sizes = table["last"].to_numpy() - begins + 1
+    base = np.cumsum(sizes) - sizes
+    change = np.zeros(sizes.sum() + 1, np.int64)
+    np.add.at(change, base[row] + first - begins[row], 1)
+    np.add.at(change, base[row] + last - begins[row] + 1, -1)
+    new = np.flatnonzero(np.cumsum(change)[:-1] == 0)
+    owner = np.searchsorted(base, new, "right") - 1
+    flat, offsets = tb.text_bytes(table["bytes"].combine_chunks())
+    bare = np.diff(offsets) == 0
+    yield table.take(pa.array(np.unique(owner[bare[owner]])))
+    new, owner = new[~bare[owner]], owner[~bare[owner]]
+    for at in range(0, len(new), 1 << 16):
+        of, step = owner[at:at + (1 << 16)], new[at:at + (1 << 16)] - base[owner[at:at + (1 << 16)]]
+        strings = np.lib.stride_tricks.sliding_window_view(flat, size)[offsets[of] + step]
+        ends = np.arange(len(of) + 1, dtype=np.int32) * np.int32(size)
+        start = pa.array(begins[of] + step)
+        whole = table.take(pa.array(of))
+        yield pa.table([whole["anchor"], whole["salt"], whole["doc_id"], start, start, pa.Array.from_buffers(
+            pa.binary(), len(of), [None, pa.py_buffer(ends), pa.py_buffer(strings)])], table.column_names)
+
+
+def _resolve(stretches: DataFrame, size: int, salted: bool) -> DataFrame:
+    """(doc_id, first, last, ...) of repeated strings; if ``salted``, also what must be compared across salts.
+
+    Rows meet by anchor and salt.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
@@ -231,8 +261,8 @@ def _resolve(stretches: DataFrame, size: int, keys: list[str]) -> DataFrame:
         for number in range(parts):
             part = table.take(pa.array(np.flatnonzero(part_of == number)))
             salt = part["salt"].to_numpy()
-            for value in np.unique(salt):
-                some = part.take(pa.array(np.flatnonzero(salt == value)))
+            for value in np.unique(salt) if salted else (0,):
+                some = part.take(pa.array(np.flatnonzero(salt == value))) if salted else part
                 row, first, last = _later(some, size)
                 out = some.take(pa.array(row)).select(["doc_id"])
                 nothing = pa.nulls(len(row))
@@ -240,14 +270,12 @@ def _resolve(stretches: DataFrame, size: int, keys: list[str]) -> DataFrame:
                     [nothing.cast(pa.int64()), nothing.cast(pa.int32()), out["doc_id"], pa.array(first), pa.array(last),
                      nothing.cast(pa.binary())], names).to_batches()
                 if value:
-                    whole = np.zeros(len(some), np.int64)
-                    np.add.at(whole, row, last - first + 1)
-                    left = whole < some["last"].to_numpy() - some["first"].to_numpy() + 1
-                    yield from some.filter(pa.array(left)).to_batches()
+                    for left in _earliest(some, size, row, first, last):
+                        yield from left.to_batches()
 
     names = stretches.columns
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stretches.schema)  # all may be null
-    return stretches.repartition(*keys).mapInArrow(run, kinds)
+    return stretches.repartition("anchor", "salt").mapInArrow(run, kinds)
 
 
 def repeated_strings(docs: DataFrame, size: int = 100, map_bits: int = 27, hot: int = 100_000,
@@ -258,13 +286,14 @@ def repeated_strings(docs: DataFrame, size: int = 100, map_bits: int = 27, hot:
     The bit maps have a fixed size; in a very large corpus they let more unique
     anchors through, which costs traffic but changes no result.  Stretches of an
     anchor with over ``hot`` occurrences are first compared within ``salts``
-    parts, and only what is left of them is compared across.
+    parts.  What is left is then compared across, string by string, so no task
+    gets more of one string than there are parts.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null")
     maps = _bit_maps(_anchor_rows(texts, size), map_bits, hot)
-    found = _resolve(_stretches(texts, size, maps, map_bits, salts), size, ["anchor", "salt"]).checkpoint()
-    rest = _resolve(found.where("anchor is not null").withColumn("salt", F.lit(0)), size, ["anchor"])
+    found = _resolve(_stretches(texts, size, maps, map_bits, salts), size, salted=True).checkpoint()
+    rest = _resolve(found.where("anchor is not null").withColumn("salt", F.hash("bytes")), size, salted=False)
     return found.where("anchor is null").union(rest).select("doc_id", "first", "last")
 
 

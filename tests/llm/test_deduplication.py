@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import xxhash
 
@@ -128,6 +129,17 @@ def test_repeated_strings_equal_brute_force(spark, words, odd_docs, no_docs):
     assert suffix_dedup.remove_repeated_strings(no_docs).count() == 0
 
 
+def test_frequent_passages_are_compared_in_small_groups(spark, words):
+    shared = " ".join(words(1, 30))
+    docs = spark.createDataFrame([(i, f"{' '.join(words(i + 9, 20))} {shared} {' '.join(words(i + 999, 20))}")
+                                  for i in range(200)], "doc_id long, text string")
+    maps = suffix_dedup._bit_maps(suffix_dedup._anchor_rows(docs, 100), 20, 50)
+    found = suffix_dedup._resolve(suffix_dedup._stretches(docs, 100, maps, 20, 4), 100, salted=True)
+    left = [r for r in found.where("anchor is not null").collect() if r.bytes]
+    assert left and all(len(r.bytes) == 100 and r.first == r.last for r in left)
+    assert max(Counter((r.anchor, bytes(r.bytes)) for r in left).values()) <= 4  # one for each part
+
+
 def test_blind_trie_sorts_and_groups():
     rng = random.Random(2)
     strings = [bytes(rng.choice(b"ab") for _ in range(6)) for _ in range(200)]
