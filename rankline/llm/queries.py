@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankline.llm import (decontamination, language, line_dedup, mixing, pseudonyms, quality, simhash, suffix_dedup,
+from rankline.llm import (bpe, decontamination, language, line_dedup, mixing, pseudonyms, quality, simhash, suffix_dedup,
                           toxicity, url_filter)
 from rankline.sources.tables import read_table
 
@@ -81,3 +83,15 @@ def language_at(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonyms_at(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, text, n_entities): all documents with surrogates in place of personal data."""
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def token_round_trip_at(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of every document's token ids and of the text they give.
+
+    ``tokenizers`` is the folder of rank files, by default that in TOKENIZER_DIR.
+    """
+    ranks = bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return texts.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
