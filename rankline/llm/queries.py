@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankline.llm import (bpe, decontamination, language, line_dedup, mixing, pseudonyms, quality, simhash, suffix_dedup,
+from rankline.llm import (bpe, collocations, decontamination, divergence, language, line_dedup, mixing, pseudonyms, quality, simhash, suffix_dedup,
                           toxicity, url_filter)
 from rankline.sources.tables import read_table
 
@@ -85,6 +85,16 @@ def pseudonyms_at(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), SURROGATE_KEY)
 
 
+def collocations_at(spark: SparkSession, folder: str) -> DataFrame:
+    """(lang, rank, phrase, a, l, r, n, score): each language's 2000 best phrases of 2 to 4 words."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def source_divergence_at(spark: SparkSession, folder: str) -> DataFrame:
+    """(lang, source, part, item, value, rank): how each source's words differ from other sources' and the language's."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
 def token_round_trip_at(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of every document's token ids and of the text they give.
 
