@@ -80,7 +80,8 @@ def term_counts(texts: DataFrame) -> DataFrame:
                  pa.array(np.add.reduceat((count * copied)[order], heads)), pa.array(np.add.reduceat(copied[order], heads))],
                 ["lang", "source", "term", "n", "docs"])
 
-    counted = texts.mapInArrow(run, "lang string, source string, term string, n long, docs long")
+    # Counts are added up per block of text already.  Dealt by term, they can be grouped with and without the source.
+    counted = texts.mapInArrow(run, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
     return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
