@@ -1,11 +1,11 @@
 """Phrases whose words keep company: mined from stripes, one per phrase so far, that count the words coming next.
 
-A stripe belongs to a prefix of 0 to 3 words.  It counts how often each word
-follows, and how often none does that could matter.  Tasks build stripes for the
-texts they read; stripes of the same prefix are then merged element by element.
-A merged stripe holds all that mining needs: the extensions of its prefix, the
-prefix's own count (the sum), and the count of the most frequent extension, which
-tells whether the prefix is only a part of a longer phrase.
+A stripe belongs to a prefix of 0 to 3 words and counts how often each word comes
+next.  Tasks build stripes for the texts they read; stripes of the same prefix are
+then merged element by element.  The merged stripes hold all that mining needs: a
+stripe's entries are the extensions of its prefix and their counts, which are the
+totals of the next stripes' prefixes, and its largest entry tells whether the
+prefix is only a part of a longer phrase.
 
 A phrase can only be frequent if the phrases within it are.  So stripes are built
 length by length, and each pass counts only what the last one left possible.
@@ -29,12 +29,12 @@ from rankline.session import checkpoint_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-SPACE = 0x20
-# A prefix that holds more than one SHARES-th of all words has its stripe cut into parts, by the words that come next.
-SHARES = 4096
-MERGE_BYTES = 16 << 20
-STRIPES = "lang string, prefix string, part int, others long, words string, counts array<int>"
-MERGED = "lang string, prefix string, total long, phrases array<struct<phrase: string, n: long, mark: long>>"
+SPACE, LINE = 0x20, 0x0A
+# Stripes are sent in packs, all of a task's stripes for one bucket together: prefixes end with a line feed, words with a
+# space, and sizes has the number of words of each stripe.
+PACKS = "lang string, bucket int, prefixes string, sizes array<int>, words string, counts array<int>"
+MIN_BUCKETS, BUCKET_BYTES = 1024, 16 << 20
+PHRASES = "lang string, prefix string, phrase string, n long, mark long"
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -91,179 +91,169 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return tb.RangeHash(flat)(offsets[:-1], offsets[1:])
 
 
-def _stripes(docs: DataFrame, size: int, filters: dict | None) -> DataFrame:
-    """Stripes of prefixes of ``size`` words, one for each block of text and prefix.
+def _text(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Byte ranges of ``flat`` end to end, as one string for each run of ranges between ``cuts``."""
+    offsets = np.append(0, np.cumsum(ends - starts))[cuts].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(cuts) - 1,
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(flat[ranges(starts, ends - starts)])])
 
-    ``filters`` holds a bit map of the phrases of ``size`` words that are frequent,
-    and the sorted marks of the prefixes to cut, with the number of their parts.
+
+def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int32()))
+
+
+def _packs(docs: DataFrame, size: int, buckets: int, filters: dict | None) -> DataFrame:
+    """Stripes of prefixes of ``size`` words, for each block of text and bucket.
+
+    ``filters`` says which phrases of ``size`` words are frequent (see ``_filters``).
+    A prefix has one bucket, a very frequent one several, by the words that come next.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tb.slices(batches, "text", 8 << 20):
+        for batch in tb.slices(batches, "text", 3 << 20):
             words = Words(*tb.text_bytes(batch.column("text")))
-            if not len(words.starts):
-                continue
             langs = batch.column("lang").dictionary_encode()
-            names, lang = langs.dictionary, langs.indices.to_numpy(zero_copy_only=False)[words.text]
+            names, lang = langs.dictionary, langs.indices.to_numpy()[words.text]
+            hashes = tb.RangeHash(words.flat)
+            at = np.flatnonzero(words.together(size + 1))
+            parts, mark = np.full(len(at), buckets), np.zeros(len(at), np.uint64)
             if size:
-                bits, cut, parts = shared.value["bits"], shared.value["cut"], shared.value["parts"]
-                at = np.flatnonzero(words.together(size))
-                mark = marks(_hashes(names)[lang[at]], tb.RangeHash(words.flat)(words.starts[at], words.ends[at + size - 1]))
-                spot = (mark % np.uint64(len(bits) * 8)).astype(np.int64)
-                frequent = np.zeros(len(lang) + 1, bool)
-                frequent[at] = bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1
-                at, mark = at[frequent[at]], mark[frequent[at]]
-                # The next word counts if the phrase without its first word is frequent, too.
-                extends = words.together(size + 1)[at] & frequent[at + 1]
-                prefix = strings(words.flat, words.starts[at], words.ends[at + size - 1])
+                bits, cut, cut_parts = (shared.value[name] for name in ("bits", "cut", "parts"))
+                # A phrase can be frequent if it is without its last word, and without its first.
+                begins = np.flatnonzero(words.together(size))
+                marked = marks(_hashes(names)[lang[begins]], hashes(words.starts[begins], words.ends[begins + size - 1]))
+                spot = (marked % np.uint64(len(bits) * 8)).astype(np.int64)
+                frequent, prefix_mark = np.zeros(len(lang) + 1, bool), np.zeros(len(lang), np.uint64)
+                frequent[begins] = bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1
+                prefix_mark[begins] = marked
+                at = at[frequent[at] & frequent[at + 1]]
+                mark = prefix_mark[at]
                 found = np.searchsorted(cut, mark)
-                parts = np.where(np.append(cut, np.uint64(0))[found] == mark, np.append(parts, 1)[found], 1)
-            else:
-                at = np.arange(len(lang))
-                extends = np.ones(len(lang), bool)
-                prefix = pa.array([""], pa.large_string()).take(pa.array(np.zeros(len(lang), np.int64)))
-                parts = np.full(len(lang), SHARES)
+                parts = np.where(np.append(cut, np.uint64(0))[found] == mark, np.append(cut_parts, 1)[found], 1)
             if not len(at):
                 continue
-            after = np.minimum(at + size, len(lang) - 1)
-            word = strings(words.flat, words.starts[after], words.ends[after])
-            part = np.where(extends, (_hashes(word) % parts.astype(np.uint64)).astype(np.int64), 0)
-            code = np.where(extends, codes(word) + 1, 0)
-            stripe = (codes(prefix) * len(names) + lang[at]) * SHARES + part
-            order = np.lexsort((code, stripe))
-            new = np.append(True, (np.diff(stripe[order]) != 0) | (np.diff(code[order]) != 0))
-            entry = np.flatnonzero(new)
-            count = np.diff(np.append(entry, len(order)))
-            entry = order[entry]
-            first = np.flatnonzero(np.append(True, np.diff(stripe[entry]) != 0))
-            head, named = entry[first], code[entry] > 0
-            others = np.where(named[first], 0, count[first])
-            begins, ends = words.starts[after[entry[named]]], words.ends[after[entry[named]]] + 1
-            text = np.append(0, np.cumsum(ends - begins))
-            cuts = np.append(0, np.cumsum(named))[np.append(first, len(entry))]
+            next_starts, next_ends = words.starts[at + size], words.ends[at + size]
+            prefix = strings(words.flat, words.starts[at], next_starts - 1) if size else None
+            bucket = ((mark + hashes(next_starts, next_ends) % parts.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            pack = lang[at] * np.int64(buckets) + bucket
+            stripe, word = codes(prefix) if size else np.zeros(len(at), np.int64), codes(strings(words.flat, next_starts, next_ends))
+            order = np.lexsort((word, stripe, pack))
+            pack, stripe, word = pack[order], stripe[order], word[order]
+            new_pack = np.append(True, pack[1:] != pack[:-1])
+            new_stripe = new_pack | np.append(True, stripe[1:] != stripe[:-1])
+            entries = np.flatnonzero(new_stripe | np.append(True, word[1:] != word[:-1]))
+            heads = np.flatnonzero(new_stripe[entries])  # by stripe: its first entry
+            tops = np.flatnonzero(new_pack[entries[heads]])  # by pack: its first stripe
+            first, entry, top = order[entries[heads]], order[entries], order[entries[heads[tops]]]
+            stripe_cuts, entry_cuts = np.append(tops, len(heads)), np.append(heads[tops], len(entries))
+            # The prefixes of a pack, each with the byte after it, which is made a line feed.
+            begins, ends = (words.starts[at[first]], next_starts[first]) if size else (np.zeros(len(first), np.int64),) * 2
+            prefixes = words.flat[ranges(begins, ends - begins)]
+            prefixes[np.cumsum(ends - begins)[ends > begins] - 1] = LINE
+            offsets = np.append(0, np.cumsum(ends - begins))[stripe_cuts].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(lang[at[head]])), prefix.take(pa.array(head)).cast(pa.string()), pa.array(part[head], pa.int32()),
-                 pa.array(others), pa.Array.from_buffers(pa.string(), len(head), [
-                     None, pa.py_buffer(text[cuts].astype(np.int32)), pa.py_buffer(words.flat[ranges(begins, ends - begins)])]),
-                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(count[named], pa.int32()))],
-                ["lang", "prefix", "part", "others", "words", "counts"])
-
-    return docs.mapInArrow(run, STRIPES)
-
-
-def _added(table: pa.Table) -> pa.Table:
-    """Sorted stripes with those of the same prefix and part added up, word by word."""
-    keys = [table[c].combine_chunks() for c in ("lang", "prefix", "part")]
-    number = [codes(keys[0]), codes(keys[1]), keys[2].to_numpy()]
-    new = np.append(True, np.any([np.diff(key) != 0 for key in number], axis=0))
-    group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
-    counts = table["counts"].combine_chunks()
-    owner = np.repeat(group, counts.value_lengths().to_numpy())
-    count = counts.flatten().to_numpy()
-    flat, _ = tb.text_bytes(table["words"].combine_chunks())
-    ends = np.flatnonzero(flat == SPACE) + 1
-    starts = np.append(0, ends)[:len(ends)]
-    word = codes(strings(flat, starts, ends))
-    order = np.lexsort((word, owner))
-    entry = np.flatnonzero(np.append(True, (np.diff(owner[order]) != 0) | (np.diff(word[order]) != 0))[:len(order)])
-    sums = np.add.reduceat(count[order], entry) if len(entry) else count
-    entry = order[entry]
-    cuts = np.searchsorted(owner[entry], np.arange(len(heads) + 1))
-    text = np.append(0, np.cumsum((ends - starts)[entry]))[cuts]
-    words = pa.Array.from_buffers(pa.large_string(), len(heads), [
-        None, pa.py_buffer(text), pa.py_buffer(flat[ranges(starts[entry], (ends - starts)[entry])])])
-    others = np.add.reduceat(table["others"].to_numpy(), heads)
-    return pa.table([*[key.take(pa.array(heads)) for key in keys], pa.array(others), words,
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(sums))], table.column_names)
-
-
-def _frequent(table: pa.Table, min_count: int) -> pa.RecordBatch:
-    """The count of each merged stripe's prefix, and its frequent extensions as whole phrases."""
-    lang, prefix, counts = (table[c].combine_chunks() for c in ("lang", "prefix", "counts"))
-    count, sizes = counts.flatten().to_numpy(), counts.value_lengths().to_numpy()
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    total = table["others"].to_numpy() + np.bincount(owner, count, len(sizes)).astype(np.int64)
-    flat, _ = tb.text_bytes(table["words"].combine_chunks())
-    ends = np.flatnonzero(flat == SPACE)
-    starts = np.append(0, ends + 1)
-    kept = np.flatnonzero(count >= min_count)
-    owner, count, word = owner[kept], count[kept], strings(flat, starts[kept], ends[kept])
-    before = prefix.take(pa.array(owner)).cast(pa.large_string())
-    phrase = pc.if_else(pc.equal(before, ""), word, pc.binary_join_element_wise(before, word, pa.scalar(" ", pa.large_string())))
-    mark = marks(_hashes(lang)[owner], _hashes(phrase)).view(np.int64)
-    found = pa.StructArray.from_arrays([phrase.cast(pa.string()), pa.array(count), pa.array(mark)], ["phrase", "n", "mark"])
-    cuts = pa.array(np.searchsorted(owner, np.arange(len(sizes) + 1)), pa.int32())
-    return pa.RecordBatch.from_arrays([lang, prefix, pa.array(total), pa.ListArray.from_arrays(cuts, found)],
-                                      ["lang", "prefix", "total", "phrases"])
-
-
-def _merged(stripes: DataFrame, min_count: int) -> DataFrame:
-    """(lang, prefix, total, phrases): stripes merged, a row for each part of those that are cut."""
-    keys = ["lang", "prefix", "part"]
+                [names.take(pa.array(lang[at[top]])), pa.array(bucket[top], pa.int32()),
+                 pa.Array.from_buffers(pa.string(), len(top), [None, pa.py_buffer(offsets), pa.py_buffer(prefixes)]),
+                 _lists(np.diff(np.append(heads, len(entries))), stripe_cuts),
+                 _text(words.flat, next_starts[entry], next_ends[entry] + 1, entry_cuts),
+                 _lists(np.diff(np.append(entries, len(order))), entry_cuts)],
+                ["lang", "bucket", "prefixes", "sizes", "words", "counts"])
+
+    return docs.mapInArrow(run, PACKS)
+
+
+def _merged(packs: DataFrame, size: int, min_count: int) -> DataFrame:
+    """(lang, prefix, phrase, n, mark): the frequent entries of merged stripes.
+
+    For the empty prefix, a row per bucket with the empty phrase has the count of its words.
+    """
+    def merge(table: pa.Table) -> pa.RecordBatch:
+        """All packs of one language and bucket, added up word by word."""
+        sizes, count = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("sizes", "counts"))
+        flat, _ = tb.text_bytes(table["words"].cast(pa.large_string()).combine_chunks())
+        ends = np.flatnonzero(flat == SPACE)
+        word = strings(flat, np.append(0, ends[:-1] + 1), ends)
+        if size:  # not the empty prefix
+            lines, _ = tb.text_bytes(table["prefixes"].cast(pa.large_string()).combine_chunks())
+            stops = np.flatnonzero(lines == LINE)
+            prefix = strings(lines, np.append(0, stops[:-1] + 1), stops)
+        else:
+            prefix = pa.array([""] * len(sizes), pa.large_string())
+        owner, key = np.repeat(np.arange(len(sizes)), sizes), np.repeat(codes(prefix), sizes)
+        code = codes(word)
+        order = np.lexsort((code, key))
+        key, code = key[order], code[order]
+        heads = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (code[1:] != code[:-1])))
+        n = np.add.reduceat(count[order].astype(np.int64), heads)
+        kept = order[heads[n >= min_count]]
+        before, phrase, n = prefix.take(pa.array(owner[kept])), word.take(pa.array(kept)), n[n >= min_count]
+        if size:
+            phrase = pc.binary_join_element_wise(before, phrase, pa.scalar(" ", pa.large_string()))
+        lang = table["lang"][:1].combine_chunks()
+        mark = marks(np.repeat(_hashes(lang), len(n)), _hashes(phrase)).view(np.int64)
+        if not size:
+            before, phrase = (pa.concat_arrays([c, pa.array([""], pa.large_string())]) for c in (before, phrase))
+            n, mark = np.append(n, count.sum()), np.append(mark, 0)
+        return pa.RecordBatch.from_arrays(
+            [lang.take(pa.array(np.zeros(len(n), np.int64))), before.cast(pa.string()), phrase.cast(pa.string()), pa.array(n),
+             pa.array(mark)], ["lang", "prefix", "phrase", "n", "mark"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        limit = MERGE_BYTES
+        held, last = [], None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held.append(table.set_column(5, "counts", table["counts"].cast(pa.list_(pa.int64())))
-                        .set_column(4, "words", table["words"].cast(pa.large_string())))
-            if sum(t.nbytes for t in held) < limit:
-                continue
-            # The last stripe may go on in the next batch.
-            table = _added(pa.concat_tables(held))
-            if table.num_rows > 1:
-                yield _frequent(table.slice(0, table.num_rows - 1), min_count)
-            held = [table.slice(table.num_rows - 1).take([0])]
-            limit = max(MERGE_BYTES, 2 * held[0].nbytes)
+            keys = list(zip(batch.column("lang").to_pylist(), batch.column("bucket").to_pylist()))
+            cuts = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
+            for start, end in zip([0, *cuts], [*cuts, len(keys)]):
+                if held and keys[start] != last:
+                    yield merge(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = keys[start]
         if held:
-            yield _frequent(_added(pa.concat_tables(held)), min_count)
+            yield merge(pa.Table.from_batches(held))
 
-    return stripes.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, MERGED)
+    return packs.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket").mapInArrow(run, PHRASES)
 
 
-def _filters(merged: DataFrame, map_bits: int) -> dict:
+def _filters(phrases: DataFrame, buckets: int, total: int, map_bits: int) -> dict:
     """What the next pass needs to know about the phrases found: a map of fixed size, and the few very frequent ones.
 
     More phrases than the map can tell apart let more stripes through, which costs
-    traffic but changes no count.
+    traffic but changes no count.  Very frequent is a phrase that fills more than a
+    bucket, so there are fewer of them than buckets.
     """
-    phrases = merged.select(F.explode("phrases").alias("p")).select("p.n", "p.mark")
+    phrases = phrases.where("phrase <> ''")
     spot = F.col("mark").bitwiseAND((1 << map_bits) - 1)
     words = (phrases.groupBy(F.shiftright(spot, 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, int(mark & 63))")).alias("bits")).toArrow())
     bits = np.zeros(1 << (map_bits - 6), np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    total = merged.agg(F.sum("total")).first()[0] or 0
-    cut = phrases.where(F.col("n") > total / SHARES).toArrow().to_pandas()
-    cut["mark"] = cut["mark"].to_numpy().view(np.uint64)
-    cut = cut.drop_duplicates("mark").sort_values("mark")
-    return {"bits": bits.view(np.uint8), "cut": cut["mark"].to_numpy(),
-            "parts": np.ceil(cut["n"].to_numpy() * (SHARES / max(total, 1))).astype(np.int64)}
+    share = F.ceil(F.col("n") * buckets / total)
+    cut = phrases.where(share > 1).select("mark", share.alias("parts")).toArrow()
+    mark, first = np.unique(cut["mark"].to_numpy().view(np.uint64), return_index=True)
+    return {"bits": bits.view(np.uint8), "cut": mark, "parts": cut["parts"].to_numpy()[first]}
 
 
-def stripes(docs: DataFrame, min_count: int = 30, max_words: int = 4, map_bits: int = 27) -> DataFrame:
-    """(lang, prefix, total, phrases): merged stripes of all prefixes shorter than ``max_words`` that can be frequent.
+def frequent_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, map_bits: int = 27) -> DataFrame:
+    """(lang, prefix, phrase, n): all phrases of up to ``max_words`` words that occur ``min_count`` times or more.
 
-    total is how often the prefix occurs; phrases holds its extensions by one word
-    that occur ``min_count`` times or more.  The prefix '' stands for no word, and its
-    total for all words of the language.
+    prefix is the phrase without its last word.  The empty phrase stands for all
+    words of a language.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    found = _merged(_stripes(texts, 0, None), min_count).checkpoint()
-    levels = [found]
+    buckets = max(MIN_BUCKETS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
+    found = _merged(_packs(texts, 0, buckets, None), 0, min_count).checkpoint()
+    total = found.where("phrase = ''").agg(F.sum("n")).first()[0] or 1
+    # Each bucket has counted its own words.
+    sizes = found.where("phrase = ''").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"), F.max("mark").alias("mark"))
+    out = found.where("phrase <> ''").union(sizes)
     for size in range(1, max_words):
-        found = _merged(_stripes(texts, size, _filters(found, map_bits)), min_count).checkpoint()
-        levels.append(found)
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.union(level)
-    # A stripe that was cut has one row per part.
-    return (out.groupBy("lang", "prefix")
-            .agg(F.sum("total").alias("total"), F.flatten(F.collect_list("phrases")).alias("phrases")))
+        found = _merged(_packs(texts, size, buckets, _filters(found, buckets, total, map_bits)), size, min_count).checkpoint()
+        out = out.union(found)
+    return out.drop("mark")
 
 
 def collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4, part_of: int = 80, top: int = 2000) -> DataFrame:
@@ -277,14 +267,13 @@ def collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4, part_
     of the language.  A null language is ``und``, a null text is empty.  Repeated rows
     count each time.  Ties go to the more frequent phrase, then by bytes.
     """
-    found = stripes(docs, min_count, max_words).checkpoint()
-    counts = found.select("lang", F.col("prefix").alias("part"), "total")
-    phrases = (found.where("prefix <> ''").select("lang", F.explode("phrases").alias("p"))
-               .select("lang", "p.phrase", F.col("p.n").alias("a")))
+    found = frequent_phrases(docs, min_count, max_words)
+    counts = found.select("lang", F.col("phrase").alias("part"), F.col("n").alias("total"))
+    phrases = found.where("prefix <> ''").select("lang", "prefix", "phrase", F.col("n").alias("a"))
     # A longer phrase that is frequent enough contains one that is longer by a single word and as frequent.
-    longer = (found.where("prefix <> ''").select("lang", F.col("prefix").alias("phrase"), F.array_max("phrases.n").alias("longest"))
-              .union(phrases.select("lang", F.expr("substring(phrase, instr(phrase, ' ') + 1)"), "a"))
-              .groupBy("lang", "phrase").agg(F.max("longest").alias("longest")))
+    suffix = F.expr("substring(phrase, instr(phrase, ' ') + 1)")
+    longer = (phrases.select("lang", F.explode(F.array("prefix", suffix)).alias("phrase"), "a")
+              .groupBy("lang", "phrase").agg(F.max("a").alias("longest")))
     exact = F.col("a").cast("decimal(20, 0)")
     whole = phrases.join(longer, ["lang", "phrase"], "left").where(
         F.col("longest").isNull() | (F.col("longest").cast("decimal(20, 0)") * 100 < exact * part_of))

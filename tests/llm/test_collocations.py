@@ -44,10 +44,9 @@ def texts():
     return [*out, (None, "en"), ("", "fr"), (" .,", None), *[("the same text, of the same words", "en")] * 40]
 
 
-@pytest.mark.parametrize("shares, batch", [(4096, 16 << 20), (20, 1000)])
-def test_equals_plain_counting(spark, texts, monkeypatch, shares, batch):
-    monkeypatch.setattr(co, "SHARES", shares)
-    monkeypatch.setattr(co, "MERGE_BYTES", batch)
+@pytest.mark.parametrize("buckets", [1024, 5])
+def test_equals_plain_counting(spark, texts, monkeypatch, buckets):
+    monkeypatch.setattr(co, "MIN_BUCKETS", buckets)
     docs = spark.createDataFrame(texts, "text string, lang string").repartition(7)
     for min_count, top in ((30, 2000), (3, 25)):
         rows = co.collocations(docs, min_count, top=top).collect()
@@ -56,8 +55,7 @@ def test_equals_plain_counting(spark, texts, monkeypatch, shares, batch):
 
 def test_a_full_map_changes_no_count(spark, texts):
     docs = spark.createDataFrame(texts, "text string, lang string")
-    few, many = (sorted((r.lang, r.prefix, r.total, sorted(p.phrase for p in r.phrases)) for r in
-                        co.stripes(docs, 5, map_bits=bits).where("size(phrases) > 0").collect()) for bits in (6, 20))
+    few, many = (sorted(map(tuple, co.frequent_phrases(docs, 5, map_bits=bits).collect())) for bits in (6, 20))
     assert few == many
 
 
