@@ -72,28 +72,6 @@ def all_firsts(data: ListData, cols: Sequence[str]) -> DataFrame:
     return first_records(keyed(data), list(cols))
 
 
-def prepared(data: ListData, folder: str) -> ListData:
-    """Write the file table, both first-record tables (all roles) and the accelerator records under ``folder``.
-
-    Returns ``data`` reading them: one pass each instead of one per derived
-    dataset, and later datasets scan only the columns they need.
-    """
-    import dataclasses
-    from rankline.operators.labels import gpu_records
-    from rankline.sources.roles import ROLES
-    spark = data.rows.sparkSession
-    data.files.write.mode("overwrite").parquet(f"{folder}/files")
-    files = spark.read.parquet(f"{folder}/files")
-    data = dataclasses.replace(data, files=files)
-    first_records(keyed(data), list(ROLES)).write.mode("overwrite").parquet(f"{folder}/firsts")
-    first_records(keyed(data).where(cohort_condition()), list(ROLES)).write.mode("overwrite").parquet(
-        f"{folder}/cohort")
-    gpu_records(data).write.mode("overwrite").parquet(f"{folder}/gpu_records")
-    return dataclasses.replace(data, firsts=spark.read.parquet(f"{folder}/firsts"),
-                               cohort_firsts=spark.read.parquet(f"{folder}/cohort"),
-                               gpu_records=spark.read.parquet(f"{folder}/gpu_records"))
-
-
 def cohort_years(data: ListData, lo: int, hi: int) -> DataFrame:
     """Cohort records whose build year lies in ``[lo, hi]``: file_id, server_key, build_year.
 
@@ -119,7 +97,9 @@ def recent_build_years(data: ListData, reference_year: int = rules.DEFAULT_REFER
     Columns: list_name, build_year, seq, found.
     """
     lo, hi = window_bounds(reference_year, span)
-    found = (cohort_years(data, lo, hi).join(data.files.select("file_id", "list_name"), "file_id")
+    years = (cohort_years(data, lo, hi) if data.cohort_tally is None else
+             data.cohort_tally.where(F.col("build_year").between(lo, hi)))
+    found = (years.join(data.files.select("file_id", "list_name"), "file_id")
              .select("list_name", "build_year").distinct().withColumn("found", F.lit(True)))
     lists = data.files.select("list_name").distinct()
     candidates = lists.select("list_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("build_year"))
@@ -133,14 +113,15 @@ def recent_build_years(data: ListData, reference_year: int = rules.DEFAULT_REFER
 
 
 def files_with_window(data: ListData, reference_year: int = rules.DEFAULT_REFERENCE_YEAR,
-                      span: int = rules.DEFAULT_SPAN) -> DataFrame:
+                      span: int = rules.DEFAULT_SPAN, window: DataFrame | None = None) -> DataFrame:
     """file_id with ``window_years``, the array of its list's window years.
 
     Carrying the window on the (small) file table lets row-level filters test
     ``array_contains`` after the usual join on file_id, instead of joining rows
-    on the few distinct (list, year) keys, which would skew.
+    on the few distinct (list, year) keys, which would skew.  ``window`` may hold the
+    result of ``recent_build_years``.
     """
-    years = (recent_build_years(data, reference_year, span)
+    years = ((recent_build_years(data, reference_year, span) if window is None else window)
              .groupBy("list_name").agg(F.collect_list("build_year").alias("window_years")))
     return data.files.select("file_id", "list_name").join(years, "list_name").select("file_id", "window_years")
 

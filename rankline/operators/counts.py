@@ -9,6 +9,8 @@ list every category for every file with zeros; sparse ones only non-zero rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from rankline.functions import classify, rules
 from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import is_missing, trim_u
-from rankline.operators.base import (FILE_META, all_firsts, attach_files, cohort, cohort_years, dense, files_with_window,
+from rankline.operators.base import (FILE_META, all_firsts, attach_files, cohort, dense, files_with_window,
                                      first_records, has, keyed, recent_build_years, window_bounds)
 from rankline.operators.labels import accelerator_vendor_col, cpu_text, gpu_records
 from rankline.sources.tables import ListData, load_list_data
@@ -25,8 +27,72 @@ R = rules.DEFAULT_REFERENCE_YEAR
 S = rules.DEFAULT_SPAN
 
 
+# The labels that count tables group systems by: the cells each one reads, and its value, null in files without the role.
+LABELS = {
+    "build_year": (("year",), lambda: build_year_expr("year")),
+    "country": (("country",), lambda: country_label()),
+    "interconnect_family": (("interconnect_family",), lambda: F.when(
+        has("interconnect_family"), classify.interconnect_group("interconnect_family"))),
+    "accelerator_vendor": (("accelerator",), lambda: F.when(has("accelerator"), accelerator_vendor_col())),
+    "cpu_vendor": (("processor_technology", "processor_generation", "processor"),
+                   lambda: classify.cpu_vendor(cpu_text())),
+    "manufacturer_group": (("manufacturer",), lambda: classify.manufacturer_group("manufacturer")),
+}
+COHORT_LABELS = ("build_year", "country", "interconnect_family", "accelerator_vendor")
+SYSTEM_LABELS = ("accelerator_vendor", "cpu_vendor", "manufacturer_group")
+
+
+def _labelled(kept: DataFrame, labels: Sequence[str], data: ListData) -> DataFrame:
+    rows = kept.join(data.files.select("file_id", "roles"), "file_id") if labels else kept
+    return rows.select("file_id", *[LABELS[name][1]().alias(name) for name in labels], F.lit(1).alias("systems"))
+
+
+def _cells(labels: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(cell for name in labels for cell in LABELS[name][0]))
+
+
+def cohort_systems(data: ListData, *labels: str) -> DataFrame:
+    """(file_id, <labels>, systems): the cohort's systems with their labels, tallied already if ``data`` has a tally."""
+    if data.cohort_tally is not None:
+        return data.cohort_tally.select("file_id", *labels, "systems")
+    return _labelled(cohort(data, _cells(labels)), labels, data)
+
+
+def all_systems(data: ListData, *labels: str) -> DataFrame:
+    """As ``cohort_systems``, for every file's deduplicated systems."""
+    if data.system_tally is not None:
+        return data.system_tally.select("file_id", *labels, "systems")
+    return _labelled(all_firsts(data, _cells(labels)), labels, data)
+
+
+def tallied(data: ListData, folder: str) -> ListData:
+    """Write what a run's count tables, trends and top-k tables have in common, and return ``data`` reading it.
+
+    The rows are deduplicated once for the cohort and once for all systems.  Each
+    pass labels its systems in every way at once and keeps only their numbers, some
+    thousand rows per file at most.
+    """
+    spark = data.rows.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def tally(systems: DataFrame, labels: Sequence[str]) -> DataFrame:
+        return systems.groupBy("file_id", *labels).agg(F.sum("systems").alias("systems"))
+
+    data = replace(data, files=written(data.files, "files"))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tables = [pool.submit(written, df, name) for name, df in {
+            "cohort_tally": tally(cohort_systems(data, *COHORT_LABELS), COHORT_LABELS),
+            "system_tally": tally(all_systems(data, *SYSTEM_LABELS), SYSTEM_LABELS),
+            "gpu_records": gpu_records(data)}.items()]
+    cohort_tally, system_tally, accelerated = [table.result() for table in tables]
+    return replace(data, cohort_tally=cohort_tally, system_tally=system_tally, gpu_records=accelerated)
+
+
 def _count(df: DataFrame, *keys: str) -> DataFrame:
-    return df.groupBy("file_id", *keys).agg(F.count(F.lit(1)).alias("server_count"))
+    return df.groupBy("file_id", *keys).agg(F.sum("systems").cast("long").alias("server_count"))
 
 
 def _sparse(data: ListData, counts: DataFrame, *keys: str) -> DataFrame:
@@ -49,7 +115,7 @@ def kept_records(data: ListData, cols: Sequence[str]) -> DataFrame:
 
 def cohort_manifest(data: ListData) -> DataFrame:
     """Cohort size of every file, 0 for an empty cohort."""
-    sizes = cohort(data).groupBy("file_id").agg(F.count(F.lit(1)).alias("amd_server_count"))
+    sizes = _count(cohort_systems(data)).withColumnRenamed("server_count", "amd_server_count")
     return (data.files.select(*FILE_META).join(sizes, "file_id", "left")
             .withColumn("amd_server_count", F.coalesce("amd_server_count", F.lit(0)).cast("long")))
 
@@ -64,8 +130,7 @@ def gpu_manifest(data: ListData) -> DataFrame:
 
 def build_year_counts(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
     """Cohort systems per file and window build year, sparse."""
-    lo, hi = window_bounds(reference_year, span)
-    return _sparse(data, _count(cohort_years(data, lo, hi), "build_year"), "build_year")
+    return _sparse(data, window_counts(data, "build_year", reference_year=reference_year, span=span), "build_year")
 
 
 def gpu_build_year_counts(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
@@ -80,7 +145,7 @@ def gpu_build_year_counts(data: ListData, reference_year: int = R, span: int = S
             .where(F.col("build_year").between(lo, hi))
             .join(files_with_window(data, reference_year, span), "file_id")
             .where(F.array_contains("window_years", F.col("build_year"))))
-    first = first_records(rows, ["build_year"])
+    first = first_records(rows, ["build_year"]).withColumn("systems", F.lit(1))
     return _sparse(data, _count(first, "build_year"), "build_year")
 
 
@@ -97,60 +162,40 @@ def country_label():
     return F.when(is_missing("country"), F.lit(rules.UNKNOWN)).otherwise(F.col("country"))
 
 
-def window_cohort(data: ListData, cols: Sequence[str], reference_year: int = R, span: int = S) -> DataFrame:
-    """Cohort records in the window, with cells ``cols`` and file metadata."""
+def window_counts(data: ListData, *labels: str, reference_year: int = R, span: int = S) -> DataFrame:
+    """(file_id, <labels>, server_count): cohort systems of the window's build years, counted by their labels."""
     lo, hi = window_bounds(reference_year, span)
-    rows = (cohort(data, ["year", *cols])
-            .withColumn("build_year", build_year_expr("year"))
-            .where(F.col("build_year").between(lo, hi)))
-    return rows.join(data.files.select("file_id", "list_name", "is_latest", "roles"), "file_id")
+    rows = cohort_systems(data, *dict.fromkeys(["build_year", *labels]))
+    return _count(rows.where(F.col("build_year").between(lo, hi)), *labels)
 
 
 def top_countries(data: ListData, reference_year: int = R, span: int = S, n: int = 10) -> DataFrame:
     """Per list, the n countries with most window cohort systems in its latest file."""
     from rankline.operators.topk import ranked
-    latest = window_cohort(data.latest(), ["country"], reference_year, span)
-    counts = latest.groupBy("list_name", country_label().alias("country")).agg(
-        F.count(F.lit(1)).alias("server_count"))
+    latest = data.latest()
+    counts = _sparse(latest, window_counts(latest, "country", reference_year=reference_year, span=span), "country")
     return ranked(counts, "country", n).select("list_name", "position", "country", "server_count")
 
 
 def country_counts(data: ListData, reference_year: int = R, span: int = S, n: int = 10) -> DataFrame:
     """Window cohort systems per file and top country of its list, sparse."""
-    rows = window_cohort(data, ["country"], reference_year, span)
-    counts = rows.groupBy("file_id", "list_name", country_label().alias("country")).agg(
-        F.count(F.lit(1)).alias("server_count"))
+    counts = _sparse(data, window_counts(data, "country", reference_year=reference_year, span=span), "country")
     top = top_countries(data, reference_year, span, n).select("list_name", "country")
-    return (attach_files(counts.join(top, ["list_name", "country"], "left_semi").drop("list_name"), data)
-            .select(*FILE_META, "country", "server_count"))
-
-
-def cohort_interconnects(data: ListData) -> DataFrame:
-    """Cohort records of files with an interconnect family, with their group."""
-    rows = cohort(data, ["interconnect_family"]).join(
-        data.files.select("file_id", "list_name", "is_latest", "roles"), "file_id")
-    return (rows.where(has("interconnect_family"))
-            .withColumn("interconnect_family", classify.interconnect_group("interconnect_family")))
+    return counts.join(top, ["list_name", "country"], "left_semi").select(*FILE_META, "country", "server_count")
 
 
 def interconnect_counts(data: ListData) -> DataFrame:
     """Cohort systems of any build year per file and interconnect group, sparse."""
-    return _sparse(data, _count(cohort_interconnects(data), "interconnect_family"), "interconnect_family")
-
-
-def window_interconnects(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
-    rows = window_cohort(data, ["interconnect_family"], reference_year, span)
-    return (rows.where(has("interconnect_family"))
-            .withColumn("interconnect_family", classify.interconnect_group("interconnect_family"))
-            .withColumn("combo_label", F.concat(F.col("build_year").cast("string"), F.lit(" | "),
-                                                F.col("interconnect_family"))))
+    rows = cohort_systems(data, "interconnect_family").where("interconnect_family is not null")
+    return _sparse(data, _count(rows, "interconnect_family"), "interconnect_family")
 
 
 def year_interconnect_counts(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
     """Window cohort systems per file, build year and interconnect group, sparse."""
-    counts = _count(window_interconnects(data, reference_year, span), "build_year", "interconnect_family",
-                    "combo_label")
-    return _sparse(data, counts, "build_year", "interconnect_family", "combo_label")
+    counts = window_counts(data, "build_year", "interconnect_family", reference_year=reference_year, span=span)
+    label = F.concat(F.col("build_year").cast("string"), F.lit(" | "), F.col("interconnect_family"))
+    return _sparse(data, counts.where("interconnect_family is not null").withColumn("combo_label", label),
+                   "build_year", "interconnect_family", "combo_label")
 
 
 def _vendor_counts(data: ListData, rows: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
@@ -160,49 +205,37 @@ def _vendor_counts(data: ListData, rows: DataFrame, column: str, categories: Seq
 
 def accelerator_vendor_counts(data: ListData) -> DataFrame:
     """Cohort systems per file by accelerator vendor, all five vendors, zeros included."""
-    rows = (cohort(data, ["accelerator"]).join(data.files.select("file_id", "roles"), "file_id")
-            .where(has("accelerator"))
-            .select("file_id", accelerator_vendor_col().alias("accelerator_vendor")))
-    return _vendor_counts(data, rows, "accelerator_vendor", rules.ACCELERATOR_VENDORS)
+    return _vendor_counts(data, cohort_systems(data, "accelerator_vendor"), "accelerator_vendor", rules.ACCELERATOR_VENDORS)
 
 
 def accelerator_vendor_counts_all(data: ListData) -> DataFrame:
     """All deduplicated systems per file by accelerator vendor, zeros included."""
-    rows = (kept_records(data, ["accelerator"]).where(has("accelerator"))
-            .select("file_id", accelerator_vendor_col().alias("accelerator_vendor")))
-    return _vendor_counts(data, rows, "accelerator_vendor", rules.ACCELERATOR_VENDORS)
+    return _vendor_counts(data, all_systems(data, "accelerator_vendor"), "accelerator_vendor", rules.ACCELERATOR_VENDORS)
 
 
 def cpu_vendor_counts(data: ListData) -> DataFrame:
     """All deduplicated systems per file by processor vendor, zeros included."""
-    rows = (kept_records(data, ["processor_technology", "processor_generation", "processor"])
-            .select("file_id", classify.cpu_vendor(cpu_text()).alias("cpu_vendor")))
-    return _vendor_counts(data, rows, "cpu_vendor", rules.CPU_VENDORS)
+    return _vendor_counts(data, all_systems(data, "cpu_vendor"), "cpu_vendor", rules.CPU_VENDORS)
 
 
 def gpu_vendor_counts(data: ListData) -> DataFrame:
     """Deduplicated accelerated systems per file by GPU-market vendor, zeros included."""
-    rows = (kept_records(data, ["accelerator"]).where(has("accelerator"))
-            .select("file_id", classify.gpu_vendor(accelerator_vendor_col()).alias("gpu_vendor"))
-            .where(F.col("gpu_vendor").isNotNull()))
+    rows = all_systems(data, "accelerator_vendor").withColumn("gpu_vendor", classify.gpu_vendor("accelerator_vendor"))
     return _vendor_counts(data, rows, "gpu_vendor", rules.GPU_VENDORS)
 
 
 def top_manufacturers(data: ListData, n: int = 10) -> DataFrame:
     """Per list, the n largest manufacturer groups among its latest file's systems."""
     from rankline.operators.topk import ranked
-    rows = kept_records(data.latest(), ["manufacturer"])
-    counts = rows.groupBy("list_name", classify.manufacturer_group("manufacturer").alias("manufacturer_group")) \
-        .agg(F.count(F.lit(1)).alias("server_count"))
+    latest = data.latest()
+    counts = _sparse(latest, _count(all_systems(latest, "manufacturer_group"), "manufacturer_group"), "manufacturer_group")
     return ranked(counts, "manufacturer_group", n).select("list_name", "position", "manufacturer_group",
                                                          "server_count")
 
 
 def manufacturer_counts(data: ListData, n: int = 10) -> DataFrame:
     """Deduplicated systems per file for each top manufacturer group of its list, zeros included."""
-    rows = kept_records(data, ["manufacturer"]).select(
-        "file_id", classify.manufacturer_group("manufacturer").alias("manufacturer_group"))
-    counts = _count(rows, "manufacturer_group")
+    counts = _count(all_systems(data, "manufacturer_group"), "manufacturer_group")
     top = top_manufacturers(data, n).select("list_name", "manufacturer_group")
     grid = data.files.select(*FILE_META).join(top, "list_name")
     return (grid.join(counts, ["file_id", "manufacturer_group"], "left")
@@ -225,7 +258,7 @@ def category_counts(data: ListData, categories: Sequence[str] = rules.DEFAULT_SE
     rows = kept_records(data, list(cells))
     if role is not None:
         rows = rows.where(has(role))
-    return _vendor_counts(data, rows.select("file_id", label.alias("category")), "category", list(categories))
+    return _vendor_counts(data, rows.select("file_id", label.alias("category"), F.lit(1).alias("systems")), "category", list(categories))
 
 
 def dedupe_servers_at(spark, base_dir: str) -> DataFrame:

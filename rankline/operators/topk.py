@@ -15,7 +15,7 @@ from rankline.functions import rules
 from rankline.functions.text import build_year as build_year_expr
 from rankline.functions.text import col, decimal_value, is_missing
 from rankline.operators.base import has
-from rankline.operators.counts import cohort_interconnects, window_interconnects
+from rankline.operators.counts import interconnect_counts, year_interconnect_counts
 from rankline.operators.labels import accelerator_vendor_col, cpu_technology_condition
 from rankline.sources.tables import ListData, load_list_data
 
@@ -55,18 +55,13 @@ def top_by_rank(data: ListData, n: int = 10) -> DataFrame:
 
 def ranked_interconnects(data: ListData) -> DataFrame:
     """Per list, all interconnect groups of its latest file's cohort, by falling count."""
-    rows = cohort_interconnects(data.latest())
-    counts = rows.groupBy("list_name", "interconnect_family").agg(F.count(F.lit(1)).alias("server_count"))
-    return ranked(counts, "interconnect_family", None).select("list_name", "position", "interconnect_family",
+    return ranked(interconnect_counts(data.latest()), "interconnect_family", None).select("list_name", "position", "interconnect_family",
                                                              "server_count")
 
 
 def top_year_interconnects(data: ListData, reference_year: int = R, span: int = S, n: int = 20) -> DataFrame:
     """Per list, the n largest (build year, interconnect) pairs of its latest window cohort."""
-    rows = window_interconnects(data.latest(), reference_year, span)
-    counts = rows.groupBy("list_name", "build_year", "interconnect_family", "combo_label").agg(
-        F.count(F.lit(1)).alias("server_count"))
-    return ranked(counts, "combo_label", n).select("list_name", "position", F.col("build_year").cast("int"),
+    return ranked(year_interconnect_counts(data.latest(), reference_year, span), "combo_label", n).select("list_name", "position", F.col("build_year").cast("int"),
                                                   "interconnect_family", "combo_label", "server_count")
 
 

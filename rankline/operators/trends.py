@@ -52,8 +52,7 @@ def cohort_country_share(data: ListData, reference_year: int = rules.DEFAULT_REF
     The top countries are those of the list's latest file.  Rows are counted once
     by file and country; totals and shares come from these counts.
     """
-    rows = C.window_cohort(data, ["country"], reference_year, span)
-    counts = rows.groupBy("file_id", C.country_label().alias("country")).agg(F.count(F.lit(1)).alias("server_count"))
+    counts = C.window_counts(data, "country", reference_year=reference_year, span=span)
     totals = counts.groupBy("file_id").agg(F.sum("server_count").alias("total"))
     top = C.top_countries(data, reference_year, span, n).select("list_name", "country")
     before = Window.partitionBy("list_name", "country").orderBy("edition_seq")

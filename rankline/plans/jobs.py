@@ -9,13 +9,14 @@ Parquet scan instead of re-parsing and re-merging the deliveries.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankline.functions import rules
 from rankline.operators import breakdown, counts, topk, transitions, trends
-from rankline.operators.base import cohort, files_with_window, prepared, recent_build_years, window_bounds
+from rankline.operators.base import cohort, files_with_window, recent_build_years, window_bounds
 from rankline.functions.text import build_year as build_year_expr
 from rankline.session import scratch_path
 from rankline.sources.inbox import ParsedInbox, parsed_deliveries
@@ -46,12 +47,13 @@ def cohort_table(data: ListData) -> DataFrame:
     return rows.join(meta, "file_id").select(*COHORT_COLUMNS)
 
 
-def latest_window_cohort(data: ListData, reference_year: int = R, span: int = S) -> DataFrame:
-    """The latest file's cohort records whose build year lies in its list's window."""
+def latest_window_cohort(data: ListData, reference_year: int = R, span: int = S,
+                         window: DataFrame | None = None) -> DataFrame:
+    """The latest file's cohort records whose build year lies in its list's window (see ``files_with_window``)."""
     lo, hi = window_bounds(reference_year, span)
     rows = cohort(data.latest(), list(ROLES)).withColumn("build_year", build_year_expr("year"))
     latest = data.files.where("is_latest").select("file_id", "list_name", "file_name", "edition")
-    window = files_with_window(data, reference_year, span)
+    window = files_with_window(data, reference_year, span, window)
     return (rows.where(F.col("build_year").between(lo, hi)).join(latest, "file_id").join(window, "file_id")
             .where(F.array_contains("window_years", F.col("build_year")))
             .select("file_id", "list_name", "file_name", "edition", "record_no", "server_key", "build_year",
@@ -107,34 +109,52 @@ class TableWriter:
         return self.spark.createDataFrame(rows, "table string, path string, rows long")
 
 
+def written_cohort(data: ListData, writer: TableWriter) -> ListData:
+    """Write the cohort rows, one folder per edition with the summary columns first, unless ``data`` reads them already.
+
+    Returns ``data`` reading them, so that everything else a run derives from the
+    cohort starts from these rows.
+    """
+    if data.cohort_firsts is not None:
+        return data
+    rows = summary_columns(cohort_table(data))
+    path = writer.write("cohort", rows.hint("rebalance", "list_name", "edition"), ("list_name", "edition"))
+    return replace(data, cohort_firsts=writer.spark.read.schema(rows.schema).parquet(path))
+
+
 def write_cohort_tables(data: ListData, writer: TableWriter) -> int:
-    """Cohort rows per edition (summary columns first) and the manifest; returns the total cohort size."""
-    writer.write("cohort", summary_columns(cohort_table(data)), ("list_name", "edition"))
-    manifest = counts.cohort_manifest(data)
-    path = writer.write("cohort_manifest", manifest)
+    """Cohort rows per edition and the manifest, which counts them; returns the total cohort size."""
+    path = writer.write("cohort_manifest", counts.cohort_manifest(written_cohort(data, writer)))
     total = int(writer.spark.read.parquet(path).agg(F.sum("amd_server_count")).first()[0] or 0)
     writer.write("cohort_total", writer.spark.createDataFrame([(total,)], "amd_server_count long"))
     return total
 
 
 def write_build_year_tables(data: ListData, writer: TableWriter, reference_year: int = R, span: int = S) -> None:
-    """Window years, the latest window cohort (twice, once under its years), counts and transitions."""
-    writer.write("window_years", recent_build_years(data, reference_year, span))
-    snapshot = summary_columns(latest_window_cohort(data, reference_year, span))
-    years = (recent_build_years(data, reference_year, span).groupBy("list_name")
-             .agg(F.array_join(F.sort_array(F.collect_list("build_year"), asc=False), "_").alias("years")))
-    writer.write_all({"latest_cohort": snapshot,
+    """Window years, the latest window cohort (twice, once under its years), counts and transitions.
+
+    All of them are derived from the written cohort rows, and the snapshot from the
+    written window years.
+    """
+    data, spark = written_cohort(data, writer), writer.spark
+    window = spark.read.parquet(writer.write("window_years", recent_build_years(data, reference_year, span)))
+    writer.write_all({"latest_cohort": summary_columns(latest_window_cohort(data, reference_year, span, window)),
                       "build_year_counts": counts.build_year_counts(data, reference_year, span),
                       "edition_transitions": transitions.edition_transitions(data, reference_year, span)})
-    by_years = snapshot.join(years, "list_name")
+    years = window.groupBy("list_name").agg(
+        F.array_join(F.sort_array(F.collect_list("build_year"), asc=False), "_").alias("years"))
+    snapshot = spark.read.parquet(f"{writer.out_dir}/latest_cohort")
     # A partitioned write of no rows leaves no file to carry the schema, so an
     # empty snapshot is written unpartitioned (with its years column).
-    empty = writer.spark.read.parquet(f"{writer.out_dir}/latest_cohort").limit(1).count() == 0
-    writer.write("latest_cohort_by_years", by_years, () if empty else ("years",))
+    writer.write("latest_cohort_by_years", snapshot.join(years, "list_name"), () if snapshot.isEmpty() else ("years",))
 
 
 def report_datasets(data: ListData, reference_year: int = R, span: int = S) -> dict[str, DataFrame]:
-    """The data behind each report page, keyed ``p<page>_<dataset>``."""
+    """The data behind each report page, keyed ``p<page>_<dataset>``.
+
+    Given tallied data (see ``counts.tallied``), only the two tables that show single
+    systems of the latest editions read entry rows.
+    """
     r, s = reference_year, span
     by_year = counts.build_year_counts(data, r, s)
     gpu_by_year = counts.gpu_build_year_counts(data, r, s)
@@ -186,8 +206,7 @@ def report_tables(spark: SparkSession, data: ListData, out_dir: str, reference_y
                   span: int = S) -> DataFrame:
     """Write every report dataset under ``out_dir``; returns the manifest."""
     writer = TableWriter(spark, out_dir)
-    data = prepared(data, f"{writer.out_dir}/prepared")
-    write_report_tables(data, writer, reference_year, span)
+    write_report_tables(counts.tallied(data, f"{writer.out_dir}/tallies"), writer, reference_year, span)
     return writer.manifest()
 
 
@@ -204,10 +223,10 @@ def run_all(spark: SparkSession, edition_files: DataFrame, list_rows: DataFrame,
     writer.write("quarantine", quarantine(edition_files, list_rows, inbox, parsed))
     writer.write("merge_log", merge_log(edition_files, inbox, parsed))
     merged = materialize(merged_list_data(edition_files, list_rows, inbox, parsed), writer)
-    merged = prepared(merged, f"{writer.out_dir}/prepared")
+    merged = written_cohort(merged, writer)
     write_cohort_tables(merged, writer)
     write_build_year_tables(merged, writer, reference_year, span)
-    write_report_tables(merged, writer, reference_year, span)
+    write_report_tables(counts.tallied(merged, f"{writer.out_dir}/tallies"), writer, reference_year, span)
     return writer.manifest()
 
 

@@ -39,6 +39,11 @@ class ListData:
     firsts: DataFrame | None = None
     cohort_firsts: DataFrame | None = None
     gpu_records: DataFrame | None = None
+    # Optional tallies of a whole run: numbers of systems by file and every label that
+    # count tables group by, of the cohort and of all systems (see
+    # ``rankline.operators.counts.tallied``).
+    cohort_tally: DataFrame | None = None
+    system_tally: DataFrame | None = None
 
     def has(self, role: str):
         """Column: the file of the row has ``role`` (needs ``roles`` in scope)."""

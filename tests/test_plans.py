@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rankline.operators import counts, labels, topk, transitions
+from rankline.plans import jobs
 from rankline.sources.tables import load_list_data
 
 
@@ -32,3 +33,26 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
     df = topk.top_by_rank(load_list_data(spark, small_dir))
     df.collect()
     assert "WindowGroupLimit" in plan_of(df)
+
+
+def reads(df, name: str) -> bool:
+    return any(name in file for file in df.inputFiles())
+
+
+def test_report_tables_share_two_passes_over_the_rows(spark, small_dir, tmp_path):
+    data = counts.tallied(load_list_data(spark, small_dir), str(tmp_path))
+    datasets = jobs.report_datasets(data)
+    assert {name for name, df in datasets.items() if reads(df, "list_rows")} == {"p6_top_systems", "p9_model_breakdown"}
+    plain = jobs.report_datasets(load_list_data(spark, small_dir))
+    for name in ("p1_cohort_growth", "p3_country_trend", "p4_year_interconnect_trend", "p7_gpu_vendor_share",
+                 "p7_manufacturer_trend"):
+        assert sorted(datasets[name].collect()) == sorted(plain[name].collect())
+
+
+def test_build_year_tables_read_the_written_cohort(spark, small_dir, tmp_path):
+    writer = jobs.TableWriter(spark, str(tmp_path))
+    data = jobs.written_cohort(load_list_data(spark, small_dir), writer)
+    assert jobs.written_cohort(data, writer) is data
+    for df in (counts.cohort_manifest(data), counts.build_year_counts(data), jobs.latest_window_cohort(data),
+               transitions.edition_transitions(data)):
+        assert not reads(df, "list_rows") and reads(df, "/cohort/")
