@@ -1,7 +1,7 @@
 """Keeping cohort tables, manifest and churn current as deliveries arrive.
 
 Cohort rows are kept per file, and churn per pair of consecutive files.  A run
-derives cohorts only for files that became current since the last run, and churn
+derives cohorts only for files that became current or changed since the last run, and churn
 only for pairs with such a file or a new neighbour.  The result is that of a full
 rebuild.
 """
@@ -60,10 +60,9 @@ def incremental_run(edition_files: DataFrame, list_rows: DataFrame, inbox: DataF
     spark = edition_files.sparkSession
     parsed = parsed_deliveries(inbox)
     order = Window.partitionBy("list_name").orderBy("edition", "file_name", "file_id")
-    version = F.concat_ws("@", "file_id", F.col("delivered_at").cast("string"))
     current = (merge_candidates(edition_files, parsed).where("current")
                .withColumn("file_id", file_id()).withColumn("edition", edition_key("file_name"))
-               .withColumn("version", version).withColumn("previous_id", F.lag("file_id").over(order))
+               .withColumn("version", F.concat_ws("@", "file_id", "version")).withColumn("previous_id", F.lag("file_id").over(order))
                .withColumn("pair", F.concat_ws(" after ", "version", F.lag("version").over(order))).checkpoint())
 
     def build(todo: DataFrame) -> DataFrame:

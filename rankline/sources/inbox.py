@@ -39,8 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class ParsedInbox:
     """Parsed deliveries.
 
-    deliveries: delivery_id, list_name, file_name, delivered_at, header (first
-                row, array<string>), n_records (rows after the header)
+    deliveries: delivery_id, list_name, file_name, delivered_at, checksum (of the
+                text), header (first row, array<string>), n_records (rows after
+                the header)
     records:    delivery_id, record_no (1-based among non-empty lines after the
                 header), cells (array<string>)
     """
@@ -100,9 +101,9 @@ def parsed_deliveries(inbox: DataFrame) -> ParsedInbox:
             .mapInPandas(_split_batches, RECORD_ROWS).checkpoint())
     headers = rows.where(F.col("row_no") == 0).select("delivery_id", F.col("cells").alias("header"))
     sizes = rows.where(F.col("row_no") > 0).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_records"))
-    deliveries = (inbox.select("delivery_id", "list_name", "file_name", "delivered_at")
+    deliveries = (inbox.select("delivery_id", "list_name", "file_name", "delivered_at", F.sha2("content", 256).alias("checksum"))
                   .join(headers, "delivery_id", "left").join(sizes, "delivery_id", "left")
-                  .select("delivery_id", "list_name", "file_name", "delivered_at",
+                  .select("delivery_id", "list_name", "file_name", "delivered_at", "checksum",
                           F.coalesce("header", F.array().cast("array<string>")).alias("header"),
                           F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")))
     records = rows.where(F.col("row_no") > 0).select("delivery_id", F.col("row_no").alias("record_no"), "cells")

@@ -15,7 +15,7 @@ from rankline.sources.validate import accepted_deliveries
 
 def _firsts(files: DataFrame, rows: DataFrame, side: str) -> DataFrame:
     """(delivery_id, server_key, <side>): the cells of each system's first record, as a map from role to text."""
-    kept = first_records(keyed(ListData(files=files, rows=rows)), ["delivery_id", "roles", *ROLES])
+    kept = first_records(keyed(ListData(files=files, rows=rows)), ["roles", *ROLES], ("delivery_id", "server_key"))
     cells = F.array(*[F.struct(F.lit(r).alias("role"), F.array_contains("roles", r).alias("held"),
                                F.col(r).alias("value")) for r in ROLES])
     return kept.select("delivery_id", "server_key", cells.alias(side))

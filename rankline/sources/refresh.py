@@ -27,11 +27,15 @@ MERGED_SCHEMA = ("source string, file_ref bigint, list_name string, file_name st
 
 
 def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame:
-    """One row per candidate file with a ``current`` flag: source, file_ref, list, name, time, roles."""
+    """One row per candidate file with a ``current`` flag: source, file_ref, list, name, time, version, roles.
+
+    The version differs when a file was delivered at another time or has other contents.
+    """
+    version = F.concat_ws("@", F.col("delivered_at").cast("string"), "checksum").alias("version")
     catalog = edition_files.select(F.lit("catalog").alias("source"), F.col("file_id").alias("file_ref"),
-                                   "list_name", "file_name", "delivered_at", bound_roles("header").alias("roles"))
+                                   "list_name", "file_name", "delivered_at", version, bound_roles("header").alias("roles"))
     inbox = accepted_deliveries(parsed).deliveries.select(F.lit("inbox").alias("source"), F.col("delivery_id").alias("file_ref"),
-                                               "list_name", "file_name", "delivered_at",
+                                               "list_name", "file_name", "delivered_at", version,
                                                bound_roles("header").alias("roles"))
     both = catalog.unionByName(inbox)
     w = Window.partitionBy("list_name", file_stem("file_name")).orderBy(
@@ -75,7 +79,7 @@ def refresh_loaded(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFr
                    force: bool = False) -> DataFrame:
     """Merge the inbox into the loaded table under ``out_dir`` and return its rows.
 
-    Only files that became current since the last refresh are written; all
+    Only files that became current or changed since the last refresh are written; all
     others stay as they are, unless ``force`` is set.  ``<out_dir>/merged`` lists
     the merged files with their delivery time and source.
     """
@@ -86,7 +90,7 @@ def refresh_loaded(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFr
         rows = current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed)
         return rows.withColumn("file_id", file_id())
 
-    table = update_files(f"{out_dir}/loaded", current.select("file_id", F.col("delivered_at").alias("version")), build,
+    table = update_files(f"{out_dir}/loaded", current.select("file_id", "version"), build,
                          f"file_id bigint, {MERGED_SCHEMA}", force)
     (current.select("source", "file_ref", "list_name", "file_name", "delivered_at").coalesce(1)
      .write.mode("overwrite").parquet(f"{out_dir}/merged"))

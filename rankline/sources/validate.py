@@ -86,14 +86,20 @@ def accepted_deliveries(parsed: ParsedInbox) -> ParsedInbox:
 def quarantine(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
                parsed: ParsedInbox | None = None) -> DataFrame:
     """The rejected deliveries and catalogued files, one row each with their rejecting problems."""
-    problems = validate_editions(edition_files, list_rows, inbox, parsed).where(F.col("severity") == "reject")
-    return problems.groupBy("source", "file_ref", "file_name").agg(
+    return rejected_files(validate_editions(edition_files, list_rows, inbox, parsed))
+
+
+def rejected_files(problems: DataFrame) -> DataFrame:
+    """One row per file with a rejecting problem among ``problems`` (see ``validate_editions``)."""
+    return problems.where(F.col("severity") == "reject").groupBy("source", "file_ref", "file_name").agg(
         F.array_sort(F.collect_set("problem")).alias("problems"))
 
 
 def validate_editions_at(spark, base_dir: str) -> DataFrame:
-    """Write the quarantine list of rejected files of the folder; return all problems."""
-    files, rows, inbox = [read_table(spark, base_dir, t) for t in ("edition_files", "list_rows", "inbox_files")]
-    parsed = parsed_deliveries(inbox)
-    quarantine(files, rows, inbox, parsed).write.parquet(scratch_path(spark, "quarantine"))
-    return validate_editions(files, rows, inbox, parsed)
+    """Write all problems of the folder's files, and from them the quarantine list; return the problems."""
+    path = scratch_path(spark, "validation")
+    tables = [read_table(spark, base_dir, t) for t in ("edition_files", "list_rows", "inbox_files")]
+    validate_editions(*tables).write.parquet(f"{path}/problems")
+    problems = spark.read.parquet(f"{path}/problems")
+    rejected_files(problems).write.parquet(f"{path}/quarantine")
+    return problems

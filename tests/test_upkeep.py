@@ -113,3 +113,28 @@ def test_redelivery_changes(tables):
     assert got == [(1, 2, "1", "processor_generation", "changed", "AMD", "Intel"),
                    (1, 2, "1", "system_id", "changed", "1", "1.0"), (1, 2, "3", "", "removed", None, None),
                    (1, 2, "4", "", "added", None, None)]
+
+
+def test_each_delivery_of_a_file_has_its_own_changes(spark, tables):
+    files, rows, _ = tables
+    inbox = [(1, "l", "l_202011.csv", DAY[1], "System ID,Processor Generation,Country\n1,Intel,\n3,Intel,\n"),
+             (2, "l", "l_202011.csv", DAY[2], "System ID,Processor Generation,Country\n1,AMD,Peru\n")]
+    got = rows_of(redelivery_changes(files, rows, spark.createDataFrame(inbox, INBOX)))
+    assert got == [(1, 2, "1", "processor_generation", "changed", "AMD", "Intel"),
+                   (2, 2, "1", "country", "changed", "N/A", "Peru"), (2, 2, "3", "", "removed", None, None)]
+
+
+def test_changed_contents_replace_a_file_delivered_at_the_same_time(spark, tables):
+    from pyspark.sql import functions as F
+    files, rows, inbox = tables
+    out = tempfile.mkdtemp(prefix="rankline-contents-")
+    refresh_loaded(files, rows, inbox, f"{out}/loaded")
+    incremental_run(files, rows, inbox, f"{out}/cohorts")
+    fixed = files.withColumn("checksum", F.when(F.col("file_id") == 3, F.lit("new")).otherwise(F.col("checksum")))
+    rows = rows.withColumn("processor_generation", F.lit("AMD"))  # of file 3 only this is read again
+    inbox = inbox.withColumn("content", F.when(F.col("delivery_id") == 2, F.lit("System ID,Processor Generation\n5,AMD\n6,AMD\n"))
+                             .otherwise(F.col("content")))
+    loaded = rows_of(refresh_loaded(fixed, rows, inbox, f"{out}/loaded"))
+    assert loaded == rows_of(refresh_editions(fixed, rows, inbox))
+    assert rows_of(incremental_run(fixed, rows, inbox, f"{out}/cohorts"), "file_ref", "source", "amd_server_count", "added") == [
+        (1, "catalog", 2, None), (1, "inbox", 1, 1), (2, "inbox", 2, 2), (3, "catalog", 1, 1)]
