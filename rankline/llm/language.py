@@ -2,9 +2,9 @@
 
 For each language, a suffix automaton holds every substring of some labelled
 text.  A document is parsed into phrases: each is the longest piece that occurs
-in that text.  The better the language fits, the longer and fewer the phrases;
-the language that needs the fewest, normalised by the size of its labelled
-text, wins.
+in that text, and a letter that the text lacks counts as two.  The better the
+language fits, the longer and fewer the phrases; the language that needs the
+fewest, normalised by the size of its labelled text, wins.
 
 Automata have a bounded size and are broadcast.  All texts of a batch are parsed
 side by side, one character of each per step.  Texts are parsed whole, in blocks
@@ -14,7 +14,6 @@ of ``BLOCK`` characters, which costs at most one more phrase a block.
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,39 +30,42 @@ from rankline.llm import text_bytes as tb
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1024
-SYMBOLS = 96
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """names: languages; moves: per language, next state by state and symbol (0: none); bits: cost of a phrase."""
+    """names: languages; alphabet: all letters learned; moves: per language, see ``packed``; bits: cost of a phrase."""
 
     names: list[str]
     alphabet: str
-    moves: list[np.ndarray]
+    moves: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     bits: np.ndarray
 
 
 def _symbols(alphabet: str) -> np.ndarray:
     """Symbol of every code point: 0 for all but letters, 1 for letters outside the alphabet."""
-    table = np.zeros(0x110000, np.uint8)
-    table[[c for c in range(0x20000) if chr(c).isalpha()]] = 1
+    table = np.zeros(0x110000, np.int32)
+    table[[c for c in range(0x323B0) if chr(c).isalpha()]] = 1  # no letters are assigned above
     table[[ord(c) for c in alphabet]] = np.arange(2, 2 + len(alphabet))
     return table
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Moves of the smallest automaton that reads every substring of ``symbols``; state 1 is the start, 0 is none."""
-    moves, link, size = [[0] * width, [0] * width], [0, 0], [0, 0]
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """By state and symbol, the next state of the smallest automaton that reads every substring of ``symbols``.
+
+    State 1 is the start; there is no state 0.
+    """
+    moves: list[dict[int, int]] = [{}, {}]
+    link, size = [0, 0], [0, 0]
     last = 1
     for c in symbols:
         new = len(moves)
-        moves.append([0] * width)
+        moves.append({})
         size.append(size[last] + 1)
         link.append(1)
         at = last
-        while at and not moves[at][c]:
+        while at and c not in moves[at]:
             moves[at][c] = new
             at = link[at]
         if at:
@@ -72,15 +74,47 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                 link[new] = to
             else:
                 copy = len(moves)
-                moves.append(moves[to][:])
+                moves.append(dict(moves[to]))
                 size.append(size[at] + 1)
                 link.append(link[to])
                 link[to] = link[new] = copy
-                while at and moves[at][c] == to:
+                while at and moves[at].get(c) == to:
                     moves[at][c] = copy
                     at = link[at]
         last = new
-    return np.array(moves, np.uint16)
+    return moves
+
+
+def packed(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The moves of all states in one row: where each state begins, and by place the state it belongs to and the next one.
+
+    Most states have few moves, so their places are interleaved.  The table grows with
+    the number of moves, not with that of the ``width`` symbols.
+    """
+    places = sum(map(len, moves)) * 2 + 3 * width
+    begins, owner, to = np.zeros(len(moves), np.int32), np.zeros(places, np.int32), np.zeros(places, np.int32)
+    taken, low = bytearray(places), width
+    for state in sorted(range(len(moves)), key=lambda i: -len(moves[i])):
+        if not moves[state]:
+            continue
+        symbols = sorted(moves[state])
+        while taken[low]:
+            low += 1
+        first = low
+        while any(taken[first - symbols[0] + c] for c in symbols):
+            first += 1
+        begins[state] = first - symbols[0]
+        for c in symbols:
+            at = first - symbols[0] + c
+            taken[at], owner[at], to[at] = 1, state, moves[state][c]
+    return begins, owner, to
+
+
+def follow(table: tuple[np.ndarray, np.ndarray, np.ndarray], state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """The next states, 0 where there is none."""
+    begins, owner, to = table
+    at = begins[state] + symbol
+    return np.where(owner[at] == state, to[at], 0)
 
 
 def train(docs: DataFrame, max_chars: int = 12_000, texts: int = 48) -> LanguageModel:
@@ -88,15 +122,18 @@ def train(docs: DataFrame, max_chars: int = 12_000, texts: int = 48) -> Language
 
     Per language, at most ``texts`` documents are drawn by a hash of their id,
     and ``max_chars`` characters of them are used in equal shares, so the model
-    has the same size for any corpus.  ``max_chars`` must stay below 32,768.
+    has the same size for any corpus.  Each share begins at a place chosen by the
+    hash, so that texts which begin alike don't fill the model.
     """
     usable = docs.where("lang is not null and text is not null and doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("lang", "doc_id").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts)
               .select("lang", "doc_id"))
+    last = F.greatest(F.length("text") - max_chars // texts, F.lit(0)) + 1
+    place = (F.pmod(F.xxhash64(F.lit("place"), "doc_id"), last) + 1).cast("int")
     sample = (usable.select("doc_id", F.lower(F.col("text").cast("string")).alias("text"))
               .join(F.broadcast(chosen), "doc_id")
-              .select("lang", "doc_id", F.substring("text", 1, max_chars).alias("text")).orderBy("lang", "doc_id")
+              .select("lang", "doc_id", F.substring("text", place, F.lit(max_chars)).alias("text")).orderBy("lang", "doc_id")
               .collect())
     by_lang: dict[str, list[str]] = {}
     for row in sample:
@@ -108,13 +145,9 @@ def train(docs: DataFrame, max_chars: int = 12_000, texts: int = 48) -> Language
             parts.append(text[:left // (len(held) - i)])
             left -= len(parts[-1])
         pieces[name] = "\n".join(parts)
-    letters: Counter = Counter()
-    for text in pieces.values():
-        letters.update({c: n / len(text) for c, n in Counter(text).items() if c.isalpha()})
-    alphabet = "".join(sorted(c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2]))
+    alphabet = "".join(sorted({c for text in pieces.values() for c in text if c.isalpha()}))
     table = {c: i + 2 for i, c in enumerate(alphabet)}
-    width = len(alphabet) + 2
-    moves = [suffix_automaton([table.get(c, 1 if c.isalpha() else 0) for c in text], width) for text in pieces.values()]
+    moves = [packed(suffix_automaton([table.get(c, 0) for c in text]), len(alphabet) + 2) for text in pieces.values()]
     return LanguageModel(list(pieces), alphabet, moves, np.log([max(len(t), 2) for t in pieces.values()]))
 
 
@@ -133,19 +166,18 @@ def phrases(column: pa.Array, model: LanguageModel, table: np.ndarray) -> tuple[
     order = np.argsort(-size, kind="stable")
     text, begin, size = text[order], begin[order], size[order]
     active = len(size) - np.searchsorted(size[::-1], np.arange(BLOCK), "right")
-    width = len(model.alphabet) + 2
     counts = np.zeros((len(model.names), texts))
     for k, moves in enumerate(model.moves):
-        flat_moves = moves.ravel()
-        state, found = np.ones(len(size), np.int32), np.ones(len(size), np.int32)
+        # State 0 has no moves: there a new phrase begins, at first and after a letter that the language lacks.
+        state, found = np.zeros(len(size), np.int32), np.zeros(len(size), np.int32)
         for step, n in enumerate(active.tolist()):
             if not n:
                 break
             read = symbols[begin[:n] + step]
-            to = flat_moves[state[:n] * width + read]
+            to = follow(moves, state[:n], read)
             stuck = np.flatnonzero(to == 0)
-            found[stuck] += 1
-            to[stuck] = np.maximum(moves[1][read[stuck]], 1)
+            to[stuck] = follow(moves, np.ones(len(stuck), np.int32), read[stuck])
+            found[stuck] += np.where(to[stuck] > 0, 1, 2)
             state[:n] = to
         counts[k] = np.bincount(text, found, minlength=texts)
     return counts, letters

@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD = r"[^\x20\x09-\x0D]+"
 # A source's blocks are put in order bucket by bucket; one task adds up the sizes of its buckets.
 MAX_BUCKETS = 1 << 20
+# Every executor holds the quotas, one number for each shard and source: 64 MB at most, unless there are more sources.
+MAX_QUOTAS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,25 @@ def targets(sizes: list[int], weights: list[float], total: float, max_repeats: f
     return out
 
 
-def shard_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
-    """Blocks of each source in each shard (shards x sources), as if all blocks had been shuffled.
+def drawn(random: np.random.Generator, held: np.ndarray, n: int, limit: int = 10 ** 9) -> np.ndarray:
+    """How many of each source are among ``n`` blocks drawn from the ``held`` ones, all sets of n being equally likely.
 
-    A node with over 10 ** 9 blocks is halved in proportion, where chance would
-    change the shares by less than one in ten thousand.
+    NumPy draws from less than 10 ** 9 blocks.  From more, each block is first taken
+    or left by itself, which gives about n.  The blocks too many or too few are then
+    drawn from those taken or left; as they are few, this soon ends.
     """
+    total = int(held.sum())
+    if n == 0:
+        return np.zeros_like(held)
+    if total < limit:
+        return random.multivariate_hypergeometric(held, n, method="marginals")
+    taken = random.binomial(held, n / total)
+    extra = int(taken.sum()) - n
+    return taken - drawn(random, taken, extra, limit) if extra > 0 else taken + drawn(random, held - taken, -extra, limit)
+
+
+def shard_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
+    """Blocks of each source in each shard (shards x sources), as if all blocks had been shuffled."""
     random = np.random.default_rng(seed)
     out = np.zeros((shards, len(quotas)), np.int64)
     nodes = [(0, shards, np.asarray(quotas, np.int64))]
@@ -73,11 +88,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
             out[low] = held
             continue
         middle = (low + high) // 2
-        if held.sum() < 10 ** 9:
-            left = random.multivariate_hypergeometric(held, int(held.sum()) * (middle - low) // (high - low),
-                                                      method="marginals")
-        else:
-            left = held * (middle - low) // (high - low)
+        left = drawn(random, held, int(held.sum()) * (middle - low) // (high - low))
         nodes += [(low, middle, left), (middle, high, held - left)]
     return out
 
@@ -92,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     word have size 0 and are not drawn.  The same input gives the same mix.
 
     A shard has about ``shard_blocks`` blocks, and more where there would
-    otherwise be over ``max_shards`` shards, so the table of quotas stays small.
+    otherwise be over ``max_shards`` shards or ``MAX_QUOTAS`` quotas.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -136,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     quotas = np.zeros(len(plan), np.int64)
     for number, n in taken.groupBy("number").count().collect():
         quotas[number] = n
-    shards = min(max(1, -(-int(quotas.sum()) // shard_blocks)), max_shards)
+    shards = min(max(1, -(-int(quotas.sum()) // shard_blocks)), max_shards, max(1, MAX_QUOTAS // max(len(plan), 1)))
     ends = np.cumsum(shard_quotas(quotas, shards, seed), axis=0)
     shared = spark.sparkContext.broadcast(ends)
 
@@ -155,12 +166,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 
 def taken_words(mix: Mix) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken): per document, the words that the mix takes of it."""
-    taken = (mix.draws.groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"))
-             .agg(F.sum("n_words").alias("taken")))
+    """(doc_id, source, size, source_size, target, taken, shards): per document, the words that the mix takes of it.
+
+    shards lists the shards that get them, each with its number of words; taken is their sum.
+    """
+    dealt = (mix.draws.groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "shard")
+             .agg(F.sum("n_words").alias("n_words"))
+             .groupBy("_doc", "_source").agg(F.sort_array(F.collect_list(F.struct("shard", "n_words"))).alias("shards")))
+    taken = dealt.withColumn("taken", F.aggregate("shards", F.lit(0).cast("long"), lambda n, s: n + s["n_words"]))
     return (mix.sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc"))
                            & F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("shards", F.array().cast("array<struct<shard: bigint, n_words: bigint>>")).alias("shards")))
 
 
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:

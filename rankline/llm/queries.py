@@ -59,9 +59,9 @@ def suffix_dedup_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix_at(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, source): how many words of each document the mix takes."""
+    """(doc_id, size, source_size, target, taken, source, shards): how many words of each document each shard gets."""
     taken = mixing.taken_words(mixing.mix_sources(read_table(spark, folder, "documents")))
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def toxicity_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from rankline.llm import decontamination, language, pseudonyms, quality, toxicity, url_filter
 
 
@@ -131,15 +134,49 @@ def test_language_of_unseen_texts(spark, words, odd_docs, no_docs):
     assert language.identify(docs, language.train(no_docs)).where("lang_pred <> 'und'").count() == 0
 
 
+def _plain_phrases(text: str, learned: str) -> int:
+    """Longest matches in ``learned``, searched for one by one; a letter that it lacks counts as two."""
+    at, found = 0, 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at:at + size + 1] in learned:
+            size += 1
+        found += 1 if text[at] in learned else 2
+        at += size
+    return found
+
+
 def test_cross_parsing_counts_longest_matches():
-    moves = language.suffix_automaton([2, 3, 2, 2, 3, 4], 5)
-    text = [2, 3, 4, 4, 2, 2, 3, 2]
-    state, phrases = 1, 1
-    for c in text:
-        if not moves[state][c]:
-            state, phrases = 1, phrases + 1
-        state = moves[state][c]
-    assert phrases == 4  # 2 3 4 | 4 | 2 2 3 | 2
+    rng = random.Random(3)
+    learned = ["".join(rng.choice(letters) for _ in range(400)) for letters in ("ab cd", "abx ", "的一是不 了")]
+    alphabet = "".join(sorted(set("".join(learned)) - {" "}))
+    table = {c: i + 2 for i, c in enumerate(alphabet)}
+    moves = [language.packed(language.suffix_automaton([table.get(c, 0) for c in text]), len(alphabet) + 2) for text in learned]
+    model = language.LanguageModel(["a", "b", "c"], alphabet, moves, np.ones(3))
+    texts = ["".join(rng.choice("ab cdx的一了") for _ in range(n)) for n in (1, 2, 7, 60, 300)] + [learned[0], learned[2][5:300]]
+    counts, letters = language.phrases(pa.array(texts), model, language._symbols(alphabet))
+    assert counts.tolist() == [[_plain_phrases(text, known) for text in texts] for known in learned]
+    assert letters.tolist() == [sum(c.isalpha() for c in text) for text in texts]
+
+
+def test_languages_with_many_letters_beside_alphabets(spark):
+    rng = random.Random(4)
+    letters = {f"a{i}": [chr(0x61 + (7 * i + k) % 26) for k in range(14)] for i in range(4)}
+    letters |= {"north": [chr(0x4E00 + 2 * k) for k in range(900)], "south": [chr(0x4E00 + 2 * k + 1) for k in range(900)]}
+    rows = [(i, "".join(rng.choice(letters[lang]) for _ in range(200)), lang) for i, lang in enumerate(sorted(letters) * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id < 120"))
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
+    assert all(got[i] == lang for i, _, lang in rows if i >= 120)
+    rare = spark.createDataFrame([(1, "𠮷𠮟"), (2, "12 !")], "doc_id long, text string")
+    assert [r.lang_pred != "und" for r in language.identify(rare, model).orderBy("doc_id").collect()] == [True, False]
+
+
+def test_learned_pieces_come_from_all_parts_of_texts(spark):
+    rng = random.Random(5)
+    rows = [(i, "menu " * 100 + "".join(rng.choice("xyz ") for _ in range(3000)), "aa") for i in range(40)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set("xyz") <= set(model.alphabet)
 
 
 def test_surrogates_keep_type_and_format():
