@@ -10,10 +10,17 @@ key:
 * the same entity gets the same surrogate in every document (coreference), and
   no two entities share one (distinctness).
 
+People are found by a listed given name, by a title ("Dr Priya Sharma") or by a
+phrase that introduces a name ("my name is ...").  Wherever else a document
+mentions one of its people by given or family name alone, that part of the
+surrogate stands there.  A given name outside the list counts as female if it
+ends in "a" or "e".
+
 A first pass over the texts lists the different entities.  Surrogates that are
 equal to each other or to a real entity are drawn again until none collides.
 Only these few redrawn ones are looked up in the second pass; all others are
-computed from the key where the text is.
+computed from the key where the text is.  Each attempt draws from a larger space
+than the one before, so drawing ends however many entities there are.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ import hmac
 import re
 import sys
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -50,10 +58,14 @@ _GIVEN = {name: kind for kind, names in NAMES.items() for name in names.split()}
 _SYLLABLES = {"latin": "bar bel bor dal der fal gar hol jan kel lam lin mar mil nor pel ran ros sel tor val wen",
               "cyrillic": "бар бел вол гор дан зар кол лар мин нор пел рад сол тар вин жел"}
 
+# Titles and phrases that a person's name follows.
+_TITLES = ("Mr Mrs Ms Miss Mx Dr Prof Professor Sir Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Signor Signora "
+           "Господин Госпожа")
+_PHRASES = ["[Mm]y name is", "[Ff]ull name:", "[Ss]igned by", "[Ii]ch heiße", "[Mm]ein Name ist", "[Mm]e llamo", "[Jj]e m'appelle",
+            "[Mm]i chiamo", "[Мм]еня зовут"]
+
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+\-À-ɏ]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?<![A-Za-z0-9])(?=[A-Za-z0-9_\-]*[0-9])(?=[A-Za-z0-9_\-]*[A-Za-z])"
-              r"[A-Za-z0-9_\-]{32,}(?![A-Za-z0-9])",
+    "secret": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
@@ -62,21 +74,76 @@ PATTERNS = {
              r"|(?<![0-9+])\+[0-9]{8,15}(?![0-9])",
 }
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_HOST = re.compile(r"@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}")
+_USER = "".join(c for c in map(chr, range(0x250)) if re.match(r"[A-Za-z0-9._%+\-À-ɏ]", c))
+# Each run of these characters is found once and then tested, so long lines take linear time.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_\-])[A-Za-z0-9_\-]{32,}+")
 _NUMBERED = re.compile("[0-9@]")
-_NAME = re.compile(r"\b(" + "|".join(_GIVEN) + r") ([A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+)\b")
+_WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:-[^\W\d_]+)*+|[A-Z]['’][A-Z][^\W\d_]+"
+_REST = rf"(?: [A-ZА-Я]\.)? (?:{_WORD})"
+_NAME = re.compile(rf"\b(?:{'|'.join([*_GIVEN, *map(str.upper, _GIVEN)])}){_REST}"
+                   rf"|(?:\b(?:{_TITLES.replace(' ', '|')})\.?|\b(?:{'|'.join(_PHRASES)})) (?P<named>(?:{_WORD})(?:{_REST})?)")
+_SINGLE = re.compile(rf"\b(?:{_WORD})")
+
+
+class Entity(NamedTuple):
+    """Personal data at a place in a text; ``part`` says which part of a person's name stands there."""
+
+    start: int
+    end: int
+    kind: str
+    entity: str
+    part: str = ""
+
+
+def _emails(text: str) -> Iterator[Entity]:
+    end = 0
+    for host in _HOST.finditer(text):
+        before = text[end:host.start()]
+        start = end + len(before.rstrip(_USER))
+        if start < host.start():
+            yield Entity(start, host.end(), "email", text[start:host.end()])
+        end = host.end()
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, kind) of the personal data in a text, in order and without overlaps."""
+def _people(text: str) -> Iterator[Entity]:
+    """Names of people; capitals and middle initials make no other person."""
     found = []
+    for m in _NAME.finditer(text):
+        start, end = m.span("named") if m["named"] else m.span()
+        words = [w.title() if w.isupper() else w for w in text[start:end].split(" ")]
+        found.append((start, end, words))
+    parts: dict[str, tuple[str, str]] = {}
+    for _, _, words in found:
+        if len(words) > 1:
+            person = f"{words[0]} {words[-1]}"
+            parts.setdefault(words[-1], (person, "family"))
+            parts.setdefault(words[0], (person, "given"))
+    for start, end, words in found:
+        if len(words) > 1:
+            yield Entity(start, end, "name", f"{words[0]} {words[-1]}", "whole")
+        elif words[0] not in parts:
+            parts[words[0]] = (words[0], "family")
+    if parts:
+        for m in _SINGLE.finditer(text):
+            known = parts.get(m[0].title() if m[0].isupper() else m[0])
+            if known:
+                yield Entity(m.start(), m.end(), "name", *known)
+
+
+def entities(text: str) -> Iterator[Entity]:
+    """The personal data in a text, in order and without overlaps."""
+    found = [*_people(text)]
     if _NUMBERED.search(text):
-        found = [(m.start(), m.end(), m.lastgroup) for m in _FINDER.finditer(text)]
-    found += [(m.start(), m.end(), "name") for m in _NAME.finditer(text)]
+        found += [Entity(m.start(), m.end(), m.lastgroup, m[0]) for m in _FINDER.finditer(text)]
+        found += _emails(text)
+        found += [Entity(m.start(), m.end(), "secret", m[0]) for m in _TOKEN.finditer(text)
+                  if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
     end = 0
-    for span in sorted(found):
-        if span[0] >= end:
+    for span in sorted(found, key=lambda x: (x.start, -x.end)):
+        if span.start >= end:
             yield span
-            end = span[1]
+            end = span.end
 
 
 def _stream(key: bytes, *parts: object) -> Callable[[int], int]:
@@ -120,39 +187,64 @@ def iban_valid(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _new_name(entity: str, draw: Callable[[int], int], attempt: int) -> str:
+    """A given and a family name, or a family name alone, as in ``entity``."""
+    *given, family = entity.split(" ")
+    gender, script = _GIVEN.get(entity.split(" ")[0]) or (
+        "f" if given and given[0][-1] in "aeая" else "m", "cyrillic" if "Ѐ" <= family[0] <= "ӿ" else "latin")
+    names, syllables = NAMES[gender, script].split(), _SYLLABLES[script].split()
+    pieces = ["".join(syllables[draw(len(syllables))] for _ in range(3 + attempt)).capitalize() for _ in family.split("-")]
+    return " ".join([names[draw(len(names))] for _ in given] + ["-".join(pieces)])
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
-    """The replacement for an entity; another ``attempt`` gives another one."""
+    """The replacement for an entity; another ``attempt`` gives another one.
+
+    Names get longer with each attempt.  Numbers and addresses keep their format
+    for four attempts; after that, characters are added.
+    """
     draw = _stream(key, kind, entity, attempt)
+    more = max(attempt - 3, 0)
     if kind == "name":
-        given, family = entity.split(" ", 1)
-        gender, script = _GIVEN[given]
-        names, syllables = NAMES[gender, script].split(), _SYLLABLES[script].split()
-        new = "".join(syllables[draw(len(syllables))] for _ in range(3)).capitalize()
-        return f"{names[draw(len(names))]} {new.upper() if family.isupper() and len(family) > 1 else new}"
+        return _new_name(entity, draw, attempt)
     if kind == "email":
         user, host = entity.rsplit("@", 1)
         name = _alike(host.split(".")[0], _stream(key, "host", host.lower()))
-        return f"{_alike(user, draw)}@{name}.example.{('com', 'net', 'org')[len(host) % 3]}"  # never a real host
+        return f"{_alike(user + 'x' * more, draw)}@{name}.example.{('com', 'net', 'org')[len(host) % 3]}"  # never a real host
     if kind == "ip":
-        return ".".join(str(1 + draw(254)) for _ in range(4))
+        return ".".join(str(1 + draw(254)) for _ in range(4)) + (":" + _alike("1" * more, draw) if more else "")
     if kind == "secret":
         head = 4 if entity[:4] in ("AKIA", "ASIA") else 0
         hexadecimal = re.fullmatch("[0-9a-fA-F]+", entity) is not None
         return entity[:head] + _alike(entity[head:], draw, "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz")
+    longer = entity + "1" * more
     if kind == "account":
-        body = _alike(entity[4:], draw)
+        body = _alike(longer[4:], draw)
         if not iban_valid(entity):
             return entity[:2] + _alike(entity[2:4], draw) + body
         return next(x for n in range(2, 99) if iban_valid(x := f"{entity[:2]}{n:02d}{body}"))
     if kind == "phone" and entity.startswith("+"):  # the country stays
         head = re.match(r"\+[0-9]{1,3}(?![0-9])|\+[0-9]{2}", entity)[0]
-        return head + _alike(entity[len(head):], draw)
-    new = _alike(entity, draw)
+        return head + _alike(longer[len(head):], draw)
+    new = _alike(longer, draw)
     if kind == "card" and luhn_valid(re.sub("[^0-9]", "", entity)):
         return next(x for n in range(10) if luhn_valid(re.sub("[^0-9]", "", x := new[:-1] + str(n))))
     return new
 
 
+def replacement(key: bytes, found: Entity, shown: str, attempt: int = 0) -> str:
+    """What stands in place of ``shown``: the surrogate, or the part of a person's surrogate that was mentioned."""
+    new = surrogate(key, found.kind, found.entity, attempt)
+    if not found.part:
+        return new
+    given, family = new.split(" ")[0], new.split(" ")[-1]
+    words = {"given": [given], "family": [family], "whole": [given, family]}[found.part]
+    old = shown.split(" ")
+    if len(old) == 3:  # a middle initial
+        words.insert(1, family[1].upper() + ".")
+    return " ".join(w.upper() if o.isupper() else w for w, o in zip(words, old))
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return tb.slices(batches, "text", 8 << 20)
 
@@ -163,7 +255,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
         for part in _texts(batches):
             ids, kinds, found = [], [], []
             for doc, text in enumerate(part.column("text").to_pylist()):
-                for kind, entity in sorted({(kind, text[a:b]) for a, b, kind in entities(text or "")}):
+                for kind, entity in sorted({(x.kind, x.entity) for x in entities(text or "")}):
                     ids.append(doc)
                     kinds.append(kind)
                     found.append(entity)
@@ -230,10 +322,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
             for text, again in zip(part.column("text").to_pylist(), part.column("again").to_pylist()):
                 attempts = {(x["kind"], x["entity"]): x["attempt"] for x in again or ()}
                 out, at, n = [], 0, 0
-                for start, end, kind in entities(text or ""):
-                    entity = text[start:end]
-                    out += [text[at:start], surrogate(key, kind, entity, attempts.get((kind, entity), 0))]
-                    at, n = end, n + 1
+                for x in entities(text or ""):
+                    attempt = attempts.get((x.kind, x.entity), 0)
+                    out += [text[at:x.start], replacement(key, x, text[x.start:x.end], attempt)]
+                    at, n = x.end, n + 1
                 texts.append("".join([*out, text[at:]]) if n else text)
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from rankline.llm import decontamination, language, pseudonyms, quality, toxicity, url_filter
@@ -173,3 +174,55 @@ def test_colliding_surrogates_are_redrawn(spark):
     again = {r.entity: r.attempt for r in pseudonyms.redrawn(found, b"k").collect()}
     new = [pseudonyms.surrogate(b"k", "national_id", str(i), again.get(str(i), 0)) for i in (1, 2, 3, 4)]
     assert len(set(new)) == 4 and not set(new) & {"1", "2", "3", "4"}
+
+
+def _replaced(text: str) -> str:
+    out, at = [], 0
+    for x in pseudonyms.entities(text):
+        out += [text[at:x.start], pseudonyms.replacement(b"k", x, text[x.start:x.end])]
+        at = x.end
+    return "".join([*out, text[at:]])
+
+
+def test_a_person_stays_one_person_under_every_form_of_the_name():
+    # The people are made up for the test.
+    text = _replaced("Anna Beispiel called. Ms Beispiel was ill, and Anna's dog too. ANNA BEISPIEL!")
+    given, family = text.split(" ")[:2]
+    assert given != "Anna" and text == (f"{given} {family} called. Ms {family} was ill, and {given}'s dog too. "
+                                        f"{given.upper()} {family.upper()}!")
+    for real in ("Dr. Priya Sharma", "JOHN SMITH", "John Smith-Jones", "Mr. O'Brien", "My name is Kofi B. Mensah", "Frau Юрина"):
+        name = real.removeprefix("Dr. ").removeprefix("Mr. ").removeprefix("My name is ").removeprefix("Frau ")
+        assert not any(word in _replaced(f"{real} left.").split(" ") for word in name.split(" ")), real
+    assert _replaced("John Smith-Jones").count("-") == 1
+    plain = "The Board met on Monday. Sales rose by 12 points in New Haven."
+    assert _replaced(plain) == plain
+
+
+def test_long_lines_take_linear_time():
+    for unit in ("-", "a", "@", "Aa-", "a.", "1", "A'"):
+        text = unit * (1_000_000 // len(unit)) + " 1"
+        start = time.process_time()
+        sum(1 for _ in pseudonyms.entities(text))
+        assert time.process_time() - start < 20, unit
+
+
+def test_more_names_than_the_first_draw_can_tell_apart(spark, monkeypatch):
+    monkeypatch.setitem(pseudonyms.NAMES, ("f", "latin"), "Anna")
+    monkeypatch.setitem(pseudonyms._SYLLABLES, "latin", "ba be")  # eight family names in the first attempt
+    names = [f"Anna Beispiel{chr(97 + i)}" for i in range(25)]
+    found = spark.createDataFrame([("name", x) for x in names], "kind string, entity string")
+    again = {r.entity: r.attempt for r in pseudonyms.redrawn(found, b"k").collect()}
+    assert len({pseudonyms.surrogate(b"k", "name", x, again.get(x, 0)) for x in names}) == 25
+
+
+def test_surrogates_can_be_traced_back_to_the_same_text(spark):
+    # The addresses and numbers are made up for the test.
+    rows = [(i, f"Write to u{i % 40}@mail{i % 7}.example.com or 192.0.2.{i % 50}, id {100 + i % 30}-12-3456.") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pseudonyms.find_entities(docs)
+    again = {(r.kind, r.entity): r.attempt for r in pseudonyms.redrawn(found, b"k").collect()}
+    real = {pseudonyms.surrogate(b"k", *e, again.get(e, 0)): e[1] for e in {(r.kind, r.entity) for r in found.collect()}}
+    texts = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs, b"k").collect()}
+    back = re.compile("|".join(map(re.escape, sorted(real, key=len, reverse=True))))
+    assert {i: back.sub(lambda m: real[m[0]], t) for i, t in texts.items()} == dict(rows)
+    assert all(a != b for a, b in zip(texts.values(), dict(rows).values()))
