@@ -24,12 +24,12 @@ COHORT = "file_id bigint, server_key string, record_no int, " + ", ".join(f"{r}
 CHURN = "file_id bigint, pair string, amd_server_count bigint, added bigint, dropped bigint"
 
 
-def _cohort(rows: DataFrame) -> DataFrame:
-    """Cohort records of merged rows; a file has the roles for which any of its cells is not null."""
+def cohort_entries(rows: DataFrame) -> DataFrame:
+    """Merged rows of the cohort with their server key; a file has the roles for which any of its cells is not null."""
     rows = rows.withColumn("file_id", file_id())
     held = [F.when(F.count(r) > 0, F.lit(r)) for r in ("system_id", "site_id", "name")]
     roles = rows.groupBy("file_id").agg(F.array_compact(F.array(*held)).alias("roles"))
-    return first_records(with_server_key(rows.where(cohort_condition()).join(roles, "file_id")), ROLES)
+    return with_server_key(rows.where(cohort_condition()).join(roles, "file_id"))
 
 
 def _churn(pairs: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def incremental_run(edition_files: DataFrame, list_rows: DataFrame, inbox: DataF
                .withColumn("pair", F.concat_ws(" after ", "version", F.lag("version").over(order))).checkpoint())
 
     def build(todo: DataFrame) -> DataFrame:
-        return _cohort(current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed))
+        return first_records(cohort_entries(current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed)), ROLES)
 
     cohort = update_files(f"{out_dir}/cohort", current, build, COHORT, force)
 
