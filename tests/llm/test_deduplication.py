@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import xxhash
 
 from rankline.llm import line_dedup, simhash, suffix_dedup
+from rankline.llm import text_bytes as tb
 
 
 def _fingerprint(text: str | None) -> int:
@@ -90,6 +92,49 @@ def test_short_repeated_passages_go_whole(spark, words):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == want
 
 
+def _without_repeated_pairs(texts: dict[int, str]) -> dict[int, str]:
+    """Look at every pair of lines in order; there are no blank lines."""
+    seen, out = set(), {}
+    for i in sorted(texts):
+        lines = texts[i].split("\n")
+        gone = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if pair in seen else set()
+            seen.add(pair)
+        out[i] = [x for k, x in enumerate(lines) if k not in gone]
+    return out
+
+
+def test_repeated_lines_equal_brute_force(spark, words):
+    rng = random.Random(8)
+    lines = [" ".join(words(s, 3)) for s in range(400)]
+    texts = {}
+    for i in range(150):
+        parts = []
+        for _ in range(rng.randint(1, 6)):
+            at = rng.randrange(400)
+            parts += lines[at:at + rng.randint(1, 60)] if rng.random() < 0.6 else [f"{i} {rng.random()}", lines[at]]
+        texts[i] = "\n".join(parts)
+    texts[150] = "\n".join(["same"] * 70)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: [x for x in r.text.split("\n") if x] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == _without_repeated_pairs(texts)
+
+
+def test_chunks_do_not_depend_on_what_stands_before(words):
+    passage = [" ".join(words(s, 5)) for s in range(200)]
+
+    def chunks(lines: list[str]) -> set[bytes]:
+        flat = np.frombuffer("\n".join(lines).encode(), np.uint8)
+        offsets, hashes = np.array([0, len(flat)]), tb.RangeHash(flat)
+        found = line_dedup._lines(flat, offsets, hashes)
+        cut = line_dedup.line_chunks(hashes, found, line_dedup.chunk_numbers(found))
+        return {flat[a:b].tobytes() for a, b in zip(cut.low, cut.high)}
+
+    whole = chunks(passage)
+    assert 10 < len(whole) < 60 and len(whole - chunks(["another line"] * 3 + passage + ["end"])) <= 2
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     got = line_dedup.remove_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns
