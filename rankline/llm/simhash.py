@@ -121,7 +121,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, segments: int =
               .select(F.col("node").alias("a"), F.col("fingerprint").alias("fa"), "segment",
                       F.col("sought").alias("value")))
     found = table.select(F.col("node").alias("b"), F.col("fingerprint").alias("fb"), "segment", "value")
-    return (probes.join(found, ["segment", "value"])
+    # Spark takes exploded rows to be no larger than the rows before, and would broadcast all probes.
+    return (probes.hint("merge").join(found, ["segment", "value"])
             .where((F.col("fa") != F.col("fb")) & (F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= max_distance))
             .select("a", "b"))
 

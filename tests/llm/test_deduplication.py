@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from rankline.llm import line_dedup, simhash, suffix_dedup
 from rankline.llm import text_bytes as tb
@@ -50,6 +51,11 @@ def test_near_duplicates_equal_brute_force(spark, words, odd_docs):
     assert {i: r.component_id for i, r in got.items()} == _components(prints, 3)
 
 
+def test_probes_are_not_broadcast(spark):
+    plan = simhash.fingerprint_links(spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint")))
+    assert "BroadcastHashJoin" not in plan._jdf.queryExecution().toString()
+
+
 def test_links_find_every_close_pair(spark):
     rng = random.Random(5)
     prints = {rng.getrandbits(64) for _ in range(20)}
