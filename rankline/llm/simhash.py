@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankline.llm import text_bytes as tb
-from rankline.llm.components import connected_components
+from rankline.components import connected_components
 from rankline.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,9 +9,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankline.components import connected_components
 from rankline.functions.text import is_missing, normalise_id, trim_u
 from rankline.operators.base import has, keyed
 from rankline.operators.counts import dedupe_servers
@@ -110,48 +111,32 @@ def system_tenure(data: ListData) -> DataFrame:
                       F.col("last.edition").alias("last_edition"), F.col("files").cast("int"))
 
 
-def _link_edges(data: ListData) -> DataFrame:
-    """(list_name, file_id, record_no, link) for each link key a record carries."""
-    recs = data.entries().select("list_name", "file_id", "record_no", "system_id", "name", "site_id")
-    by_id = F.when(~is_missing("system_id"), F.concat(F.lit("id\u0001"), normalise_id("system_id")))
-    by_site = F.when(~is_missing("name") & ~is_missing("site_id"),
-                     F.concat(F.lit("site\u0001"), F.col("name"), F.lit("\u0001"), F.col("site_id")))
-    return (recs.select("list_name", "file_id", "record_no", F.explode(F.array(by_id, by_site)).alias("link"))
-            .where(F.col("link").isNotNull()).distinct())
-
-
 def system_lineage(data: ListData, spark: SparkSession | None = None) -> DataFrame:
     """Connected components of a list's records, linked by id or by (name, site id).
 
-    Min-label propagation on the bipartite record-link graph: each round every
-    link takes the smallest label of its records and every record the smallest
-    label of its links.  Both steps are partial aggregates, so a generic name
-    shared by many records (a hot link) is reduced map-side; the record-to-link
-    join relies on AQE's skew-join split.  Each round's labels are checkpointed
-    to cut lineage, and rounds stop when no label changes.
+    A record carries at most two links, and most records repeat those of the same
+    system in other files.  So components are sought among the distinct pairs of
+    links, whose number grows with the systems, not with the records.  The records
+    take the first record of their component through one of their links.
     """
-    spark = spark or data.rows.sparkSession
-    checkpoint_dir(spark)
-    nodes = data.entries().select("list_name", "file_id", "record_no").distinct()
-    edges = _link_edges(data).checkpoint()
-    label = F.struct(F.col("file_id").alias("f"), F.col("record_no").alias("r"))
-    labels = nodes.select("list_name", "file_id", "record_no", label.alias("label")).checkpoint()
-    while True:
-        link_label = (edges.join(labels, ["list_name", "file_id", "record_no"])
-                      .groupBy("list_name", "link").agg(F.min("label").alias("label")))
-        proposed = (edges.join(link_label, ["list_name", "link"])
-                    .groupBy("list_name", "file_id", "record_no").agg(F.min("label").alias("new")))
-        updated = (labels.join(proposed, ["list_name", "file_id", "record_no"], "left")
-                   .select("list_name", "file_id", "record_no",
-                           F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce("new", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        if updated.where("changed").limit(1).count() == 0:
-            labels = updated.drop("changed")
-            break
-        labels = updated.drop("changed")
-    return labels.select("file_id", "record_no", "list_name", F.col("label.f").alias("lineage_file_id"),
-                         F.col("label.r").alias("lineage_record_no"))
+    checkpoint_dir(spark or data.rows.sparkSession)
+
+    def link(kind: str, *cells: Column | str) -> Column:
+        return F.concat_ws("\u0001", "list_name", F.lit(kind), *cells)
+
+    by_id = F.when(~is_missing("system_id"), link("id", normalise_id("system_id")))
+    by_site = F.when(~is_missing("name") & ~is_missing("site_id"), link("site", "name", "site_id"))
+    alone = link("record", F.col("file_id").cast("string"), F.col("record_no").cast("string"))
+    rows = data.entries()
+    both = rows.select(by_id.alias("a"), by_site.alias("b")).where("a is not null and b is not null").distinct()
+    records = rows.select("list_name", "file_id", "record_no", F.coalesce(by_id, by_site, alone).alias("node")).distinct()
+    firsts = (records.groupBy("node").agg(F.min(F.struct("file_id", "record_no")).alias("first"))
+              .join(connected_components(both), "node", "left")
+              .select("node", "first", F.coalesce("component", "node").alias("system")))
+    lowest = firsts.groupBy("system").agg(F.min("first").alias("lineage"))
+    found = records.join(firsts.join(lowest, "system").select("node", "lineage"), "node")
+    return found.select("file_id", "record_no", "list_name", F.col("lineage.file_id").alias("lineage_file_id"),
+                        F.col("lineage.record_no").alias("lineage_record_no")).checkpoint()
 
 
 def key_format_drift_at(spark, base_dir: str) -> DataFrame:

@@ -55,6 +55,15 @@ def _components(records, links):
     return {r: min((x for x in records if find(x) == find(r))) for r in records}
 
 
+def test_lineage_compares_links_once_for_all_files(spark, monkeypatch):
+    sizes, search = [], identity.connected_components
+    monkeypatch.setattr(identity, "connected_components", lambda pairs: sizes.append(pairs.count()) or search(pairs))
+    files = [edition(i, "l", f"a_20{10 + i}06.csv", ["System ID", "Name", "Site ID"]) for i in range(1, 9)]
+    rows = [record(i, n, system_id=str(n), name=f"N{n}", site_id="1") for i in range(1, 9) for n in (1, 2)]
+    got = sorted(tuple(r) for r in identity.system_lineage(list_data(spark, files, rows)).collect())
+    assert got == [(i, n, "l", 1, n) for i in range(1, 9) for n in (1, 2)] and sizes == [2]
+
+
 def test_lineage_matches_union_find(spark):
     header = ["System ID", "Name", "Site ID"]
     files = [edition(i, "l", f"a_20{20 + i}06.csv", header) for i in (1, 2, 3)]
