@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 
 import csv
-import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +28,7 @@ from rankline.sources.roles import ROLES, header_roles, role_position
 
 RECORD_ROWS = "delivery_id long, row_no int, cells array<string>"
 CHUNK_ROWS = 4096
+LINE = re.compile(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+")
 
 
 # Functions of this module run in Python workers (mapInPandas); ship them by
@@ -62,7 +63,8 @@ def iter_records(text: str | None, separator: str) -> Iterator[list[str]]:
     if text.startswith("\ufeff"):
         text = text[1:]
     csv.field_size_limit(2 ** 31 - 1)  # a field may be as long as its text
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=separator, quotechar='"', doublequote=True)
+    lines = (line[0] for line in LINE.finditer(text))  # a StringIO would take four bytes for each character
+    reader = csv.reader(lines, delimiter=separator, quotechar='"', doublequote=True)
     for row in reader:
         if row:
             yield row
