@@ -24,6 +24,16 @@ def test_files_that_spark_skips_are_reported(spark, tmp_path):
         _scan(spark, tmp_path, _perf_202106="Rank\n1\n", perf_202111="Rank\n2\n")
 
 
+def test_lists_are_scanned_together(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x_202106.csv").write_text(f"Rank,Name\n1,{name}1\n")
+    rows = folder.scan_editions(spark, {str(tmp_path / name): name for name in ("a", "b")})
+    assert sorted((r.list_name, r.file_name, r.name) for r in rows.collect()) == \
+        [("a", "x_202106.csv", "a1"), ("b", "x_202106.csv", "b1")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
+
+
 def test_two_files_of_an_edition_stay(spark, tmp_path):
     def entries(name, rank):
         cells = [rank if r == "rank" else None for r in ROLES]
