@@ -20,13 +20,14 @@ LOG = "file_id bigint, version string, run int"
 
 
 def update_files(path: str, wanted: DataFrame, build: Callable[[DataFrame], DataFrame], schema: str,
-                 force: bool = False) -> DataFrame:
+                 force: bool = False, grouped: bool = False) -> DataFrame:
     """Bring the table at ``path`` up to date and return its rows for the ``wanted`` files.
 
     ``wanted`` has one row per file: file_id and version (text that differs when
     the file does).  ``build`` gets the file_ids to derive anew and returns their
     rows; ``schema`` names its columns, file_id among them.  ``force`` derives all
-    wanted files again.
+    wanted files again.  ``grouped`` says that ``build`` leaves each file's rows in few
+    partitions, so that they are written from there.
     """
     spark = wanted.sparkSession
     checkpoint_dir(spark)
@@ -39,9 +40,10 @@ def update_files(path: str, wanted: DataFrame, build: Callable[[DataFrame], Data
         if not force:
             todo = wanted.join(held, ["file_id", "version"], "left_anti").checkpoint()
     if run == 1 or not todo.isEmpty():
-        (build(todo.select("file_id")).join(todo, "file_id").hint("rebalance", "file_id")
+        rows = build(todo.select("file_id")).join(F.broadcast(todo), "file_id")
+        ((rows if grouped else rows.hint("rebalance", "file_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
          .parquet(f"{path}/rows"))
         todo.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/log")
     rows = spark.read.schema(f"{schema}, version string").parquet(f"{path}/rows")
-    return rows.join(wanted, ["file_id", "version"], "left_semi").drop("version")
+    return rows.join(F.broadcast(wanted), ["file_id", "version"], "left_semi").drop("version")

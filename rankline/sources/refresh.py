@@ -24,6 +24,8 @@ from rankline.sources.validate import accepted_deliveries
 MERGED_COLUMNS = ("source", "file_ref", "list_name", "file_name", "edition", "record_no", *ROLES)
 MERGED_SCHEMA = ("source string, file_ref bigint, list_name string, file_name string, edition int, record_no int, "
                  + ", ".join(f"{r} string" for r in ROLES))
+# Longer files are spread over several tasks, by so many record numbers each.
+SLICE_RECORDS = 50_000
 
 
 def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame:
@@ -48,15 +50,23 @@ def file_id() -> Column:
     return F.when(F.col("source") == "catalog", F.col("file_ref")).otherwise(-1 - F.col("file_ref"))
 
 
-def current_rows(current: DataFrame, list_rows: DataFrame, parsed: ParsedInbox) -> DataFrame:
-    """Every record of the given current files (see ``merge_candidates``), replays once, tagged with its source."""
-    # Replays are exact copies of their record, so a distinct over all cells removes
-    # them with a hash aggregate (no per-column first() buffers to sort).
+def current_rows(current: DataFrame, list_rows: DataFrame, parsed: ParsedInbox, replays: bool = False) -> DataFrame:
+    """Every record of the given current files (see ``merge_candidates``), tagged with its source.
+
+    Replays count once, unless ``replays`` keeps them, which spares shuffling all
+    records.  The records of a file lie in few partitions if replays are removed.
+    """
     files = current.select("source", "file_ref", "list_name", "file_name", edition_key("file_name").alias("edition"))
     ids = F.col("file_ref").alias("file_id")
     catalog = files.where(F.col("source") == "catalog")
-    catalog_rows = (list_rows.select("file_id", "record_no", *ROLES).join(catalog.select(ids), "file_id", "left_semi")
-                    .distinct().withColumnRenamed("file_id", "file_ref").join(catalog, "file_ref"))
+    # With one row per file, the tables of files are broadcast, so that records need not be shuffled to meet them.
+    rows = list_rows.select("file_id", "record_no", *ROLES).join(F.broadcast(catalog.select(ids)), "file_id", "left_semi")
+    if not replays:
+        # Replays are exact copies of their record, so a distinct over all cells removes
+        # them.  Dealt by file before, records are in place for that and for writing.
+        rows = (rows.withColumn("slice", F.floor(F.col("record_no") / SLICE_RECORDS)).repartition("file_id", "slice")
+                .distinct().drop("slice"))
+    catalog_rows = rows.withColumnRenamed("file_id", "file_ref").join(F.broadcast(catalog), "file_ref")
     inbox_ids = current.where(F.col("source") == "inbox").select(F.col("file_ref").alias("delivery_id"))
     current_inbox = ParsedInbox(deliveries=parsed.deliveries.join(inbox_ids, "delivery_id", "left_semi"),
                                 records=parsed.records)
@@ -91,7 +101,7 @@ def refresh_loaded(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFr
         return rows.withColumn("file_id", file_id())
 
     table = update_files(f"{out_dir}/loaded", current.select("file_id", "version"), build,
-                         f"file_id bigint, {MERGED_SCHEMA}", force)
+                         f"file_id bigint, {MERGED_SCHEMA}", force, grouped=True)
     (current.select("source", "file_ref", "list_name", "file_name", "delivered_at").coalesce(1)
      .write.mode("overwrite").parquet(f"{out_dir}/merged"))
     return table.select(*MERGED_COLUMNS)

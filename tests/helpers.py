@@ -31,6 +31,19 @@ def tables(spark: SparkSession, files: list[tuple], rows: list[tuple]):
     return spark.createDataFrame(files, FILES_SCHEMA), spark.createDataFrame(rows, ROWS_SCHEMA)
 
 
+def shuffles_of(df, column: str) -> int:
+    """How many shuffles of the plan carry ``column``, if no table is small enough to be broadcast for its size."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(df.select("*")._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    nodes = [node for node in plan.split("\n\n") if ") Exchange" in node.strip().split("\n")[0]]
+    return sum(f"{column}#" in node for node in nodes)
+
+
 def rows_of(df, *cols, sort=True):
     out = [tuple(r[c] for c in cols) for r in df.collect()] if cols else [tuple(r) for r in df.collect()]
     return sorted(out, key=repr) if sort else out

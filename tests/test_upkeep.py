@@ -12,11 +12,12 @@ import zipfile
 
 import pytest
 
-from helpers import FILES_SCHEMA, ROWS_SCHEMA, record, rows_of
+from helpers import FILES_SCHEMA, ROWS_SCHEMA, edition, record, rows_of, shuffles_of
 from rankline.plans.incremental import incremental_run
 from rankline.sources.convert import convert_editions
+from rankline.sources.inbox import parsed_deliveries
 from rankline.sources.redelivery import redelivery_changes
-from rankline.sources.refresh import refresh_editions, refresh_loaded
+from rankline.sources.refresh import current_rows, merge_candidates, refresh_editions, refresh_loaded
 
 RAW = "raw_id bigint, file_name string, modified_at timestamp, content binary"
 INBOX = "delivery_id bigint, list_name string, file_name string, delivered_at timestamp, content string"
@@ -138,3 +139,17 @@ def test_changed_contents_replace_a_file_delivered_at_the_same_time(spark, table
     assert loaded == rows_of(refresh_editions(fixed, rows, inbox))
     assert rows_of(incremental_run(fixed, rows, inbox, f"{out}/cohorts"), "file_ref", "source", "amd_server_count", "added") == [
         (1, "catalog", 2, None), (1, "inbox", 1, 1), (2, "inbox", 2, 2), (3, "catalog", 1, 1)]
+
+
+def _merge_inputs(spark):
+    files = spark.createDataFrame([edition(1, "a", "a_202006.csv", ["Rank", "Name"])], FILES_SCHEMA)
+    rows = spark.createDataFrame([record(1, n, rank=str(n), name="Fir") for n in (1, 1, 2, 60_000)], ROWS_SCHEMA)
+    parsed = parsed_deliveries(spark.createDataFrame([(1, "a", "a_202011.csv", DAY[0], "Rank,Name\n1,Oak\n")], INBOX))
+    return merge_candidates(files, parsed).where("current").checkpoint(), rows, parsed
+
+
+def test_merging_shuffles_records_once(spark):
+    merged = current_rows(*_merge_inputs(spark))
+    assert rows_of(merged, "source", "record_no", "name") == [("catalog", 1, "Fir"), ("catalog", 2, "Fir"),
+                                                              ("catalog", 60_000, "Fir"), ("inbox", 1, "Oak")]
+    assert shuffles_of(merged, "interconnect") == 1
