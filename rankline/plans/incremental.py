@@ -29,7 +29,7 @@ def cohort_entries(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("file_id", file_id())
     held = [F.when(F.count(r) > 0, F.lit(r)) for r in ("system_id", "site_id", "name")]
     roles = rows.groupBy("file_id").agg(F.array_compact(F.array(*held)).alias("roles"))
-    return with_server_key(rows.where(cohort_condition()).join(roles, "file_id"))
+    return with_server_key(rows.where(cohort_condition()).join(F.broadcast(roles), "file_id"))
 
 
 def _churn(pairs: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def incremental_run(edition_files: DataFrame, list_rows: DataFrame, inbox: DataF
                .withColumn("pair", F.concat_ws(" after ", "version", F.lag("version").over(order))).checkpoint())
 
     def build(todo: DataFrame) -> DataFrame:
-        return first_records(cohort_entries(current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed)), ROLES)
+        rows = current_rows(current.join(todo, "file_id", "left_semi"), list_rows, parsed, replays=True)
+        return first_records(cohort_entries(rows), ROLES)  # of a record and its replays, one is first
 
     cohort = update_files(f"{out_dir}/cohort", current, build, COHORT, force)
 

@@ -13,7 +13,7 @@ import zipfile
 import pytest
 
 from helpers import FILES_SCHEMA, ROWS_SCHEMA, edition, record, rows_of, shuffles_of
-from rankline.plans.incremental import incremental_run
+from rankline.plans.incremental import cohort_entries, incremental_run
 from rankline.sources.convert import convert_editions
 from rankline.sources.inbox import parsed_deliveries
 from rankline.sources.redelivery import redelivery_changes
@@ -153,3 +153,7 @@ def test_merging_shuffles_records_once(spark):
     assert rows_of(merged, "source", "record_no", "name") == [("catalog", 1, "Fir"), ("catalog", 2, "Fir"),
                                                               ("catalog", 60_000, "Fir"), ("inbox", 1, "Oak")]
     assert shuffles_of(merged, "interconnect") == 1
+
+
+def test_cohorts_are_found_without_shuffling_all_records(spark):
+    assert shuffles_of(cohort_entries(current_rows(*_merge_inputs(spark), replays=True)), "interconnect") == 0
