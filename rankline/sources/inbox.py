@@ -119,11 +119,11 @@ def bind_records(parsed: ParsedInbox, keys: tuple[str, ...] = ("delivery_id", "l
     A role takes the cell under the leftmost header bound to it; unbound roles
     are null; a record shorter than the header gives null for missing fields.
     Role positions are computed once per file and joined to its records on
-    ``id_col`` (the file table is small; AQE broadcasts it).
+    ``id_col`` (the file table is small, so it is broadcast).
     """
     files = parsed.deliveries.select(*dict.fromkeys([id_col, *keys]), header_roles("header", overrides).alias("_roles"))
     positions = files.select(*dict.fromkeys([id_col, *keys]),
                              *[role_position(F.col("_roles"), r).cast("int").alias(f"_p_{r}") for r in ROLES])
-    joined = parsed.records.join(positions, id_col)
+    joined = parsed.records.join(F.broadcast(positions), id_col)
     cells = [F.when(F.col(f"_p_{r}") > 0, F.try_element_at("cells", F.col(f"_p_{r}"))).alias(r) for r in ROLES]
     return joined.select(*keys, edition_key("file_name").alias("edition"), F.col("record_no").cast("int"), *cells)

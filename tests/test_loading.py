@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from rankline.sources import folder, ingest
+from helpers import FILES_SCHEMA, edition, shuffles_of
+from rankline.sources import folder, ingest, workbooks
 from rankline.sources.roles import ROLES
 
 
@@ -34,6 +35,14 @@ def test_lists_are_scanned_together(spark, tmp_path):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Union") == 0
 
 
+def test_workbook_records_are_not_gathered_by_file(spark):
+    sheet = spark.createDataFrame([("a_202106.xlsx", 1, ["Rank"]), ("a_202106.xlsx", 2, ["7"])], workbooks.SHEET_ROW)
+    files = spark.createDataFrame([edition(1, "a", "a_202106.xlsx", ["Rank"])], FILES_SCHEMA)
+    entries = workbooks.workbook_entries(sheet, files)
+    assert [(r.record_no, r.rank) for r in entries.collect()] == [(1, "7")]
+    assert shuffles_of(entries, "cells") == 0
+
+
 def test_two_files_of_an_edition_stay(spark, tmp_path):
     def entries(name, rank):
         cells = [rank if r == "rank" else None for r in ROLES]
