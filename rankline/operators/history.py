@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from rankline.functions import classify
 from rankline.functions.text import is_missing, normalise_id, trim_u
 from rankline.operators.base import all_firsts, has
-from rankline.operators.identity import system_lineage
+from rankline.operators.identity import system_lineage, with_lineage
 from rankline.operators.labels import cpu_text, cpu_vendor
 from rankline.sources.tables import ListData, load_list_data
 
 TRACKED = ("manufacturer", "country", "processor", "accelerator", "interconnect_family")
 FILLED = ("processor_technology", "accelerator")
-SYSTEM = ("list_name", "lineage_file_id", "lineage_record_no")
+SYSTEM = ("lineage_file_id", "lineage_record_no")
 
 
 def system_history(data: ListData) -> DataFrame:
@@ -116,9 +116,9 @@ def retention_by_vendor(data: ListData) -> DataFrame:
 
 def _nearest(role: str, order) -> Column:
     """The source of ``role`` in the nearest file of the system; the earlier one at equal distance."""
-    source = F.when(has(role), F.struct(F.col("edition_seq").alias("seq"), F.col("file_id").alias("source_file_id"),
-                                        F.col("first.record_no").alias("source_record_no"),
-                                        F.col(f"first.{role}").alias("value")))
+    source = F.when(F.col(f"has_{role}"), F.struct(
+        F.col("edition_seq").alias("seq"), F.col("file_id").alias("source_file_id"),
+        F.col("first.record_no").alias("source_record_no"), F.col(f"first.{role}").alias("value")))
     before = F.last(source, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     after = F.first(source, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
     closer = after["seq"] - F.col("edition_seq") < F.col("edition_seq") - before["seq"]
@@ -131,19 +131,22 @@ def fill_absent_roles(data: ListData) -> DataFrame:
     Values come from the same lineage in the nearest file that has the column,
     missing cells included; without such a file they are null.  Sources are
     reduced to one per system and file, then found by windows, not by joining
-    the records of a system with each other.
+    the records of a system with each other.  Only records of files that lack a
+    column are then joined with what was found.
     """
-    files = data.files.select("file_id", "edition_seq", "roles")
-    lineage = system_lineage(data)
-    cells = data.rows.select("file_id", "record_no", *FILLED).distinct()
-    firsts = (lineage.join(cells, ["file_id", "record_no"]).groupBy(*SYSTEM, "file_id")
-              .agg(F.min(F.struct("record_no", *FILLED)).alias("first")).join(files, "file_id"))
+    files = data.files.select("file_id", "edition_seq", *[has(r).alias(f"has_{r}") for r in FILLED])
+    lacking = files.where(~(F.col(f"has_{FILLED[0]}") & F.col(f"has_{FILLED[1]}"))).select("file_id")
+    records = with_lineage(data, *FILLED).checkpoint()
+    # Dealt by system before the windows' inputs are made, since those repeat the cells.
+    firsts = (records.groupBy(*SYSTEM, "file_id").agg(F.min(F.struct("record_no", *FILLED)).alias("first"))
+              .repartition(*SYSTEM).join(F.broadcast(files), "file_id"))
     order = Window.partitionBy(*SYSTEM).orderBy("edition_seq")
     found = (firsts.select(*SYSTEM, "file_id", F.array(*[
-        F.struct(F.lit(r).alias("role"), has(r).alias("held"), _nearest(r, order).alias("source")) for r in FILLED])
-        .alias("found"))
+        F.struct(F.lit(r).alias("role"), F.col(f"has_{r}").alias("held"), _nearest(r, order).alias("source"))
+        for r in FILLED]).alias("found"))
         .withColumn("found", F.filter("found", lambda x: ~x["held"])).where("size(found) > 0"))
-    return (lineage.join(found, [*SYSTEM, "file_id"]).select("file_id", "record_no", F.explode("found").alias("f"))
+    targets = records.join(lacking, "file_id", "left_semi").select(*SYSTEM, "file_id", "record_no").distinct()
+    return (targets.join(found, [*SYSTEM, "file_id"]).select("file_id", "record_no", F.explode("found").alias("f"))
             .select("file_id", "record_no", "f.role", "f.source.value", "f.source.source_file_id",
                     "f.source.source_record_no"))
 

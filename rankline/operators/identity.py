@@ -111,32 +111,39 @@ def system_tenure(data: ListData) -> DataFrame:
                       F.col("last.edition").alias("last_edition"), F.col("files").cast("int"))
 
 
-def system_lineage(data: ListData, spark: SparkSession | None = None) -> DataFrame:
-    """Connected components of a list's records, linked by id or by (name, site id).
+def with_lineage(data: ListData, *cells: Column | str) -> DataFrame:
+    """file_id, record_no, lineage_file_id, lineage_record_no and ``cells`` of every row, replays included.
 
     A record carries at most two links, and most records repeat those of the same
     system in other files.  So components are sought among the distinct pairs of
     links, whose number grows with the systems, not with the records.  The records
-    take the first record of their component through one of their links.
+    take the first record of their component through one of their links; they bring
+    their cells along, so that they are shuffled once for both.
     """
-    checkpoint_dir(spark or data.rows.sparkSession)
-
     def link(kind: str, *cells: Column | str) -> Column:
         return F.concat_ws("\u0001", "list_name", F.lit(kind), *cells)
 
     by_id = F.when(~is_missing("system_id"), link("id", normalise_id("system_id")))
     by_site = F.when(~is_missing("name") & ~is_missing("site_id"), link("site", "name", "site_id"))
     alone = link("record", F.col("file_id").cast("string"), F.col("record_no").cast("string"))
+    node = F.coalesce(by_id, by_site, alone).alias("node")
     rows = data.entries()
     both = rows.select(by_id.alias("a"), by_site.alias("b")).where("a is not null and b is not null").distinct()
-    records = rows.select("list_name", "file_id", "record_no", F.coalesce(by_id, by_site, alone).alias("node")).distinct()
-    firsts = (records.groupBy("node").agg(F.min(F.struct("file_id", "record_no")).alias("first"))
+    firsts = (rows.select("file_id", "record_no", node).groupBy("node")
+              .agg(F.min(F.struct("file_id", "record_no")).alias("first"))
               .join(connected_components(both), "node", "left")
               .select("node", "first", F.coalesce("component", "node").alias("system")))
     lowest = firsts.groupBy("system").agg(F.min("first").alias("lineage"))
-    found = records.join(firsts.join(lowest, "system").select("node", "lineage"), "node")
-    return found.select("file_id", "record_no", "list_name", F.col("lineage.file_id").alias("lineage_file_id"),
-                        F.col("lineage.record_no").alias("lineage_record_no")).checkpoint()
+    named = firsts.join(lowest, "system").select("node", F.col("lineage.file_id").alias("lineage_file_id"),
+                                                 F.col("lineage.record_no").alias("lineage_record_no"))
+    return rows.select("file_id", "record_no", node, *cells).join(named, "node").drop("node")
+
+
+def system_lineage(data: ListData, spark: SparkSession | None = None) -> DataFrame:
+    """Connected components of a list's records, linked by id or by (name, site id); replays count once."""
+    checkpoint_dir(spark or data.rows.sparkSession)
+    return with_lineage(data, "list_name").select("file_id", "record_no", "list_name", "lineage_file_id",
+                                                  "lineage_record_no").distinct().checkpoint()
 
 
 def key_format_drift_at(spark, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import edition, list_data, record, rows_of
+from helpers import edition, list_data, record, rows_of, shuffles_of
 from rankline.operators import history, performance
 
 FULL = ["System ID", "Site ID", "Manufacturer", "Country", "Processor", "Processor Technology", "Processor Generation",
@@ -70,6 +70,10 @@ def test_absent_columns_take_the_nearest_edition(data):
                    (2, 2, "processor_technology", "AMD Zen-4", 3, 5)]
 
 
+def test_absent_columns_leave_file_roles_out_of_shuffles(data):
+    assert shuffles_of(history.fill_absent_roles(data), "roles") == 1  # where the files are put in order
+
+
 def test_performance(data):
     got = rows_of(performance.performance_development(data), "file_id", "systems", "total_rmax", "top_rmax",
                   "entry_rmax", "growth_pct", "amd_rmax", "amd_share_pct")
