@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rankline.functions import classify
 from rankline.functions.text import is_missing, normalise_id, trim_u
 from rankline.operators.base import all_firsts, has
-from rankline.operators.identity import system_lineage, with_lineage
-from rankline.operators.labels import cpu_text, cpu_vendor
+from rankline.operators.identity import with_lineage
+from rankline.operators.labels import cpu_text
 from rankline.sources.tables import ListData, load_list_data
 
 TRACKED = ("manufacturer", "country", "processor", "accelerator", "interconnect_family")
@@ -93,8 +93,7 @@ def retention_by_vendor(data: ListData) -> DataFrame:
     first file are left out, since they may have entered earlier.
     """
     files = data.files.select("file_id", "list_name", "edition", "edition_seq")
-    records = (system_lineage(data).join(cpu_vendor(data), ["file_id", "record_no"])
-               .join(files.select("file_id", "edition_seq"), "file_id"))
+    records = with_lineage(data, "edition_seq", classify.cpu_vendor(cpu_text()).alias("cpu_vendor"))
     systems = (records.groupBy(*SYSTEM)
                .agg(F.min(F.struct("edition_seq", "record_no", "file_id", "cpu_vendor")).alias("entry"),
                     F.collect_set("edition_seq").alias("listed_in"))
