@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rankline.functions import rules
 from rankline.functions.text import build_year
-from rankline.operators.base import cohort_years, recent_build_years, window_bounds
+from rankline.operators.base import built_within, cohort_years, recent_build_years, window_bounds
 from rankline.operators.labels import gpu_records
 from rankline.sources.tables import ListData, load_list_data
 
@@ -78,7 +78,7 @@ def gpu_members(data: ListData, reference_year: int = rules.DEFAULT_REFERENCE_YE
     lo, hi = window_bounds(reference_year, span)
     return (gpu_records(data)
             .select("file_id", build_year("year").alias("build_year"), "server_key")
-            .where(F.col("build_year").between(lo, hi))
+            .where(built_within(lo, hi))
             .distinct())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rankline.functions import rules
 from rankline.operators import breakdown, counts, topk, transitions, trends
-from rankline.operators.base import cohort, files_with_window, recent_build_years, window_bounds
+from rankline.operators.base import built_within, cohort, files_with_window, recent_build_years, window_bounds
 from rankline.functions.text import build_year as build_year_expr
 from rankline.session import scratch_path
 from rankline.sources.inbox import ParsedInbox, parsed_deliveries
@@ -54,7 +54,7 @@ def latest_window_cohort(data: ListData, reference_year: int = R, span: int = S,
     rows = cohort(data.latest(), list(ROLES)).withColumn("build_year", build_year_expr("year"))
     latest = data.files.where("is_latest").select("file_id", "list_name", "file_name", "edition")
     window = files_with_window(data, reference_year, span, window)
-    return (rows.where(F.col("build_year").between(lo, hi)).join(latest, "file_id").join(window, "file_id")
+    return (rows.where(built_within(lo, hi)).join(latest, "file_id").join(window, "file_id")
             .where(F.array_contains("window_years", F.col("build_year")))
             .select("file_id", "list_name", "file_name", "edition", "record_no", "server_key", "build_year",
                     *ROLES))
@@ -217,16 +217,17 @@ def run_all(spark: SparkSession, edition_files: DataFrame, list_rows: DataFrame,
     Rejected deliveries are listed in the ``quarantine`` table and never loaded.
     """
     writer = TableWriter(spark, out_dir)
-    parsed_now = parsed_deliveries(inbox)
+    # Deliveries often lie in few partitions; dealt by id, they are parsed by more tasks.
+    parsed_now = parsed_deliveries(inbox.repartition("delivery_id"))
     parsed = ParsedInbox(deliveries=spark.read.parquet(writer.write("parsed_inbox/deliveries", parsed_now.deliveries)),
                          records=spark.read.parquet(writer.write("parsed_inbox/records", parsed_now.records)))
     writer.write("quarantine", quarantine(edition_files, list_rows, inbox, parsed))
     writer.write("merge_log", merge_log(edition_files, inbox, parsed))
     merged = materialize(merged_list_data(edition_files, list_rows, inbox, parsed), writer)
-    merged = written_cohort(merged, writer)
+    merged = counts.tallied(written_cohort(merged, writer), f"{writer.out_dir}/tallies")
     write_cohort_tables(merged, writer)
     write_build_year_tables(merged, writer, reference_year, span)
-    write_report_tables(counts.tallied(merged, f"{writer.out_dir}/tallies"), writer, reference_year, span)
+    write_report_tables(merged, writer, reference_year, span)
     return writer.manifest()
 
 

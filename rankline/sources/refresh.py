@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankline.functions.text import edition_key, file_stem
-from rankline.session import folder_path
+from rankline.session import checkpoint_dir, folder_path
 from rankline.sources.filetable import update_files
 from rankline.sources.inbox import ParsedInbox, bind_records, parsed_deliveries
 from rankline.sources.roles import ROLES, bound_roles
@@ -26,6 +26,8 @@ MERGED_SCHEMA = ("source string, file_ref bigint, list_name string, file_name st
                  + ", ".join(f"{r} string" for r in ROLES))
 # Longer files are spread over several tasks, by so many record numbers each.
 SLICE_RECORDS = 50_000
+# Up to so many repeated records are told to every task (about 60 MB).
+REPEATED_RECORDS = 1_000_000
 
 
 def merge_candidates(edition_files: DataFrame, parsed: ParsedInbox) -> DataFrame:
@@ -75,6 +77,26 @@ def current_rows(current: DataFrame, list_rows: DataFrame, parsed: ParsedInbox,
     return catalog_rows.select(*MERGED_COLUMNS).unionByName(inbox_rows.select(*MERGED_COLUMNS))
 
 
+def without_replays(list_rows: DataFrame) -> DataFrame:
+    """Entry rows with exact replays removed, as by a distinct over all cells.
+
+    Only records whose number comes more than once in their file can be replays.  They
+    are found by these two columns, so that all other records need no shuffle.
+    """
+    rows = list_rows.select("file_id", "record_no", *ROLES)
+    checkpoint_dir(rows.sparkSession)
+    repeated = (rows.groupBy("file_id", "record_no").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+                .select(F.col("file_id").alias("_file"), F.col("record_no").alias("_record")).checkpoint())
+    number = repeated.count()
+    if number == 0:
+        return rows
+    if number > REPEATED_RECORDS:
+        return rows.distinct()
+    same = F.col("file_id").eqNullSafe(F.col("_file")) & F.col("record_no").eqNullSafe(F.col("_record"))
+    return (rows.join(F.broadcast(repeated), same, "left_anti")
+            .unionByName(rows.join(F.broadcast(repeated), same, "left_semi").distinct()))
+
+
 def refresh_editions(edition_files: DataFrame, list_rows: DataFrame, inbox: DataFrame,
                      parsed: ParsedInbox | None = None) -> DataFrame:
     """Every record of every current file, replays once, tagged with its source.
@@ -125,7 +147,7 @@ def merged_list_data(edition_files: DataFrame, list_rows: DataFrame, inbox: Data
     current = merge_candidates(edition_files, parsed).where("current")
     files = order_files(current.select(file_id().alias("file_id"), "list_name", "file_name",
                                        edition_key("file_name").alias("edition"), "roles"))
-    rows = refresh_editions(edition_files, list_rows, inbox, parsed)
+    rows = current_rows(current, without_replays(list_rows), parsed, replays=True)
     rows = rows.select(file_id().alias("file_id"), "record_no", *ROLES)
     return ListData(files=files, rows=rows)
 

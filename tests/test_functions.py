@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rankline.functions import classify
+from rankline.functions import classify, rules
 from rankline.functions.text import (build_year, decimal_value, edition_key, growth_label, is_missing,
-                                     is_numeric_text, normalise_id, share_label, trim_u)
+                                     is_numeric_text, matches, normalise_id, pattern, share_label, trim_u)
 
 
 def labels(spark, fn, values):
@@ -112,3 +112,11 @@ def test_share_labels(spark):
     lab, pct = share_label(F.col("c"), F.col("t"))
     got = [tuple(r) for r in df.select(lab, pct).collect()]
     assert got == [("25%", 25.0), ("0%", 0.0), ("12%", 12.0), ("57%", 57.0), ("0%", 0.0)]
+
+
+def test_a_rule_is_found_in_long_texts_whatever_the_case(spark):
+    texts = ["AMD Instinct", "node, mi250X", "Gemini 300", "M\u0130300A", "m\u0131210", "In\u017ftinct", "MI3", "Fir", "", None, "nan"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = F.coalesce(F.col("t").rlike(pattern(rules.AMD_GPU)), F.lit(False))
+    got = df.select(matches("t", rules.AMD_GPU), plain).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] and [r[0] for r in got][:3] == [True, True, False]

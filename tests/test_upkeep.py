@@ -17,7 +17,7 @@ from rankline.plans.incremental import cohort_entries, incremental_run
 from rankline.sources.convert import convert_editions
 from rankline.sources.inbox import parsed_deliveries
 from rankline.sources.redelivery import redelivery_changes
-from rankline.sources.refresh import current_rows, merge_candidates, refresh_editions, refresh_loaded
+from rankline.sources.refresh import current_rows, merge_candidates, merged_list_data, refresh_editions, refresh_loaded, without_replays
 
 RAW = "raw_id bigint, file_name string, modified_at timestamp, content binary"
 INBOX = "delivery_id bigint, list_name string, file_name string, delivered_at timestamp, content string"
@@ -157,3 +157,17 @@ def test_merging_shuffles_records_once(spark):
 
 def test_cohorts_are_found_without_shuffling_all_records(spark):
     assert shuffles_of(cohort_entries(current_rows(*_merge_inputs(spark), replays=True)), "interconnect") == 0
+
+
+def test_only_repeated_records_are_shuffled_to_remove_replays(spark):
+    files = spark.createDataFrame([edition(1, "a", "a_202006.csv", ["Rank", "Name"])], FILES_SCHEMA)
+    rows = spark.createDataFrame([record(1, n, name="Fir") for n in (1, 2, None)], ROWS_SCHEMA)
+    inbox = spark.createDataFrame([(1, "a", "a_202011.csv", DAY[0], "Rank,Name\n1,Oak\n")], INBOX)
+    merged = merged_list_data(files, rows, inbox).rows
+    assert shuffles_of(merged, "interconnect") == 0 and merged.count() == 4
+
+
+def test_replays_count_once_and_differing_records_stay(spark):
+    cells = [(1, "Fir"), (1, "Fir"), (1, "Oak"), (2, "Fir"), (None, "Fir"), (None, "Fir"), (3, None), (3, None)]
+    rows = spark.createDataFrame([record(1, n, name=name) for n, name in cells], ROWS_SCHEMA)
+    assert rows_of(without_replays(rows)) == rows_of(rows.distinct()) and without_replays(rows).count() == 5
